@@ -3,7 +3,8 @@
 Each ``sql/NAME.sql`` states independently what the job ``NAME`` returns,
 over views named after the collected tables.  Shared pieces such as the
 typed log entries live in their own file and are spliced in where a query
-names them in braces, e.g. ``{log_entries}``.
+names them in braces: ``{_entries}`` splices ``sql/_entries.sql``.
+Shared pieces start with an underscore and are not jobs themselves.
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ from __future__ import annotations
 import os
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
-SHARED = ("log_entries", "ssh_targets", "scan_lines", "accounts", "packages",
-          "services", "rosters", "key_files", "mail_rows", "failures",
-          "platforms", "classified", "dkim_rows", "dropped")
+
+
+def _shared() -> list[str]:
+    return sorted(fn[:-4] for fn in os.listdir(SQL_DIR)
+                  if fn.startswith("_") and fn.endswith(".sql"))
 
 
 def _read(name: str) -> str:
@@ -24,9 +27,10 @@ def _read(name: str) -> str:
 def reference_sql(name: str) -> str:
     """The DuckDB query for job ``name`` with shared pieces spliced in."""
     text = _read(name)
-    for _ in range(4):
+    shared = _shared()
+    for _ in range(6):
         changed = False
-        for piece in SHARED:
+        for piece in shared:
             marker = "{" + piece + "}"
             if marker in text:
                 text = text.replace(marker, _read(piece))
@@ -40,6 +44,6 @@ def reference_names() -> list[str]:
     """Jobs that have a reference query."""
     names = []
     for fn in sorted(os.listdir(SQL_DIR)):
-        if fn.endswith(".sql") and fn[:-4] not in SHARED:
+        if fn.endswith(".sql") and not fn.startswith("_"):
             names.append(fn[:-4])
     return names

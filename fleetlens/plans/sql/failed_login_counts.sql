@@ -1,4 +1,4 @@
-WITH entries AS ({log_entries})
+WITH entries AS ({_entries})
 SELECT host,
        count(*) FILTER (WHERE tag = 'sshd' AND contains(message, 'Failed password')
                           AND ts >= TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 7 DAY
