@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from fleetlens.operators import logs as ops
 from fleetlens.operators import security
 from fleetlens.sources import firewall
-from fleetlens.sources.logs import ENTRY_COLUMNS, ingest_entries, quarantine
+from fleetlens.sources.logs import (ENTRY_COLUMNS, ingest_entries, is_readable, parse_lines,
+                                   quarantine)
 from fleetlens.tables import CAPTURES, LOG_LINES, read_table
 
 
@@ -46,8 +47,33 @@ def write_ingested(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     return paths
 
 
-def failed_login_counts(spark: SparkSession, root: str) -> DataFrame:
-    return ops.failed_login_counts(entries(spark, root))
+def _candidate_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Entries of lines that can be failed passwords.
+
+    A failed-password message is part of its raw line (journal JSON escapes
+    only quotes, backslashes and control characters), so lines without the
+    phrase are dropped before the de-duplicating shuffle, which then moves
+    only the candidate lines instead of every collected line.
+    """
+    lines = read_table(spark, root, LOG_LINES).filter(
+        F.col("line").contains(ops.FAILED_PASSWORD))
+    return ingest_entries(lines)
+
+
+def failed_login_counts(spark: SparkSession, root: str, as_of=ops.END_OF_PERIOD,
+                        lookback: str = "7 days") -> DataFrame:
+    """Failed passwords per host in the look-back window, 0 for hosts with
+    parsed entries but no failure.
+
+    Hosts with a parsed entry are found without de-duplication (copies do
+    not change which hosts exist), so only candidate failure lines shuffle.
+    """
+    lines = read_table(spark, root, LOG_LINES).filter(is_readable(F.col("line")))
+    hosts = (parse_lines(lines.select("host", "source", "collected_at", "line"))
+             .filter(F.col("parsed")).select("host").distinct())
+    counts = ops.failed_login_counts(_candidate_failures(spark, root), as_of, lookback)
+    return (hosts.join(counts, ["host"], "left")
+            .select("host", F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed")))
 
 
 def filter_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +81,7 @@ def filter_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_failed_logins(spark: SparkSession, root: str) -> DataFrame:
-    return ops.recent_failed_logins(entries(spark, root))
+    return ops.recent_failed_logins(_candidate_failures(spark, root))
 
 
 def pick_log_source(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +118,7 @@ def mail_volume_by_domain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _failures(spark: SparkSession, root: str) -> DataFrame:
-    return ops.failed_passwords(entries(spark, root))
+    return ops.failed_passwords(_candidate_failures(spark, root))
 
 
 def failed_login_bursts(spark: SparkSession, root: str) -> DataFrame:

@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import accounts as acct
 from fleetlens.operators import logins as login_ops
-from fleetlens.operators import logs as log_ops
 from fleetlens.operators import packages as pkg
 from fleetlens.operators import services as svc
 from fleetlens.operators import system as ops
 from fleetlens.sources import accounts as acct_src
 from fleetlens.sources import packages as pkg_src
 from fleetlens.sources import services as svc_src
-from fleetlens.sources.logs import ingest_logs
-from fleetlens.tables import (CAPTURES, LOG_LINES, LOGIN_HISTORY, MACHINES, PROCESSES,
-                              read_table)
+from fleetlens.plans import logs as log_jobs
+from fleetlens.tables import CAPTURES, LOGIN_HISTORY, MACHINES, PROCESSES, read_table
 
 END_OF_PERIOD = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
 
@@ -84,8 +82,8 @@ def health_report(spark: SparkSession, root: str, as_of=END_OF_PERIOD) -> DataFr
             .agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "cmd"))),
                              lambda s: s["cmd"]).alias("top5")))
     listening = ops.listening_sockets(machines).select("host", F.col("listen_count").alias("listening"))
-    failed = log_ops.failed_login_counts(ingest_logs(read_table(spark, root, LOG_LINES)),
-                                         as_of, "1 hour").withColumnRenamed("failed", "failed_logins")
+    failed = log_jobs.failed_login_counts(spark, root, as_of, "1 hour") \
+        .withColumnRenamed("failed", "failed_logins")
     base = machines.select("host", "uptime_s", "load1", "mem_total_kb", "mem_used_kb",
                            ops.root_used_pct(F.col("filesystems")).alias("root_used_pct"))
     return (base.join(top5, ["host"], "left").join(listening, ["host"], "left")

@@ -47,25 +47,27 @@ JOURNAL_SCHEMA = StructType([
 ])
 
 WS = r"[ \t]+"
+# Header patterns match a prefix only; the rest of the line is cut off by
+# length, so no pattern scans a long message.
 RFC3339 = (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:[Zz]|[+-]\d{2}:\d{2}))"
-           r"(?:" + WS + r"(.*))?\z")
-CLASSIC = (r"^([A-Za-z]{3})" + WS + r"(\d{1,2})" + WS +
-           r"(\d{2}):(\d{2}):(\d{2})(?:" + WS + r"(.*))?\z")
+           r"(?=[ \t]|\z)")
+CLASSIC = r"^([A-Za-z]{3})" + WS + r"(\d{1,2})" + WS + r"(\d{2}):(\d{2}):(\d{2})(?=[ \t]|\z)"
 # After the time: "host tag[pid]: message".
-SYSLOG_REST = r"^[^ \t]+" + WS + r"([^ \t\[:]+)(?:\[(\d+)\])?: (.*)\z"
+SYSLOG_TAG = r"^[^ \t]+" + WS + r"([^ \t\[:]+)(?:\[(\d+)\])?: "
 ACCESS_TIME = (r"^[^ \t]+" + WS + r"[^ \t]+" + WS + r"[^ \t]+" + WS +
-               r"\[(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2})"
-               r" ([+-])(\d{2})(\d{2})\]")
-ERROR_TIME = r"^(\d{4})/(\d{2})/(\d{2})" + WS + r"(\d{2}):(\d{2}):(\d{2})(?:[ \t]|\z)"
+               r"\[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]")
+ERROR_TIME = r"^(\d{4})/(\d{2})/(\d{2})" + WS + r"(\d{2}):(\d{2}):(\d{2})(?=[ \t]|\z)"
 ERROR_PID = r"^[^ \t]+" + WS + r"[^ \t]+" + WS + r"\[[A-Za-z]+\]" + WS + r"(\d+)#"
 PHP_TIME = (r"^\[(\d{2})-([A-Za-z]{3})-(\d{4})" + WS +
             r"(\d{2}):(\d{2}):(\d{2})" + WS + r"[^\]]*\]")
 
+SPECIAL_SOURCES = ("journal", "web_access", "web_error", "php")
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    """Regex group as text, null when the pattern does not match."""
-    return F.when(F.regexp_like(text, F.lit(pattern)),
-                  F.regexp_extract(text, pattern, idx))
+
+def _g(text: Column, pattern: str, idx: int) -> Column:
+    """Regex group, null when the pattern does not match (groups used this
+    way are never empty on a match)."""
+    return F.nullif(F.regexp_extract(text, pattern, idx), F.lit(""))
 
 
 def _int(c: Column) -> Column:
@@ -84,88 +86,99 @@ def _timestamp(y: Column, m: Column, d: Column, hh: Column, mi: Column,
                                 ss.try_cast("decimal(16,6)"))
 
 
-def classic_syslog_ts(text: Column, collected_at: Column) -> Column:
-    """Time of a classic syslog header, completing the missing year."""
-    mon = month_number(_group(text, CLASSIC, 1))
-    parts = [_group(text, CLASSIC, i) for i in (2, 3, 4, 5)]
-    this_year = _timestamp(F.year(collected_at).cast("string"), mon, *parts)
-    last_year = _timestamp((F.year(collected_at) - 1).cast("string"), mon, *parts)
-    too_late = this_year > collected_at + F.expr("INTERVAL 1 DAY")
-    return F.when(too_late, last_year).otherwise(this_year)
-
-
-def _syslog_fields(text: Column, collected_at: Column) -> dict[str, Column]:
-    is_rfc = F.regexp_like(text, F.lit(RFC3339))
-    rfc_ts = F.try_to_timestamp(_group(text, RFC3339, 1))
-    ts = F.when(is_rfc, rfc_ts).otherwise(classic_syslog_ts(text, collected_at))
-    rest = F.when(is_rfc, _group(text, RFC3339, 2)).otherwise(_group(text, CLASSIC, 6))
-    return {
-        "ts": ts,
-        "tag": _group(rest, SYSLOG_REST, 1),
-        "pid": F.nullif(_group(rest, SYSLOG_REST, 2), F.lit("")).try_cast("bigint"),
-        "unit": F.lit(None).cast("string"),
-        "message": _group(rest, SYSLOG_REST, 3),
-    }
-
-
-def _journal_fields(text: Column) -> dict[str, Column]:
-    rec = F.from_json(text, JOURNAL_SCHEMA, {"allowUnquotedControlChars": "true",
-                                              "mode": "PERMISSIVE"})
-    micros = rec["__REALTIME_TIMESTAMP"].try_cast("bigint")
-    return {
-        "ts": F.timestamp_micros(micros),
-        "tag": rec["SYSLOG_IDENTIFIER"],
-        "pid": rec["_PID"].try_cast("bigint"),
-        "unit": rec["_SYSTEMD_UNIT"],
-        "message": rec["MESSAGE"],
-    }
-
-
-def _access_fields(text: Column) -> dict[str, Column]:
-    g = [_group(text, ACCESS_TIME, i) for i in range(1, 10)]
-    local = _timestamp(g[2], month_number(g[1]), g[0], g[3], g[4], g[5])
-    offset_s = (_int(g[7]) * 3600 + _int(g[8]) * 60) * F.when(g[6] == "-", -1).otherwise(1)
-    ts = F.timestamp_seconds(F.unix_micros(local) / F.lit(1_000_000) - offset_s)
-    return {"ts": ts, "tag": F.lit("nginx"), "pid": F.lit(None).cast("bigint"),
-            "unit": F.lit(None).cast("string"), "message": text}
-
-
-def _error_fields(text: Column) -> dict[str, Column]:
-    g = [_group(text, ERROR_TIME, i) for i in range(1, 7)]
-    return {"ts": _timestamp(g[0], _int(g[1]), g[2], g[3], g[4], g[5]),
-            "tag": F.lit("nginx"),
-            "pid": _group(text, ERROR_PID, 1).try_cast("bigint"),
-            "unit": F.lit(None).cast("string"), "message": text}
-
-
-def _php_fields(text: Column) -> dict[str, Column]:
-    g = [_group(text, PHP_TIME, i) for i in range(1, 7)]
-    return {"ts": _timestamp(g[2], month_number(g[1]), g[0], g[3], g[4], g[5]),
-            "tag": F.lit("php"), "pid": F.lit(None).cast("bigint"),
-            "unit": F.lit(None).cast("string"), "message": text}
-
-
-def parse_columns(source: Column, line: Column, collected_at: Column) -> dict[str, Column]:
-    """Typed fields of one raw line: ts, tag, pid, unit, message, parsed."""
-    text = strip_cr(line)
-    by_format = [
-        (source == "journal", _journal_fields(text)),
-        (source == "web_access", _access_fields(text)),
-        (source == "web_error", _error_fields(text)),
-        (source == "php", _php_fields(text)),
-    ]
-    default = _syslog_fields(text, collected_at)
-    out: dict[str, Column] = {}
-    for name in ("ts", "tag", "pid", "unit", "message"):
-        expr = None
-        for cond, fields in by_format:
-            expr = (F.when(cond, fields[name]) if expr is None
-                    else expr.when(cond, fields[name]))
-        out[name] = expr.otherwise(default[name])
-    parsed = out["ts"].isNotNull()
-    result = {name: F.when(parsed, c) for name, c in out.items()}
-    result["parsed"] = parsed
-    return result
+def _after_prefix(text: Column, prefix: Column) -> Column:
+    """Text after a matched prefix with the separating blanks removed."""
+    rest = F.substring(text, F.length(prefix) + 1, F.lit(1 << 30))
+    return F.regexp_replace(rest, r"^[ \t]+", "")
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add the parsed fields to rows with source, line and collected_at.
+
+    Keeps every input column and adds ts, tag, pid, unit, message, parsed
+    and ``raw`` (the line as collected).  The work is split into three
+    projections so each regular expression runs once per line: header
+    fields first, then typed values, then the null-out of unparsed lines.
+    """
+    src = F.col("source")
+    syslog = ~src.isin(*SPECIAL_SOURCES)
+    t = F.col("_t")
+    step0 = lines.select("*", strip_cr("line").alias("_t"))
+
+    # Stage 1: one regex pass per header field.
+    rfc_head = F.regexp_extract(t, RFC3339, 0)
+    cls_head = F.regexp_extract(t, CLASSIC, 0)
+    rec = F.from_json(t, JOURNAL_SCHEMA, {"allowUnquotedControlChars": "true"})
+    step1 = step0.select(
+        "*",
+        F.when(syslog, F.nullif(rfc_head, F.lit(""))).alias("_rfc"),
+        F.when(syslog, F.nullif(cls_head, F.lit(""))).alias("_cls"),
+        F.when(src == "journal", rec).alias("_j"),
+        F.when(src == "web_access", F.regexp_extract_all(
+            F.regexp_extract(t, ACCESS_TIME, 1), F.lit(r"[0-9]+|[A-Za-z]+|[+-]"), 0)).alias("_acc"),
+        F.when(src == "web_error", F.nullif(F.regexp_extract(t, ERROR_TIME, 0), F.lit(""))).alias("_err"),
+        F.when(src == "web_error", _g(t, ERROR_PID, 1)).alias("_errpid"),
+        F.when(src == "php", F.nullif(F.regexp_extract(t, PHP_TIME, 0), F.lit(""))).alias("_php"))
+
+    # Stage 2: typed values from the short header strings.
+    rfc, cls = F.col("_rfc"), F.col("_cls")
+    rest = F.when(rfc.isNotNull(), _after_prefix(t, rfc)).when(cls.isNotNull(), _after_prefix(t, cls))
+    cls_parts = F.regexp_extract_all(cls, F.lit(r"[0-9]+|[A-Za-z]+"), 0)
+    mon = month_number(F.get(cls_parts, 0))
+    cls_args = [F.get(cls_parts, i) for i in (1, 2, 3, 4)]
+    year = F.year("collected_at")
+    this_year = _timestamp(year.cast("string"), mon, *cls_args)
+    last_year = _timestamp((year - 1).cast("string"), mon, *cls_args)
+    classic_ts = F.when(this_year > F.col("collected_at") + F.expr("INTERVAL 1 DAY"),
+                        last_year).otherwise(this_year)
+    acc = F.col("_acc")
+    acc_local = _timestamp(F.get(acc, 2), month_number(F.get(acc, 1)), F.get(acc, 0),
+                           F.get(acc, 3), F.get(acc, 4), F.get(acc, 5))
+    acc_offset = ((_int(F.substring(F.get(acc, 7), 1, 2)) * 3600
+                   + _int(F.substring(F.get(acc, 7), 3, 2)) * 60)
+                  * F.when(F.get(acc, 6) == "-", -1).otherwise(1))
+    acc_ts = F.timestamp_seconds(F.unix_micros(acc_local) / F.lit(1_000_000) - acc_offset)
+    err_parts = F.regexp_extract_all(F.col("_err"), F.lit(r"[0-9]+"), 0)
+    err_ts = _timestamp(*[F.get(err_parts, i) for i in range(6)])
+    php_parts = F.regexp_extract_all(F.col("_php"), F.lit(r"[0-9]+|[A-Za-z]+"), 0)
+    php_ts = _timestamp(F.get(php_parts, 2), month_number(F.get(php_parts, 1)),
+                        F.get(php_parts, 0), F.get(php_parts, 3), F.get(php_parts, 4),
+                        F.get(php_parts, 5))
+    j = F.col("_j")
+    ts = (F.when(src == "journal", F.timestamp_micros(j["__REALTIME_TIMESTAMP"].try_cast("bigint")))
+          .when(src == "web_access", F.when(F.size(acc) == 8, acc_ts))
+          .when(src == "web_error", err_ts)
+          .when(src == "php", php_ts)
+          .when(rfc.isNotNull(), F.try_to_timestamp(rfc))
+          .otherwise(classic_ts))
+    step2 = step1.select("*", ts.alias("_ts"), rest.alias("_rest"))
+
+    # Stage 3: tag, pid, unit and message, null for unparsed lines.
+    r = F.col("_rest")
+    tag_head = F.regexp_extract(r, SYSLOG_TAG, 0)
+    step3 = step2.select("*", F.nullif(tag_head, F.lit("")).alias("_taghead"))
+    head = F.col("_taghead")
+    web = src.isin("web_access", "web_error", "php")
+    tag = (F.when(src == "journal", j["SYSLOG_IDENTIFIER"])
+           .when(src.isin("web_access", "web_error"), F.lit("nginx"))
+           .when(src == "php", F.lit("php"))
+           .otherwise(F.regexp_extract(head, SYSLOG_TAG, 1)))
+    pid = (F.when(src == "journal", j["_PID"].try_cast("bigint"))
+           .when(src == "web_error", F.col("_errpid").try_cast("bigint"))
+           .when(web, F.lit(None).cast("bigint"))
+           .otherwise(F.nullif(F.regexp_extract(head, SYSLOG_TAG, 2), F.lit("")).try_cast("bigint")))
+    unit = F.when(src == "journal", j["_SYSTEMD_UNIT"])
+    message = (F.when(src == "journal", j["MESSAGE"])
+               .when(web, t)
+               .otherwise(F.substring(r, F.length(head) + 1, F.lit(1 << 30))))
+    parsed = F.col("_ts").isNotNull()
+    ok = F.col("_ts").isNotNull() & (head.isNotNull() | ~syslog)
+    keep = [c for c in lines.columns]
+    return step3.select(
+        *keep, F.col("_ts").alias("ts"),
+        F.when(ok, tag).alias("tag"), F.when(ok, pid).alias("pid"),
+        F.when(parsed, unit).alias("unit"), F.when(ok, message).alias("message"),
+        parsed.alias("parsed"), F.col("line").alias("raw"))
 
 
 def unique_lines(log_lines: DataFrame) -> DataFrame:
@@ -182,16 +195,6 @@ def unique_lines(log_lines: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("copies")))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the parsed fields to rows with source, line and collected_at.
-
-    Keeps every input column; ``raw`` is the line as collected.
-    """
-    fields = parse_columns(F.col("source"), F.col("line"), F.col("collected_at"))
-    return lines.select("*", *[c.alias(n) for n, c in fields.items()],
-                        F.col("line").alias("raw"))
-
-
 def is_readable(line: Column) -> Column:
     return line.isNotNull() & (line != "")
 
