@@ -132,11 +132,11 @@ def subject_text(entries: DataFrame) -> Column:
 def subject_columns(text: Column) -> dict[str, Column]:
     """cleaned, subject, sender and recipient of a mail header warning line."""
     cleaned = F.when(text.contains("mail "),
-                     F.regexp_replace(text, r"mail .*warning: header Subject:", "")
+                     F.regexp_replace(text, r"(?s)mail .*warning: header Subject:", "")
                      ).otherwise(text)
-    cleaned = F.regexp_replace(cleaned, r" from .*\];", "")
-    cleaned = F.regexp_replace(cleaned, r"proto=.*\z", "")
-    subject_re = r"warning: header Subject: (.*) from [^ \t]*\[[^\]]*\];"
+    cleaned = F.regexp_replace(cleaned, r"(?s) from .*\];", "")
+    cleaned = F.regexp_replace(cleaned, r"(?s)proto=.*\z", "")
+    subject_re = r"(?s)warning: header Subject: (.*) from [^ \t]*\[[^\]]*\];"
     subject = F.when(F.regexp_like(text, F.lit(subject_re)),
                      F.regexp_extract(text, subject_re, 1))
     sender = F.when(F.regexp_like(text, F.lit(r"from=<[^>]*>")),
