@@ -59,8 +59,8 @@ def stale_files(files: DataFrame, seconds: int = 7776000, as_of=END_OF_PERIOD) -
 
 def list_directory(files: DataFrame, path: str = "/root/.ssh", hidden: bool = False) -> DataFrame:
     """A directory's entries per host, directories first, then by name."""
-    df = unique_files(files).filter(parent_dir("path") == path.rstrip("/") or "/") \
-        .withColumn("name", base_name("path"))
+    target = path.rstrip("/") or "/"
+    df = unique_files(files).filter(parent_dir("path") == target).withColumn("name", base_name("path"))
     if not hidden:
         df = df.filter(~F.col("name").startswith("."))
     w = Window.partitionBy("host").orderBy((F.col("kind") != "dir"), F.col("name"))
