@@ -3,29 +3,51 @@
 Input is the output of :func:`fleetlens.operators.logs.failed_passwords`.
 One attacking address may account for a large share of all failures, so
 every query here aggregates before it shuffles: counts and bounds combine
-map-side, and bursts use Spark's session windows, which merge sessions
-inside each map task before the exchange.
+map-side, sketches merge, and bursts are sessionized per time bucket before
+the buckets are stitched together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def failed_login_bursts(failures: DataFrame, gap: str = "10 minutes") -> DataFrame:
+def _seconds(text: str) -> Column:
+    return F.unix_micros(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {text}"))
+
+
+def failed_login_bursts(failures: DataFrame, gap: str = "10 minutes",
+                        bucket: str = "1 hour") -> DataFrame:
     """Bursts of failures per (host, address): consecutive failures at most
     ``gap`` apart belong together.
 
-    A session window of ``gap`` plus one microsecond joins an event to the
-    previous one exactly when it is at most ``gap`` later.
+    One attacking address may hold a large share of all failures, so bursts
+    are built in two steps.  First, failures are split into time buckets and
+    each (host, address, bucket) is sessionized with a session window of
+    ``gap`` plus one microsecond (an event joins the previous one exactly
+    when it is at most ``gap`` later); a hot address thus spreads over many
+    tasks.  Second, the partial bursts, a handful per bucket, are merged
+    across bucket edges where the next one starts at most ``gap`` after the
+    previous one ended.
     """
+    gap_us = _seconds(gap)
+    slot = F.floor(F.unix_micros("ts") / _seconds(bucket))
     session = F.session_window("ts", f"{gap} 1 microsecond")
-    return (failures.filter(F.col("address").isNotNull())
-            .groupBy("host", "address", session)
-            .agg(F.min("ts").alias("start"), F.max("ts").alias("end"),
-                 F.count(F.lit(1)).alias("attempts"),
-                 F.array_sort(F.collect_set("user")).alias("users"))
+    parts = (failures.filter(F.col("address").isNotNull())
+             .groupBy("host", "address", slot.alias("_slot"), session)
+             .agg(F.min("ts").alias("start"), F.max("ts").alias("end"),
+                  F.count(F.lit(1)).alias("attempts"),
+                  F.collect_set("user").alias("users")))
+    order = Window.partitionBy("host", "address").orderBy("start", "end")
+    prev_end = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = prev_end.isNull() | (F.unix_micros("start") - F.unix_micros(prev_end) > gap_us)
+    numbered = parts.withColumn("_burst", F.sum(starts.cast("int")).over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (numbered.groupBy("host", "address", "_burst")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                 F.sum("attempts").cast("bigint").alias("attempts"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("users")))).alias("users"))
             .select("host", "address", "start", "end", "attempts", "users"))
 
 

@@ -184,15 +184,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def unique_lines(log_lines: DataFrame) -> DataFrame:
     """One row per (host, path, seq) with the earliest arrival and copy count.
 
-    Partial aggregation collapses copies map-side before the shuffle; the key
-    is fine grained, so a host holding a large share of rows still spreads
-    over many partitions.
+    Copies repeat the whole row, so the source and line join the grouping
+    key: the aggregate buffers are then fixed width and Spark uses a hash
+    aggregate that collapses copies map-side before the shuffle.  The key is
+    fine grained, so a host holding a large share of rows still spreads over
+    many partitions.
     """
-    return (log_lines.groupBy(*LOG_KEY)
-            .agg(F.first("source").alias("source"),
-                 F.min("collected_at").alias("collected_at"),
-                 F.first("line").alias("line"),
-                 F.count(F.lit(1)).alias("copies")))
+    return (log_lines.groupBy(*LOG_KEY, "source", "line")
+            .agg(F.min("collected_at").alias("collected_at"),
+                 F.count(F.lit(1)).alias("copies"))
+            .select(*LOG_KEY, "source", "collected_at", "line", "copies"))
 
 
 def is_readable(line: Column) -> Column:
