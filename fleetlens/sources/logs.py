@@ -151,7 +151,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
           .when(src == "php", php_ts)
           .when(rfc.isNotNull(), F.try_to_timestamp(rfc))
           .otherwise(classic_ts))
-    step2 = step1.select("*", ts.alias("_ts"), rest.alias("_rest"))
+    # The guard on spark_partition_id() is always true but non-deterministic,
+    # so Catalyst keeps later filters on ts, tag or message above this
+    # projection instead of inlining the whole parse into them again.
+    fenced_ts = F.when(F.spark_partition_id() >= 0, ts)
+    step2 = step1.select("*", fenced_ts.alias("_ts"), rest.alias("_rest"))
 
     # Stage 3: tag, pid, unit and message, null for unparsed lines.
     r = F.col("_rest")
