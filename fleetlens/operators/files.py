@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import base_name, glob_to_regex, is_blank, parent_dir, strip_cr
+from fleetlens.operators.joins import pair_all
 
 UTC = dt.timezone.utc
 END_OF_PERIOD = dt.datetime(2025, 12, 1, tzinfo=UTC)
@@ -175,22 +176,24 @@ def sync_plan(eligibility: DataFrame, files: DataFrame, machines: DataFrame,
 
     Source files are those below /root/.sh/ on ``source_host`` outside any
     ``.git`` folder.  A target gets ``create`` for a file it lacks and
-    ``update`` for one whose size or modification time differs.
+    ``update`` for one whose size or modification time differs.  Every
+    target is paired with every source file through ``pair_all``, which
+    broadcasts the source tree when its size allows and spreads the pairs
+    over hash buckets otherwise.
     """
     fs = unique_files(files)
     source = (fs.filter((F.col("host") == source_host) & (F.col("kind") == "file")
                         & F.col("path").startswith(SHELL_DIR)
                         & ~F.regexp_like("path", F.lit(r"(^|/)\.git(/|\z)")))
-              .select(F.lit(source_host).alias("source_host"),
-                      F.substring("path", len(SHELL_DIR) + 1, 1 << 20).alias("rel_path"),
+              .select(F.substring("path", len(SHELL_DIR) + 1, 1 << 20).alias("rel_path"),
                       F.col("size"), F.col("mtime")))
     fleet = machines.select(F.col("host").alias("target_host"),
                             F.substring_index("host", ".", 1).alias("target"))
     targets = (eligibility.filter(F.col("verdict") != "refused")
                .join(fleet, ["target"])
-               .select("host", "target_host", F.lit(source_host).alias("source_host"))
+               .select("host", "target_host")
                .distinct())
-    wanted = targets.join(source, ["source_host"])
+    wanted = pair_all(targets, source)
     have = fs.filter(F.col("path").startswith(SHELL_DIR)).select(
         F.col("host").alias("target_host"),
         F.substring("path", len(SHELL_DIR) + 1, 1 << 20).alias("rel_path"),

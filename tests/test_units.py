@@ -220,3 +220,13 @@ def test_plans_have_no_python_or_cartesian_nodes(spark):
         .queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan \
         and "ArrowEvalPython" not in plan
+
+
+def test_pair_all_same_product_broadcast_or_bucketed(spark):
+    from fleetlens.operators.joins import pair_all
+    left = spark.createDataFrame([(i, f"t{i}") for i in range(7)] + [(None, None)], "a bigint, b string")
+    right = spark.createDataFrame([(f"f{j}", j) for j in range(11)] + [("f0", 0)], "p string, s bigint")
+    brute = sorted(repr((x.a, x.b, y.p, y.s)) for x in left.collect() for y in right.collect())
+    for bound in (100, 3, 1):
+        got = sorted(repr(tuple(r)) for r in pair_all(left, right, bound=bound).select("a", "b", "p", "s").collect())
+        assert got == brute
