@@ -271,3 +271,38 @@ def dkim_status(files: DataFrame, selector: str = "mail") -> DataFrame:
         F.max(F.col("file") == f"{selector}.private").alias("private"))
     status = F.when(F.col("txt"), "ok").when(F.col("private"), "missing_txt")
     return agg.select("host", "domain", status.alias("status")).filter(F.col("status").isNotNull())
+
+
+def dkim_key_age(files: DataFrame, as_of=END_OF_PERIOD, max_age_days: int = 180) -> DataFrame:
+    """Age of each current DKIM private key, with its rotation history.
+
+    Per (host, domain, selector) that has ``SELECTOR.private`` in a live key
+    folder: the key's modification time, its age in whole days at
+    ``as_of``, how many archived keys ``SELECTOR.private.yyyyMMdd-HHmmss``
+    the folder holds and when the last was archived, and ``due`` when the
+    key is at least ``max_age_days`` old.  A key with no archives was never
+    rotated.  One algebraic aggregate per key folder, combined map-side.
+    """
+    child = r"^/etc/opendkim/keys/([^/]+)/([^/]+)\z"
+    current_re, archived_re = r"^(.+)\.private\z", r"^(.+)\.private\.(\d{8}-\d{6})\z"
+    df = (unique_files(files).filter((F.col("kind") == "file") & F.regexp_like("path", F.lit(child)))
+          .select("host", "mtime", F.regexp_extract("path", child, 1).alias("domain"),
+                  F.regexp_extract("path", child, 2).alias("file"))
+          .filter(~F.col("domain").contains(".deleted.")))
+    is_current = F.regexp_like("file", F.lit(current_re))
+    is_archived = F.regexp_like("file", F.lit(archived_re))
+    keys = (df.filter(is_current | is_archived)
+            .select("host", "domain", "mtime", is_current.alias("_current"),
+                    F.when(is_current, F.regexp_extract("file", current_re, 1))
+                    .otherwise(F.regexp_extract("file", archived_re, 1)).alias("selector"),
+                    F.when(is_archived, F.to_timestamp(F.regexp_extract("file", archived_re, 2),
+                                                       "yyyyMMdd-HHmmss")).alias("_stamp")))
+    agg = (keys.groupBy("host", "domain", "selector")
+           .agg(F.max(F.col("_current").cast("int")).alias("_has_key"),
+                F.max(F.when(F.col("_current"), F.col("mtime"))).alias("key_mtime"),
+                F.count_if(~F.col("_current")).cast("bigint").alias("rotations"),
+                F.max("_stamp").alias("last_rotation")))
+    age = F.floor((F.unix_seconds(F.lit(as_of)) - F.unix_seconds("key_mtime")) / 86400).cast("bigint")
+    return (agg.filter(F.col("_has_key") == 1)
+            .select("host", "domain", "selector", "key_mtime", age.alias("age_days"),
+                    "rotations", "last_rotation", (age >= max_age_days).alias("due")))

@@ -97,3 +97,59 @@ def distinct_attackers_approx(failures: DataFrame, rsd: float = 0.01) -> DataFra
     return (failures.groupBy("host", F.to_date("ts").alias("day"))
             .agg(F.approx_count_distinct("address", rsd).cast("double").alias("addresses"),
                  F.count(F.lit(1)).alias("failures")))
+
+
+# An sshd accepted-login message: method, user, address and client port.
+ACCEPTED_LOGIN = r"^Accepted ([^ \t]+) for ([^ \t]+) from ([^ \t]+) port ([0-9]+)"
+
+
+def accepted_logins(entries: DataFrame) -> DataFrame:
+    """Parsed sshd entries reporting an accepted login (case-sensitive),
+    with ``method``, ``user``, ``address`` and client ``port``."""
+    msg = F.col("message")
+    return (entries
+            .filter(F.col("parsed") & (F.col("tag") == "sshd")
+                    & F.regexp_like(msg, F.lit(ACCEPTED_LOGIN)))
+            .select("host", "path", "seq", "source", "ts", "pid",
+                    F.regexp_extract(msg, ACCEPTED_LOGIN, 1).alias("method"),
+                    F.regexp_extract(msg, ACCEPTED_LOGIN, 2).alias("user"),
+                    F.regexp_extract(msg, ACCEPTED_LOGIN, 3).alias("address"),
+                    F.regexp_extract(msg, ACCEPTED_LOGIN, 4).cast("bigint").alias("port")))
+
+
+def login_sources(accepted: DataFrame) -> DataFrame:
+    """Accepted SSH logins per (host, user, address): count, methods, and
+    first and last time.  All aggregates combine map-side."""
+    return (accepted.groupBy("host", "user", "address")
+            .agg(F.count(F.lit(1)).alias("logins"),
+                 F.array_sort(F.collect_set("method")).alias("methods"),
+                 F.min("ts").alias("first_login"), F.max("ts").alias("last_login")))
+
+
+def login_after_failures(failures: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Addresses that logged in to a host after failing passwords there.
+
+    One row per (host, address) with an accepted login and at least one
+    failed password from the same address on the same host before its first
+    accepted login: ``first_login``, the ``users`` it logged in as, and
+    ``failures_before`` with the time of the last of them.
+
+    The first logins are one row per (host, address), so each failure
+    matches at most one of them and the join forms no pairs; adaptive
+    execution splits the partition of a hot attacking address across tasks
+    (or broadcasts the first logins when they are small), and the count
+    after it combines map-side.
+    """
+    first = (accepted.groupBy("host", "address")
+             .agg(F.min("ts").alias("first_login"),
+                  F.array_sort(F.collect_set("user")).alias("users")))
+    before = (failures.filter(F.col("address").isNotNull())
+              .select("host", "address", "ts")
+              .join(first.select("host", "address", "first_login"), ["host", "address"])
+              .filter(F.col("ts") < F.col("first_login"))
+              .groupBy("host", "address")
+              .agg(F.count(F.lit(1)).alias("failures_before"),
+                   F.max("ts").alias("last_failure")))
+    return (first.join(before, ["host", "address"])
+            .select("host", "address", "first_login", "users", "failures_before",
+                    "last_failure"))

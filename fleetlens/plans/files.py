@@ -112,3 +112,7 @@ def domain_mail_routes(spark: SparkSession, root: str) -> DataFrame:
 def dkim_publication_check(spark: SparkSession, root: str) -> DataFrame:
     return net.dkim_publication_check(dkim.dkim_records(_c(spark, root)),
                                       read_table(spark, root, DNS_RECORDS))
+
+
+def dkim_key_age(spark: SparkSession, root: str) -> DataFrame:
+    return ops.dkim_key_age(_f(spark, root))

@@ -14,6 +14,7 @@ from fleetlens.operators import security
 from fleetlens.sources import firewall
 from fleetlens.sources.logs import (ENTRY_COLUMNS, ingest_entries, is_readable, parse_lines,
                                    quarantine)
+from fleetlens.sources.logs import quarantine_summary as summarize_quarantine
 from fleetlens.tables import CAPTURES, LOG_LINES, read_table
 
 
@@ -138,3 +139,23 @@ def unblocked_attackers(spark: SparkSession, root: str) -> DataFrame:
     blocked = (firewall.blocked_addresses(captures).select("host", "address")
                .unionByName(firewall.dropped_sources(captures).select("host", "address")))
     return security.unblocked_attackers(_failures(spark, root), blocked)
+
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Unreadable log lines per host, source and reason."""
+    return summarize_quarantine(read_table(spark, root, LOG_LINES))
+
+
+def _accepted(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted SSH logins; lines without ``Accepted `` are dropped before
+    the de-duplicating shuffle, as for failures."""
+    lines = read_table(spark, root, LOG_LINES).filter(F.col("line").contains("Accepted "))
+    return security.accepted_logins(ingest_entries(lines))
+
+
+def login_sources(spark: SparkSession, root: str) -> DataFrame:
+    return security.login_sources(_accepted(spark, root))
+
+
+def login_after_failures(spark: SparkSession, root: str) -> DataFrame:
+    return security.login_after_failures(_failures(spark, root), _accepted(spark, root))

@@ -219,6 +219,13 @@ def ingest_logs(log_lines: DataFrame) -> DataFrame:
     return ingest_entries(log_lines).select(*ENTRY_COLUMNS)
 
 
+def quarantine_reason(line: Column, parsed: Column) -> Column:
+    """Why a distinct line cannot become an entry, or null when it can."""
+    return (F.when(line.isNull(), "null_line")
+            .when(line == "", "empty_line")
+            .when(~parsed, "unparsed_time"))
+
+
 def quarantine(log_lines: DataFrame) -> DataFrame:
     """Distinct lines that cannot become entries, with the reason.
 
@@ -226,9 +233,27 @@ def quarantine(log_lines: DataFrame) -> DataFrame:
     """
     distinct = unique_lines(log_lines)
     parsed = parse_lines(distinct)
-    reason = (F.when(F.col("line").isNull(), "null_line")
-              .when(F.col("line") == "", "empty_line")
-              .when(~F.col("parsed"), "unparsed_time"))
+    reason = quarantine_reason(F.col("line"), F.col("parsed"))
     return (parsed.withColumn("reason", reason)
             .filter(F.col("reason").isNotNull())
             .select(*LOG_KEY, "source", "collected_at", "raw", "reason"))
+
+
+def quarantine_summary(log_lines: DataFrame) -> DataFrame:
+    """Distinct lines that cannot become entries, per host, source and
+    reason: how many, how many copies arrived, and the first and last
+    arrival.  Shows which collectors send broken or truncated chunks.
+
+    Re-sent copies collapse in the map-side combine of ``unique_lines``;
+    the summary is a second algebraic aggregate on a coarse key, which
+    also combines map-side.
+    """
+    distinct = unique_lines(log_lines)
+    parsed = parse_lines(distinct)
+    return (parsed.withColumn("reason", quarantine_reason(F.col("line"), F.col("parsed")))
+            .filter(F.col("reason").isNotNull())
+            .groupBy("host", "source", "reason")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.sum("copies").cast("bigint").alias("copies"),
+                 F.min("collected_at").alias("first_collected"),
+                 F.max("collected_at").alias("last_collected")))

@@ -230,3 +230,29 @@ def test_pair_all_same_product_broadcast_or_bucketed(spark):
     for bound in (100, 3, 1):
         got = sorted(repr(tuple(r)) for r in pair_all(left, right, bound=bound).select("a", "b", "p", "s").collect())
         assert got == brute
+
+
+def test_dkim_key_age_counts_archives_and_skips_deleted_folders(spark):
+    def ts(y, m, d):
+        return dt.datetime(y, m, d, tzinfo=UTC)
+    keys = "/etc/opendkim/keys"
+    rows = [("m", f"{keys}/a.test", "dir", ts(2025, 1, 1)),
+            ("m", f"{keys}/a.test/mail.private", "file", ts(2025, 11, 21)),
+            ("m", f"{keys}/a.test/mail.private", "file", ts(2025, 11, 21)),  # re-sent copy
+            ("m", f"{keys}/a.test/mail.private.20250301-101500", "file", ts(2025, 3, 1)),
+            ("m", f"{keys}/a.test/mail.private.20251120-000000", "file", ts(2025, 11, 20)),
+            ("m", f"{keys}/a.test/mail.txt.20251120-000000", "file", ts(2025, 11, 20)),
+            ("m", f"{keys}/a.test/s2.private", "file", ts(2025, 1, 1)),
+            ("m", f"{keys}/b.test/mail.private.20250101-000000", "file", ts(2025, 1, 1)),
+            ("m", f"{keys}/c.test.deleted.20251101-000000/mail.private", "file", ts(2024, 1, 1)),
+            ("m", f"{keys}/d.test/mail.private", "file", None)]
+    files = spark.createDataFrame(rows, "host string, path string, kind string, mtime timestamp")
+    got = {(r.domain, r.selector): r for r in file_ops.dkim_key_age(files).collect()}
+    assert set(got) == {("a.test", "mail"), ("a.test", "s2"), ("d.test", "mail")}
+    a = got[("a.test", "mail")]
+    assert (a.age_days, a.rotations, a.due) == (10, 2, False)
+    assert a.last_rotation.replace(tzinfo=None) == dt.datetime(2025, 11, 20)
+    s2 = got[("a.test", "s2")]
+    assert (s2.age_days, s2.rotations, s2.last_rotation, s2.due) == (334, 0, None, True)
+    d = got[("d.test", "mail")]
+    assert (d.age_days, d.due) == (None, None)
