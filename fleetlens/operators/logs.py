@@ -147,19 +147,59 @@ def subject_columns(text: Column) -> dict[str, Column]:
             "recipient": recipient}
 
 
-def mail_subjects(entries: DataFrame, backlog: int | None = 10000) -> DataFrame:
+# Order key of an entry's second: unparsed entries (null ts) sort below all.
+_UNPARSED_SECOND = -(1 << 62)
+
+
+def latest_entries(entries: DataFrame, n: int, times: DataFrame | None = None) -> DataFrame:
+    """Each host's ``n`` latest entries: by ts descending with unparsed
+    entries last, ties by seq then path descending.
+
+    A ranking window over all of a host's entries would send every row of
+    a hot host (less Spark's per-task group limit) to one task.  Instead
+    the cut is found first: entry keys are counted per (host, second), an
+    aggregate that combines map-side, and a running sum over each host's
+    seconds, newest first, finds the second in which the count reaches
+    ``n``.  Only entries in that second or later reach the final ranking
+    window, at most ``n`` plus one second's entries per host.  Hosts with
+    at most ``n`` entries have no cut and keep everything.
+
+    ``times`` (host, path, seq, ts) may give the times from the raw lines,
+    parsed before de-duplication, so the count needs no shuffle of whole
+    lines.  A key may appear several times in it; its earliest second is
+    used, which never places the cut after the true one, so the result is
+    the same as counting the entries themselves.
+    """
+    def second(df):
+        return F.coalesce(F.unix_seconds(df["ts"]), F.lit(_UNPARSED_SECOND))
+
+    source = entries if times is None else times
+    per_key = (source.select("host", "path", "seq", second(source).alias("_second"))
+               .groupBy("host", "path", "seq").agg(F.min("_second").alias("_second")))
+    per_second = per_key.groupBy("host", "_second").agg(F.count(F.lit(1)).alias("_count"))
+    newest_first = Window.partitionBy("host").orderBy(F.col("_second").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    cuts = (per_second.withColumn("_upto", F.sum("_count").over(newest_first))
+            .filter((F.col("_upto") >= n) & (F.col("_upto") - F.col("_count") < n))
+            .select("host", F.col("_second").alias("_cut")))
+    near = (entries.withColumn("_second", second(entries)).join(cuts, ["host"], "left")
+            .filter(F.col("_cut").isNull() | (F.col("_second") >= F.col("_cut")))
+            .drop("_second", "_cut"))
+    w = Window.partitionBy("host").orderBy(
+        F.col("ts").desc_nulls_last(), F.col("seq").desc(), F.col("path").desc())
+    return near.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= n).drop("_n")
+
+
+def mail_subjects(entries: DataFrame, backlog: int | None = 10000,
+                  times: DataFrame | None = None) -> DataFrame:
     """Mail header subject warnings among each host's latest ``backlog`` entries.
 
     The backlog is cut before the filter, as a mail log viewer replaying the
     last N entries would.  ``backlog=None`` keeps every entry (the form used
     for fleet-wide volumes and the live stream).
     """
-    df = entries.withColumn("_text", subject_text(entries))
-    if backlog is not None:
-        w = Window.partitionBy("host").orderBy(
-            F.col("ts").desc_nulls_last(), F.col("seq").desc(), F.col("path").desc())
-        df = df.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= backlog)
-    df = df.filter(F.col("_text").contains(SUBJECT_MARK))
+    df = entries if backlog is None else latest_entries(entries, backlog, times)
+    df = df.withColumn("_text", subject_text(df)).filter(F.col("_text").contains(SUBJECT_MARK))
     cols = subject_columns(F.col("_text"))
     return df.select("host", "path", "seq", "ts",
                      *[c.alias(n) for n, c in cols.items()])

@@ -97,9 +97,18 @@ def _allow_group_limit(spark: SparkSession, k: int) -> None:
 
 
 def mail_subjects(spark: SparkSession, root: str, backlog: int | None = 10000) -> DataFrame:
+    """Mail subject warnings among each host's latest ``backlog`` entries.
+
+    The backlog cut counts entry times parsed from the raw lines, so only
+    (host, path, seq, second) rows shuffle for it, not whole lines.
+    """
     if backlog is not None:
         _allow_group_limit(spark, backlog)
-    return ops.mail_subjects(entries(spark, root), backlog)
+    lines = read_table(spark, root, LOG_LINES)
+    times = (parse_lines(lines.filter(is_readable(F.col("line")))
+                         .select("host", "source", "path", "seq", "collected_at", "line"))
+             .select("host", "path", "seq", "ts"))
+    return ops.mail_subjects(ingest_entries(lines), backlog, times)
 
 
 def log_volume_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -90,7 +90,10 @@ def failure_windows(raw: DataFrame, size: str = "1 hour", slide: str | None = No
     watermark when they arrive are dropped.  Repeats are dropped with the
     event time in the key, so that state expires with the watermark too.
     """
-    entries = parse_lines(raw.filter(is_readable(F.col("line"))))
+    # A failed-password message is part of its raw line, so other lines are
+    # dropped before the parse and before the de-duplication state.
+    candidates = raw.filter(is_readable(F.col("line")) & F.col("line").contains(FAILED_PASSWORD))
+    entries = parse_lines(candidates)
     failures = entries.filter(F.col("parsed") & (F.col("tag") == "sshd")
                               & F.col("message").contains(FAILED_PASSWORD))
     win = F.window("ts", size, slide or size)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.operators.logs import failed_passwords
+from fleetlens.operators.logs import FAILED_PASSWORD, failed_passwords
 from fleetlens.session import new_work_dir
 from fleetlens.sources.logs import ENTRY_COLUMNS, ingest_entries
 from fleetlens.streaming import follow
@@ -109,6 +109,7 @@ def failed_login_windows(spark: SparkSession, root: str, size: str = "1 hour",
     _await([q])
     wm = F.to_timestamp(F.lit(final_watermark(q)))
     closed = spark.read.parquet(f"{out}/windows")
-    failures = failed_passwords(ingest_entries(read_table(spark, root, LOG_LINES)))
+    lines = read_table(spark, root, LOG_LINES).filter(F.col("line").contains(FAILED_PASSWORD))
+    failures = failed_passwords(ingest_entries(lines))
     still_open = follow.windows_after(failures, wm, size, slide)
     return closed.unionByName(still_open)

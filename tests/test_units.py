@@ -256,3 +256,26 @@ def test_dkim_key_age_counts_archives_and_skips_deleted_folders(spark):
     assert (s2.age_days, s2.rotations, s2.last_rotation, s2.due) == (334, 0, None, True)
     d = got[("d.test", "mail")]
     assert (d.age_days, d.due) == (None, None)
+
+
+def test_latest_entries_equals_a_full_ranking(spark):
+    base = dt.datetime(2025, 11, 3, tzinfo=UTC)
+    rows = []
+    for i in range(300):
+        host = "hot" if i % 5 else "cold"
+        ts = None if i % 17 == 0 else base + dt.timedelta(seconds=i // 7, microseconds=(i * 37) % 3)
+        rows.append((host, f"/p{i % 2}", i % 50, ts))
+    entries = spark.createDataFrame(rows, "host string, path string, seq bigint, ts timestamp") \
+        .dropDuplicates(["host", "path", "seq"])
+    everything = entries.collect()
+    for n in (1, 7, 40, 1000):
+        expected = set()
+        for host in ("hot", "cold"):
+            mine = [r for r in everything if r.host == host]
+            mine.sort(key=lambda r: (r.ts is not None, r.ts or base, r.seq, r.path), reverse=True)
+            expected |= {(r.host, r.path, r.seq) for r in mine[:n]}
+        got = {(r.host, r.path, r.seq) for r in log_ops.latest_entries(entries, n).collect()}
+        assert got == expected
+        copies = entries.unionByName(entries).unionByName(entries.filter("seq % 3 = 0"))
+        got = {(r.host, r.path, r.seq) for r in log_ops.latest_entries(entries, n, copies).collect()}
+        assert got == expected
