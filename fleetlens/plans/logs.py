@@ -39,8 +39,12 @@ def write_ingested(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     day = F.to_date(F.coalesce(F.col("ts"), F.col("collected_at")))
     paths = {"entries": f"{out}/entries", "quarantine": f"{out}/quarantine",
              "late": f"{out}/late_arrivals"}
+    # The rebalance hint groups rows by folder but lets adaptive execution
+    # split a folder that is too large for one task (the hot gateway's auth
+    # log on a busy day) and merge small ones, so files stay near the
+    # advisory partition size.
     (ent.filter(F.col("parsed")).withColumn("date", day)
-     .repartition("date", "source")
+     .hint("rebalance", "date", "source")
      .write.mode("errorifexists").partitionBy("date", "source")
      .parquet(paths["entries"]))
     quarantine(log_lines).write.mode("errorifexists").parquet(paths["quarantine"])
