@@ -29,14 +29,21 @@ DKIM_DIR = r"^/etc/opendkim/keys/([^/]+)(/.*)?\z"
 SHELL_DIR = "/root/.sh/"
 
 
-def unique_files(files: DataFrame) -> DataFrame:
-    return files.dropDuplicates(["host", "path"])
+def unique_files(files: DataFrame, *columns: str) -> DataFrame:
+    """One row per (host, path) with the given columns.
+
+    Copies repeat the whole row, so a distinct over the columns a query
+    needs removes them: only those columns are read from the scan, and the
+    distinct is a hash aggregate that combines map-side, where keeping the
+    first row of each key would sort.
+    """
+    return files.select("host", "path", *columns).distinct()
 
 
 def scan_files(files: DataFrame, root: str = "/srv") -> DataFrame:
     """Regular files at any depth below ``root``: host, path, size, mtime."""
     prefix = root.rstrip("/") + "/"
-    return (unique_files(files)
+    return (unique_files(files, "kind", "size", "mtime")
             .filter((F.col("kind") == "file") & F.col("path").startswith(prefix))
             .select("host", "path", "size", "mtime"))
 
@@ -44,7 +51,7 @@ def scan_files(files: DataFrame, root: str = "/srv") -> DataFrame:
 def find_files(files: DataFrame, pattern: str = "index") -> DataFrame:
     """Regular files whose base name contains the glob ``pattern``, any case."""
     rx = F.lit("(?i)" + glob_to_regex(pattern))
-    return (unique_files(files)
+    return (unique_files(files, "kind", "size", "mtime")
             .filter((F.col("kind") == "file") & F.regexp_like(base_name("path"), rx))
             .select("host", "path", "size", "mtime"))
 
@@ -53,7 +60,7 @@ def stale_files(files: DataFrame, seconds: int = 7776000, as_of=END_OF_PERIOD) -
     """Paths whose access time plus ``seconds`` is before ``as_of``."""
     now = F.unix_seconds(F.lit(as_of))
     last = F.unix_seconds("atime")
-    return (unique_files(files)
+    return (unique_files(files, "atime")
             .filter(F.col("atime").isNotNull() & (last + F.lit(seconds) < now))
             .select("host", "path", "atime", (now - last).alias("idle_s")))
 
@@ -61,7 +68,8 @@ def stale_files(files: DataFrame, seconds: int = 7776000, as_of=END_OF_PERIOD) -
 def list_directory(files: DataFrame, path: str = "/root/.ssh", hidden: bool = False) -> DataFrame:
     """A directory's entries per host, directories first, then by name."""
     target = path.rstrip("/") or "/"
-    df = unique_files(files).filter(parent_dir("path") == target).withColumn("name", base_name("path"))
+    df = (unique_files(files, "kind", "size").filter(parent_dir("path") == target)
+          .withColumn("name", base_name("path")))
     if not hidden:
         df = df.filter(~F.col("name").startswith("."))
     w = Window.partitionBy("host").orderBy((F.col("kind") != "dir"), F.col("name"))
@@ -87,7 +95,7 @@ def _octal(c):
 
 def permission_drift(files: DataFrame, accounts: DataFrame) -> DataFrame:
     """Paths whose mode or owner breaks the SSH, DKIM or chroot rules."""
-    fs = unique_files(files)
+    fs = unique_files(files, "kind", "mode", "owner")
     is_dir = F.col("kind") == "dir"
     ssh = (fs.filter(F.regexp_like("path", F.lit(r"(^|/)\.ssh(/|\z)")))
            .select("host", "path", F.lit("ssh").alias("rule"),
@@ -130,7 +138,7 @@ def resolve_vhost_paths(commands: DataFrame, files: DataFrame) -> DataFrame:
     req = (commands.filter(F.col("command") == "goto").dropDuplicates(["host", "seq"])
            .select("host", "seq", F.get(F.col("args"), 0).alias("arg"))
            .filter(F.col("arg").isNotNull()))
-    dirs = unique_files(files).filter(F.col("kind") == "dir")
+    dirs = unique_files(files, "kind").filter(F.col("kind") == "dir")
     app_re, msg_re = r"^/srv/([^/]+)/web/app\z", r"^/srv/([^/]+)/msg/([^/]+)\z"
     apps = (dirs.filter(F.regexp_like("path", F.lit(app_re)))
             .select("host", "path", F.explode(_prefixes(F.regexp_extract("path", app_re, 1))).alias("key")))
@@ -181,7 +189,7 @@ def sync_plan(eligibility: DataFrame, files: DataFrame, machines: DataFrame,
     broadcasts the source tree when its size allows and spreads the pairs
     over hash buckets otherwise.
     """
-    fs = unique_files(files)
+    fs = unique_files(files, "kind", "size", "mtime")
     source = (fs.filter((F.col("host") == source_host) & (F.col("kind") == "file")
                         & F.col("path").startswith(SHELL_DIR)
                         & ~F.regexp_like("path", F.lit(r"(^|/)\.git(/|\z)")))
@@ -285,7 +293,8 @@ def dkim_key_age(files: DataFrame, as_of=END_OF_PERIOD, max_age_days: int = 180)
     """
     child = r"^/etc/opendkim/keys/([^/]+)/([^/]+)\z"
     current_re, archived_re = r"^(.+)\.private\z", r"^(.+)\.private\.(\d{8}-\d{6})\z"
-    df = (unique_files(files).filter((F.col("kind") == "file") & F.regexp_like("path", F.lit(child)))
+    df = (unique_files(files, "kind", "mtime")
+          .filter((F.col("kind") == "file") & F.regexp_like("path", F.lit(child)))
           .select("host", "mtime", F.regexp_extract("path", child, 1).alias("domain"),
                   F.regexp_extract("path", child, 2).alias("file"))
           .filter(~F.col("domain").contains(".deleted.")))
