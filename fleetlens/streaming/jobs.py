@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,15 +32,40 @@ def _start(df: DataFrame, out: str, checkpoint: str, mode: str = "append",
     return writer.start()
 
 
+def _write_entries_and_quarantine(out: str):
+    """Batch writer for the entry stream: readable entries to
+    ``out/entries`` and unreadable lines to ``out/quarantine``.
+
+    Each micro-batch goes to folders named after its batch id and
+    replaces them, so a batch replayed after a failure rewrites its own
+    output and nothing is written twice.  The batch is persisted so the
+    de-duplication runs once for both writes.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            (follow.readable(batch).select(*ENTRY_COLUMNS)
+             .write.mode("overwrite").parquet(f"{out}/entries/batch={batch_id}"))
+            (follow.quarantined(batch)
+             .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}"))
+        finally:
+            batch.unpersist()
+    return write
+
+
 def run_follow_logs(spark: SparkSession, folder: str, out: str, glob: str | None = None,
                     sources: Sequence[str] | None = None, once: bool = True) -> list[StreamingQuery]:
     """Typed entries to ``out/entries`` and unreadable lines to
-    ``out/quarantine``, each with its own checkpoint under ``out``."""
+    ``out/quarantine`` from one stream, checkpointed under ``out``.
+
+    One query reads, de-duplicates and parses each landed line once and
+    writes both tables from the same micro-batch.
+    """
     entries = follow.stream_entries(follow.read_log_stream(spark, folder, glob), sources)
-    good = follow.readable(entries).select(*ENTRY_COLUMNS)
-    bad = follow.quarantined(entries)
-    return [_start(good, f"{out}/entries", f"{out}/_checkpoints/entries", once=once),
-            _start(bad, f"{out}/quarantine", f"{out}/_checkpoints/quarantine", once=once)]
+    writer = (entries.writeStream.foreachBatch(_write_entries_and_quarantine(out))
+              .option("checkpointLocation", f"{out}/_checkpoints/entries"))
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
+    return [writer.start()]
 
 
 def run_follow_matching(spark: SparkSession, folder: str, out: str, glob: str | None = None,

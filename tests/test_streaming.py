@@ -74,3 +74,28 @@ def test_failure_windows_close_and_flush_equals_batch(spark):
                 .select("host", F.col("w.start").alias("window_start"),
                         F.col("w.end").alias("window_end"), "failures"))
     assert sorted(flushed.collect()) == sorted(expected.collect())
+
+
+def test_follow_logs_replayed_batch_writes_nothing_twice(spark):
+    work = tempfile.mkdtemp(prefix="fleetlens-test-")
+    landing, out = os.path.join(work, "landing"), os.path.join(work, "out")
+    base = dt.datetime(2025, 11, 5, tzinfo=UTC)
+    rows = [_line(i, base + dt.timedelta(minutes=i)) for i in range(12)]
+    rows.append(("h1", "auth", "/var/log/auth.log", 50, base, None))
+    _land(spark, landing, rows)
+    for q in jobs.run_follow_logs(spark, landing, out):
+        q.awaitTermination()
+    # Forget that the last batch finished, as after a crash before its
+    # commit; the restart then runs that batch again.
+    commits = os.path.join(out, "_checkpoints", "entries", "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    for q in jobs.run_follow_logs(spark, landing, out):
+        q.awaitTermination()
+    got = spark.read.parquet(os.path.join(out, "entries"))
+    assert got.count() == 12
+    assert got.select("host", "path", "seq").distinct().count() == 12
+    reasons = [r.reason for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()]
+    assert reasons == ["null_line"]
