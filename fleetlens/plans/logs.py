@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import logs as ops
-from fleetlens.operators import security
+from fleetlens.operators import security, web
 from fleetlens.sources import firewall
 from fleetlens.sources.logs import (ENTRY_COLUMNS, ingest_entries, is_readable, parse_lines,
                                    quarantine)
 from fleetlens.sources.logs import quarantine_summary as summarize_quarantine
-from fleetlens.tables import CAPTURES, LOG_LINES, read_table
+from fleetlens.tables import CAPTURES, FILE_STATS, LOG_LINES, read_table
 
 
 def entries(spark: SparkSession, root: str) -> DataFrame:
@@ -172,3 +172,17 @@ def login_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def login_after_failures(spark: SparkSession, root: str) -> DataFrame:
     return security.login_after_failures(_failures(spark, root), _accepted(spark, root))
+
+
+def missing_web_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files the web server could not find; only web error lines that say
+    so are de-duplicated and parsed."""
+    lines = read_table(spark, root, LOG_LINES).filter(
+        (F.col("source") == "web_error") & F.col("line").contains("No such file or directory"))
+    return web.missing_web_files(ingest_entries(lines), read_table(spark, root, FILE_STATS))
+
+
+def php_warning_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """PHP errors per script line; the source filter reaches the scan."""
+    lines = read_table(spark, root, LOG_LINES).filter(F.col("source") == "php")
+    return web.php_warning_hotspots(ingest_entries(lines))

@@ -279,3 +279,20 @@ def test_latest_entries_equals_a_full_ranking(spark):
         copies = entries.unionByName(entries).unionByName(entries.filter("seq % 3 = 0"))
         got = {(r.host, r.path, r.seq) for r in log_ops.latest_entries(entries, n, copies).collect()}
         assert got == expected
+
+
+def test_missing_web_files_marks_files_present_now(spark):
+    from fleetlens.operators import web
+    miss = '{d} [error] 7#7: *1 open() "/srv/a.test/web/app/{f}" failed (2: No such file or directory), client: {c}'
+    rows = [("w", "web_error", "/srv/a.test/log/error.log", i, T0,
+             miss.format(d="2025/11/10 11:00:0%d" % i, f=f, c=c))
+            for i, (f, c) in enumerate([("x", "192.0.2.1"), ("x", "192.0.2.1"), ("x", "192.0.2.2"),
+                                        ("y", "192.0.2.3")])]
+    rows.append(("w", "web_error", "/srv/a.test/log/error.log", 9, T0, rows[0][5]))
+    entries = ingest_entries(_lines(spark, rows))
+    files = spark.createDataFrame([("w", "/srv/a.test/web/app/y", "file"), ("w", "/srv/a.test/web/app/y", "file"),
+                                   ("w", "/srv/a.test/web/app/x", "dir")], "host string, path string, kind string")
+    got = {r.path: (r.vhost, r.misses, r.clients, r.exists_now)
+           for r in web.missing_web_files(entries, files).collect()}
+    assert got == {"/srv/a.test/web/app/x": ("a.test", 4, 2, False),
+                   "/srv/a.test/web/app/y": ("a.test", 1, 1, True)}
