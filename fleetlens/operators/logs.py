@@ -107,8 +107,12 @@ def recent_failed_logins(entries: DataFrame, n: int = 10, since=None) -> DataFra
             .select("host", "rank", "ts", "path", "seq", "message"))
 
 
+# Sources that carry a host's general system log, in order of preference.
+LOG_SOURCE_PRIORITY = ("syslog", "messages", "journal")
+
+
 def pick_log_source(entries: DataFrame,
-                    priority: Sequence[str] = ("syslog", "messages", "journal")) -> DataFrame:
+                    priority: Sequence[str] = LOG_SOURCE_PRIORITY) -> DataFrame:
     """Entries of the first source in ``priority`` that each host has.
 
     The choice is one row per host, so the semi join back to the entries is

@@ -18,9 +18,19 @@ from fleetlens.sources.logs import quarantine_summary as summarize_quarantine
 from fleetlens.tables import CAPTURES, FILE_STATS, LOG_LINES, read_table
 
 
-def entries(spark: SparkSession, root: str) -> DataFrame:
-    """Typed entries with arrival time and copy count."""
-    return ingest_entries(read_table(spark, root, LOG_LINES))
+def entries(spark: SparkSession, root: str, lines_where=None) -> DataFrame:
+    """Typed entries with arrival time and copy count.
+
+    ``lines_where`` is a condition on the raw lines applied before the
+    de-duplicating shuffle.  Conditions on typed entries cannot pass the
+    parser (its projection is fenced so each line is parsed once), so jobs
+    that need only some sources or lines with a literal phrase say so
+    here, and the condition reaches the Parquet scan where it can.
+    """
+    lines = read_table(spark, root, LOG_LINES)
+    if lines_where is not None:
+        lines = lines.filter(lines_where)
+    return ingest_entries(lines)
 
 
 def ingest_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -81,16 +91,22 @@ def failed_login_counts(spark: SparkSession, root: str, as_of=ops.END_OF_PERIOD,
             .select("host", F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed")))
 
 
-def filter_logs(spark: SparkSession, root: str) -> DataFrame:
-    return ops.filter_logs(entries(spark, root))
+def filter_logs(spark: SparkSession, root: str, text: str | None = "Failed") -> DataFrame:
+    """Entries meeting the default conditions of ``operators.logs.filter_logs``
+    with message text ``text``; a message is part of its raw line, so lines
+    without the text are dropped first."""
+    where = None if text is None else F.col("line").contains(text)
+    return ops.filter_logs(entries(spark, root, where), text=text)
 
 
 def recent_failed_logins(spark: SparkSession, root: str) -> DataFrame:
     return ops.recent_failed_logins(_candidate_failures(spark, root))
 
 
-def pick_log_source(spark: SparkSession, root: str) -> DataFrame:
-    return ops.pick_log_source(entries(spark, root))
+def pick_log_source(spark: SparkSession, root: str,
+                    priority=ops.LOG_SOURCE_PRIORITY) -> DataFrame:
+    where = F.col("source").isin(list(priority))
+    return ops.pick_log_source(entries(spark, root, where), priority)
 
 
 def _allow_group_limit(spark: SparkSession, k: int) -> None:
@@ -124,11 +140,14 @@ def late_log_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def web_status_summary(spark: SparkSession, root: str) -> DataFrame:
-    return ops.web_status_summary(entries(spark, root))
+    return ops.web_status_summary(entries(spark, root, F.col("source") == "web_access"))
 
 
 def mail_volume_by_domain(spark: SparkSession, root: str) -> DataFrame:
-    return ops.mail_volume_by_domain(ops.mail_subjects(entries(spark, root), None))
+    """Fleet-wide subject volumes; without a backlog cut only lines holding
+    the subject marker matter, so the others are dropped first."""
+    marked = F.col("line").contains(ops.SUBJECT_MARK)
+    return ops.mail_volume_by_domain(ops.mail_subjects(entries(spark, root, marked), None))
 
 
 def _failures(spark: SparkSession, root: str) -> DataFrame:

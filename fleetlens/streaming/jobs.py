@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.operators.logs import FAILED_PASSWORD, failed_passwords
+from fleetlens.operators.logs import FAILED_PASSWORD, SUBJECT_MARK, failed_passwords
 from fleetlens.session import new_work_dir
 from fleetlens.sources.logs import ENTRY_COLUMNS, ingest_entries
 from fleetlens.streaming import follow
@@ -71,14 +71,20 @@ def run_follow_logs(spark: SparkSession, folder: str, out: str, glob: str | None
 def run_follow_matching(spark: SparkSession, folder: str, out: str, glob: str | None = None,
                         source: str = "mail", pattern: str = "warning|reject",
                         once: bool = True) -> StreamingQuery:
-    entries = follow.stream_entries(follow.read_log_stream(spark, folder, glob), [source])
+    # The pattern is matched against the raw line, so lines without a match
+    # are dropped before the de-duplication state.
+    raw = follow.read_log_stream(spark, folder, glob).filter(
+        F.regexp_like("line", F.lit(pattern)))
+    entries = follow.stream_entries(raw, [source])
     return _start(follow.follow_matching(entries, source, pattern), f"{out}/matches",
                   f"{out}/_checkpoints/matches", once=once)
 
 
 def run_follow_mail_subjects(spark: SparkSession, folder: str, out: str,
                              glob: str | None = None, once: bool = True) -> StreamingQuery:
-    entries = follow.stream_entries(follow.read_log_stream(spark, folder, glob))
+    raw = follow.read_log_stream(spark, folder, glob).filter(
+        F.col("line").contains(SUBJECT_MARK))
+    entries = follow.stream_entries(raw)
     return _start(follow.follow_mail_subjects(entries), f"{out}/subjects",
                   f"{out}/_checkpoints/subjects", once=once)
 
