@@ -109,21 +109,12 @@ def pick_log_source(spark: SparkSession, root: str,
     return ops.pick_log_source(entries(spark, root, where), priority)
 
 
-def _allow_group_limit(spark: SparkSession, k: int) -> None:
-    """Let the optimizer pre-limit rows per window group up to ``k``."""
-    key = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if int(spark.conf.get(key, "1000")) < k:
-        spark.conf.set(key, str(k))
-
-
 def mail_subjects(spark: SparkSession, root: str, backlog: int | None = 10000) -> DataFrame:
     """Mail subject warnings among each host's latest ``backlog`` entries.
 
     The backlog cut counts entry times parsed from the raw lines, so only
     (host, path, seq, second) rows shuffle for it, not whole lines.
     """
-    if backlog is not None:
-        _allow_group_limit(spark, backlog)
     lines = read_table(spark, root, LOG_LINES)
     times = (parse_lines(lines.filter(is_readable(F.col("line")))
                          .select("host", "source", "path", "seq", "collected_at", "line"))
