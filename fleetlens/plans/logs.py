@@ -113,11 +113,18 @@ def mail_subjects(spark: SparkSession, root: str, backlog: int | None = 10000) -
     """Mail subject warnings among each host's latest ``backlog`` entries.
 
     The backlog cut counts entry times parsed from the raw lines, so only
-    (host, path, seq, second) rows shuffle for it, not whole lines.
+    (host, path, seq, second) rows shuffle for it, not whole lines.  A host
+    with at most ``backlog`` raw lines has at most that many entries and
+    needs no cut, so only the lines of hosts above it are parsed for times;
+    the raw count per host needs no parse and combines map-side.
     """
     lines = read_table(spark, root, LOG_LINES)
-    times = (parse_lines(lines.filter(is_readable(F.col("line")))
-                         .select("host", "source", "path", "seq", "collected_at", "line"))
+    if backlog is None:
+        return ops.mail_subjects(ingest_entries(lines), None)
+    busy = (lines.groupBy("host").agg(F.count(F.lit(1)).alias("_rows"))
+            .filter(F.col("_rows") > backlog).select("host"))
+    busy_lines = lines.join(busy, ["host"], "left_semi").filter(is_readable(F.col("line")))
+    times = (parse_lines(busy_lines.select("host", "source", "path", "seq", "collected_at", "line"))
              .select("host", "path", "seq", "ts"))
     return ops.mail_subjects(ingest_entries(lines), backlog, times)
 
