@@ -259,3 +259,27 @@ def mail_volume_by_domain(subjects: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_distinct("sender").alias("senders"),
                  F.count_distinct("host").alias("hosts")))
+
+
+# A cron daemon's job line: the user and the command it ran.
+CRON_RUN = r"^\(([^)]+)\) CMD \((.*)\)\z"
+
+
+def cron_activity(entries: DataFrame) -> DataFrame:
+    """Cron job runs per host, user and command.
+
+    A run is one (pid, second) of a ``CRON`` entry, so a run a host ships
+    both to a log file and to the journal counts once.  ``days`` counts the
+    distinct days with a run and ``sources`` lists where runs were logged.
+    """
+    msg = F.col("message")
+    runs = (entries.filter(F.col("parsed") & (F.col("tag") == "CRON")
+                           & F.regexp_like(msg, F.lit(CRON_RUN)))
+            .select("host", "source", "ts", "pid",
+                    F.regexp_extract(msg, CRON_RUN, 1).alias("user"),
+                    F.regexp_extract(msg, CRON_RUN, 2).alias("command")))
+    return (runs.groupBy("host", "user", "command")
+            .agg(F.count_distinct(F.struct("pid", F.unix_seconds("ts"))).alias("runs"),
+                 F.count_distinct(F.to_date("ts")).alias("days"),
+                 F.min("ts").alias("first_run"), F.max("ts").alias("last_run"),
+                 F.array_sort(F.collect_set("source")).alias("sources")))

@@ -203,3 +203,8 @@ def php_warning_hotspots(spark: SparkSession, root: str) -> DataFrame:
     """PHP errors per script line; the source filter reaches the scan."""
     lines = read_table(spark, root, LOG_LINES).filter(F.col("source") == "php")
     return web.php_warning_hotspots(ingest_entries(lines))
+
+
+def cron_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Cron job runs; only lines holding a cron job marker are parsed."""
+    return ops.cron_activity(entries(spark, root, F.col("line").contains(") CMD (")))

@@ -296,3 +296,19 @@ def test_missing_web_files_marks_files_present_now(spark):
            for r in web.missing_web_files(entries, files).collect()}
     assert got == {"/srv/a.test/web/app/x": ("a.test", 4, 2, False),
                    "/srv/a.test/web/app/y": ("a.test", 1, 1, True)}
+
+
+def test_cron_run_logged_twice_counts_once(spark):
+    journal = ('{"__REALTIME_TIMESTAMP":"1762776000250000","SYSLOG_IDENTIFIER":"CRON",'
+               '"_PID":"41","MESSAGE":"(ann) CMD (/usr/bin/backup >/dev/null 2>&1)"}')
+    rows = [("c", "syslog", "/var/log/syslog", 1, T0,
+             "2025-11-10T12:00:00.250000+00:00 c CRON[41]: (ann) CMD (/usr/bin/backup >/dev/null 2>&1)"),
+            ("c", "journal", "journal", 1, T0, journal),
+            ("c", "syslog", "/var/log/syslog", 2, T0,
+             "2025-11-11T12:00:00+00:00 c CRON[77]: (ann) CMD (/usr/bin/backup >/dev/null 2>&1)"),
+            ("c", "syslog", "/var/log/syslog", 3, T0,
+             "2025-11-11T12:00:00+00:00 c CRON[78]: (root) CMD (run-parts /etc/cron.hourly)")]
+    got = {(r.user, r.command): (r.runs, r.days, r.sources)
+           for r in log_ops.cron_activity(ingest_entries(_lines(spark, rows))).collect()}
+    assert got == {("ann", "/usr/bin/backup >/dev/null 2>&1"): (2, 2, ["journal", "syslog"]),
+                   ("root", "run-parts /etc/cron.hourly"): (1, 1, ["syslog"])}
