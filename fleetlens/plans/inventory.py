@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.operators import inventory as ops
 from fleetlens.plans.common import materialize, write_fresh
