@@ -153,3 +153,42 @@ def login_after_failures(failures: DataFrame, accepted: DataFrame) -> DataFrame:
     return (first.join(before, ["host", "address"])
             .select("host", "address", "first_login", "users", "failures_before",
                     "last_failure"))
+
+
+# First token of a web access line (the client address) and the status code.
+WEB_CLIENT = r"^([^ \t]+)"
+WEB_STATUS = r'^[^"]*"[^"]*"[ \t]+([0-9]{3})'
+
+
+def web_attackers(failures: DataFrame, entries: DataFrame) -> DataFrame:
+    """Addresses that failed SSH passwords and also sent web requests.
+
+    Per address: failed passwords and the hosts they hit, web requests,
+    the hosts that served them and how many got a 4xx or 5xx status, and
+    the first failure and first request.  Both sides are counted per
+    (host, address) and then per address before the join, so the join is
+    between two tables with one row per address.
+    """
+    ssh = (failures_by_address(failures).groupBy("address")
+           .agg(F.sum("failures").cast("bigint").alias("failures"),
+                F.count(F.lit(1)).alias("ssh_hosts"),
+                F.min("first_seen").alias("first_failure")))
+    msg = F.col("message")
+    status = F.regexp_extract(msg, WEB_STATUS, 1)
+    web = (entries.filter(F.col("parsed") & (F.col("source") == "web_access"))
+           .select("host", "ts",
+                   F.nullif(F.regexp_extract(msg, WEB_CLIENT, 1), F.lit("")).alias("address"),
+                   (status.startswith("4") | status.startswith("5")).alias("_error"))
+           .filter(F.col("address").isNotNull())
+           .groupBy("host", "address")
+           .agg(F.count(F.lit(1)).alias("requests"),
+                F.count_if("_error").alias("errors"),
+                F.min("ts").alias("first_request"))
+           .groupBy("address")
+           .agg(F.sum("requests").cast("bigint").alias("requests"),
+                F.count(F.lit(1)).alias("web_hosts"),
+                F.sum("errors").cast("bigint").alias("error_requests"),
+                F.min("first_request").alias("first_request")))
+    return (ssh.join(web, ["address"])
+            .select("address", "failures", "ssh_hosts", "requests", "web_hosts",
+                    "error_requests", "first_failure", "first_request"))

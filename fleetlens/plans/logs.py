@@ -208,3 +208,8 @@ def php_warning_hotspots(spark: SparkSession, root: str) -> DataFrame:
 def cron_activity(spark: SparkSession, root: str) -> DataFrame:
     """Cron job runs; only lines holding a cron job marker are parsed."""
     return ops.cron_activity(entries(spark, root, F.col("line").contains(") CMD (")))
+
+
+def web_attackers(spark: SparkSession, root: str) -> DataFrame:
+    web_entries = entries(spark, root, F.col("source") == "web_access")
+    return security.web_attackers(_failures(spark, root), web_entries)
