@@ -283,3 +283,33 @@ def cron_activity(entries: DataFrame) -> DataFrame:
                  F.count_distinct(F.to_date("ts")).alias("days"),
                  F.min("ts").alias("first_run"), F.max("ts").alias("last_run"),
                  F.array_sort(F.collect_set("source")).alias("sources")))
+
+
+# A Postfix queue manager line for an accepted message: queue id, sender,
+# size in bytes and number of recipients.
+QUEUED_MESSAGE = r"^([0-9A-Fa-f]+): from=<([^>]*)>, size=([0-9]+), nrcpt=([0-9]+)"
+
+
+def mail_senders(entries: DataFrame) -> DataFrame:
+    """Queued mail per host and sender: messages, bytes, recipients and
+    first and last time.  A message is one queue id on a host, so a message
+    logged both to a file and to the journal counts once; the empty bounce
+    sender is null.  Messages are combined per (host, queue id) first, then
+    per (host, sender), each an aggregate that combines map-side.
+    """
+    msg = F.col("message")
+    queued = (entries.filter(F.col("parsed") & (F.col("tag") == "postfix/qmgr")
+                             & F.regexp_like(msg, F.lit(QUEUED_MESSAGE)))
+              .select("host", "ts",
+                      F.regexp_extract(msg, QUEUED_MESSAGE, 1).alias("queue_id"),
+                      F.nullif(F.regexp_extract(msg, QUEUED_MESSAGE, 2), F.lit("")).alias("sender"),
+                      F.regexp_extract(msg, QUEUED_MESSAGE, 3).cast("bigint").alias("size"),
+                      F.regexp_extract(msg, QUEUED_MESSAGE, 4).cast("bigint").alias("nrcpt")))
+    messages = (queued.groupBy("host", "queue_id")
+                .agg(F.max("sender").alias("sender"), F.max("size").alias("size"),
+                     F.max("nrcpt").alias("nrcpt"), F.min("ts").alias("ts")))
+    return (messages.groupBy("host", "sender")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.sum("size").cast("bigint").alias("bytes"),
+                 F.sum("nrcpt").cast("bigint").alias("recipients"),
+                 F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")))

@@ -213,3 +213,8 @@ def cron_activity(spark: SparkSession, root: str) -> DataFrame:
 def web_attackers(spark: SparkSession, root: str) -> DataFrame:
     web_entries = entries(spark, root, F.col("source") == "web_access")
     return security.web_attackers(_failures(spark, root), web_entries)
+
+
+def mail_senders(spark: SparkSession, root: str) -> DataFrame:
+    """Queued mail per sender; only queue manager lines are parsed."""
+    return ops.mail_senders(entries(spark, root, F.col("line").contains("postfix/qmgr")))

@@ -312,3 +312,16 @@ def test_cron_run_logged_twice_counts_once(spark):
            for r in log_ops.cron_activity(ingest_entries(_lines(spark, rows))).collect()}
     assert got == {("ann", "/usr/bin/backup >/dev/null 2>&1"): (2, 2, ["journal", "syslog"]),
                    ("root", "run-parts /etc/cron.hourly"): (1, 1, ["syslog"])}
+
+
+def test_mail_senders_counts_a_queue_id_once(spark):
+    line = "2025-11-10T12:00:0{s}+00:00 mx postfix/qmgr[9]: {q}: from=<{f}>, size={n}, nrcpt={r} (queue active)"
+    journal = ('{"__REALTIME_TIMESTAMP":"1762776001000000","SYSLOG_IDENTIFIER":"postfix/qmgr",'
+               '"_PID":"9","MESSAGE":"A1B2: from=<ann@a.test>, size=100, nrcpt=2 (queue active)"}')
+    rows = [("mx", "mail", "/var/log/mail.log", 1, T0, line.format(s=1, q="A1B2", f="ann@a.test", n=100, r=2)),
+            ("mx", "journal", "journal", 1, T0, journal),
+            ("mx", "mail", "/var/log/mail.log", 2, T0, line.format(s=2, q="C3D4", f="ann@a.test", n=50, r=1)),
+            ("mx", "mail", "/var/log/mail.log", 3, T0, line.format(s=3, q="E5F6", f="", n=7, r=1))]
+    got = {r.sender: (r.messages, r.bytes, r.recipients)
+           for r in log_ops.mail_senders(ingest_entries(_lines(spark, rows))).collect()}
+    assert got == {"ann@a.test": (2, 150, 3), None: (1, 7, 1)}
