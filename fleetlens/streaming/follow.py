@@ -108,9 +108,15 @@ def failure_windows(raw: DataFrame, size: str = "1 hour", slide: str | None = No
 def windows_after(failures: DataFrame, watermark, size: str = "1 hour",
                   slide: str | None = None) -> DataFrame:
     """Windows still open at ``watermark``, computed from a bounded batch of
-    the same failures, to close a stream whose input has ended."""
+    the same failures, to close a stream whose input has ended.
+
+    A window ending after the watermark starts after ``watermark - size``,
+    so only failures after that instant can fall in one; older failures are
+    dropped before the aggregation.
+    """
     win = F.window("ts", size, slide or size)
-    return (failures.groupBy("host", win.alias("w"))
+    recent = failures.filter(F.col("ts") > F.lit(watermark) - F.expr(f"INTERVAL {size}"))
+    return (recent.groupBy("host", win.alias("w"))
             .agg(F.count(F.lit(1)).alias("failures"))
             .filter(F.col("w.end") > F.lit(watermark))
             .select("host", F.col("w.start").alias("window_start"),
