@@ -172,7 +172,9 @@ def latest_entries(entries: DataFrame, n: int, times: DataFrame | None = None) -
     parsed before de-duplication, so the count needs no shuffle of whole
     lines.  A key may appear several times in it; its earliest second is
     used, which never places the cut after the true one, so the result is
-    the same as counting the entries themselves.
+    the same as counting the entries themselves.  A host missing from
+    ``times`` gets no cut and keeps every entry, so ``times`` must cover
+    each host that may have more than ``n`` entries.
     """
     def second(df):
         return F.coalesce(F.unix_seconds(df["ts"]), F.lit(_UNPARSED_SECOND))
