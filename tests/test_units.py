@@ -325,3 +325,20 @@ def test_mail_senders_counts_a_queue_id_once(spark):
     got = {r.sender: (r.messages, r.bytes, r.recipients)
            for r in log_ops.mail_senders(ingest_entries(_lines(spark, rows))).collect()}
     assert got == {"ann@a.test": (2, 150, 3), None: (1, 7, 1)}
+
+
+def test_pairing_and_backlog_plans_stay_in_the_jvm(spark):
+    from fleetlens.operators.joins import pair_all
+    left = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    right = spark.createDataFrame([("x",), ("y",), ("z",)], "p string")
+    df = _lines(spark, [("h", "auth", "/l", i, T0, f"Nov 10 12:00:0{i} h sshd[1]: x") for i in range(5)])
+
+    def plan_text(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    small = plan_text(pair_all(left, right))
+    assert "BroadcastExchange" in small and "ShuffleExchange" not in small
+    bucketed = plan_text(pair_all(left, right, bound=1))
+    assert "CartesianProduct" not in bucketed and "NestedLoopJoin" not in bucketed
+    for text in (small, bucketed, plan_text(log_ops.latest_entries(ingest_entries(df), 2))):
+        assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
