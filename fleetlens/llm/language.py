@@ -60,7 +60,7 @@ def learn_dictionaries(labelled: DataFrame, size: int = DICTIONARY_BYTES) -> dic
 class Encoders:
     """One compressor per language, built when a task first needs them."""
 
-    def __init__(self, dictionaries: dict[str, bytes], level: int = 3):
+    def __init__(self, dictionaries: dict[str, bytes], level: int = 6):
         self.languages = sorted(dictionaries)
         self.compressors = []
         for lang in self.languages:
