@@ -18,6 +18,8 @@ from fleetlens.tables import read_table
 
 #: Bytes of labelled text that make up the dictionary of one language.
 DICTIONARY_BYTES = 100_000
+#: Most documents that make up the dictionary of one language.
+DICTIONARY_ROWS = 1_000
 #: Texts are encoded in pieces of this many characters, so that a long text is
 #: compared with the dictionaries throughout and not with itself.
 PIECE = 2_000
@@ -38,7 +40,7 @@ def learn_dictionaries(labelled: DataFrame, size: int = DICTIONARY_BYTES) -> dic
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``; null languages and texts
     without letters teach nothing.  Documents are taken in hashed order until a
-    language has ``size`` bytes, so the driver receives that much and the end of
+    language has ``size`` bytes or ``DICTIONARY_ROWS`` documents, so the driver receives that much and the end of
     one document per language, however large the table is.
     """
     spread = Window.partitionBy("lang").orderBy("rank", "doc_id")
@@ -46,7 +48,7 @@ def learn_dictionaries(labelled: DataFrame, size: int = DICTIONARY_BYTES) -> dic
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = (rows.select("lang", "doc_id", F.xxhash64(F.lit("language"), "doc_id").alias("rank"),
                          length.alias("bytes"))
-             .withColumn("place", F.row_number().over(spread)).where(F.col("place") <= size // 50)
+             .withColumn("place", F.row_number().over(spread)).where(F.col("place") <= DICTIONARY_ROWS)
              .withColumn("before", F.sum("bytes").over(spread) - F.col("bytes"))
              .where(F.col("before") < size).select("lang", "doc_id", "rank", "before"))
     texts = (rows.join(F.broadcast(drawn), ["lang", "doc_id"])

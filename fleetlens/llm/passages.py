@@ -224,9 +224,10 @@ def recurring_windows(docs: DataFrame, search: Search) -> DataFrame:
     rows = stored(docs.select("doc_id", "text_id", "text").mapInArrow(
         _cover_rows(search), "doc_id bigint, text_id int, anchor bigint, cover bigint, start int, last int"),
         "covers")
-    anchors = (rows.groupBy("anchor")
-               .agg(F.count("*").alias("n"), (F.min("cover") != F.max("cover")).alias("varied"))
-               .where("n > 1").select("anchor", "varied"))
+    # Stored, so that the join deals both sides out itself and can split a hot anchor.
+    anchors = stored(rows.groupBy("anchor")
+                     .agg(F.count("*").alias("n"), (F.min("cover") != F.max("cover")).alias("varied"))
+                     .where("n > 1").select("anchor", "varied"), "anchors-repeated")
     rows = stored(rows.join(anchors, "anchor"), "covers-repeated")
     # Texts that recur as a whole.
     known = stored(rows.groupBy("anchor", "cover", "varied").agg(
