@@ -12,6 +12,11 @@ def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_day(c: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(c)) / 86_400_000_000).cast("int"))
+
+
 def strip_cr(c: Column | str) -> Column:
     """Remove one carriage return at the end of a line."""
     return F.regexp_replace(col(c), r"\r\z", "")

@@ -193,7 +193,7 @@ def sync_plan(eligibility: DataFrame, files: DataFrame, machines: DataFrame,
     source = (fs.filter((F.col("host") == source_host) & (F.col("kind") == "file")
                         & F.col("path").startswith(SHELL_DIR)
                         & ~F.regexp_like("path", F.lit(r"(^|/)\.git(/|\z)")))
-              .select(F.substring("path", len(SHELL_DIR) + 1, 1 << 20).alias("rel_path"),
+              .select(F.substring("path", len(SHELL_DIR) + 1, F.length("path")).alias("rel_path"),
                       F.col("size"), F.col("mtime")))
     fleet = machines.select(F.col("host").alias("target_host"),
                             F.substring_index("host", ".", 1).alias("target"))
@@ -204,7 +204,7 @@ def sync_plan(eligibility: DataFrame, files: DataFrame, machines: DataFrame,
     wanted = pair_all(targets, source)
     have = fs.filter(F.col("path").startswith(SHELL_DIR)).select(
         F.col("host").alias("target_host"),
-        F.substring("path", len(SHELL_DIR) + 1, 1 << 20).alias("rel_path"),
+        F.substring("path", len(SHELL_DIR) + 1, F.length("path")).alias("rel_path"),
         F.col("size").alias("t_size"), F.col("mtime").alias("t_mtime"))
     plan = wanted.join(have, ["target_host", "rel_path"], "left")
     action = (F.when(F.col("t_size").isNull() & F.col("t_mtime").isNull(), "create")
@@ -230,7 +230,7 @@ def grep_lines(lines: DataFrame, pattern: str = "Failed|denied") -> DataFrame:
 def change_summary(lines: DataFrame) -> DataFrame:
     """Commit message per host listing the changed paths of its work tree."""
     status = lines.filter((F.col("path") == "git:status") & ~is_blank("line"))
-    changed = status.select("host", "line_no", F.substring("line", 4, 1 << 20).alias("changed"))
+    changed = status.select("host", "line_no", F.substring("line", 4, F.length("line")).alias("changed"))
     ordered = F.array_sort(F.collect_list(F.struct("line_no", "changed")))
     return (changed.groupBy("host")
             .agg(F.transform(ordered, lambda s: s["changed"]).alias("_paths"))

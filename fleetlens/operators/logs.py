@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import strip_cr
+from fleetlens.functions.text import utc_day, strip_cr
 
 UTC = dt.timezone.utc
 END_OF_PERIOD = dt.datetime(2025, 12, 1, tzinfo=UTC)
@@ -216,7 +216,7 @@ def log_volume_daily(entries: DataFrame) -> DataFrame:
 
     Needs the ``collected_at`` and ``copies`` columns of ``ingest_entries``.
     """
-    day = F.to_date(F.coalesce(F.col("ts"), F.col("collected_at")))
+    day = utc_day(F.coalesce(F.col("ts"), F.col("collected_at")))
     return (entries.groupBy("host", day.alias("day"), "source")
             .agg(F.count(F.lit(1)).alias("entries"),
                  F.count_if(~F.col("parsed")).cast("bigint").alias("unparsed"),
@@ -247,7 +247,7 @@ def web_status_summary(entries: DataFrame) -> DataFrame:
     return (entries.filter(F.col("parsed") & (F.col("source") == "web_access"))
             .withColumn("_status", status)
             .filter(F.col("_status").isNotNull())
-            .groupBy("host", F.to_date("ts").alias("day"),
+            .groupBy("host", utc_day("ts").alias("day"),
                      F.concat(F.substring("_status", 1, 1), F.lit("xx")).alias("status_class"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.coalesce(F.sum(size_n), F.lit(0)).cast("bigint").alias("bytes")))
@@ -257,7 +257,7 @@ def mail_volume_by_domain(subjects: DataFrame) -> DataFrame:
     """Subject-bearing mail per recipient domain and day, fleet wide."""
     return (subjects.filter(F.col("recipient").isNotNull())
             .groupBy(F.lower(F.substring_index("recipient", "@", -1)).alias("domain"),
-                     F.to_date("ts").alias("day"))
+                     utc_day("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_distinct("sender").alias("senders"),
                  F.count_distinct("host").alias("hosts")))
@@ -282,7 +282,7 @@ def cron_activity(entries: DataFrame) -> DataFrame:
                     F.regexp_extract(msg, CRON_RUN, 2).alias("command")))
     return (runs.groupBy("host", "user", "command")
             .agg(F.count_distinct(F.struct("pid", F.unix_seconds("ts"))).alias("runs"),
-                 F.count_distinct(F.to_date("ts")).alias("days"),
+                 F.count_distinct(utc_day("ts")).alias("days"),
                  F.min("ts").alias("first_run"), F.max("ts").alias("last_run"),
                  F.array_sort(F.collect_set("source")).alias("sources")))
 

@@ -94,7 +94,7 @@ def distinct_attackers_approx(failures: DataFrame, rsd: float = 0.01) -> DataFra
     HyperLogLog++ sketches merge map-side, so a day with millions of
     failures from one host shuffles one sketch per map task.
     """
-    return (failures.groupBy("host", F.to_date("ts").alias("day"))
+    return (failures.groupBy("host", utc_day("ts").alias("day"))
             .agg(F.approx_count_distinct("address", rsd).cast("double").alias("addresses"),
                  F.count(F.lit(1)).alias("failures")))
 

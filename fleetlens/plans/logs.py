@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.text import utc_day
 from fleetlens.operators import logs as ops
 from fleetlens.operators import security, web
 from fleetlens.sources import firewall
-from fleetlens.sources.logs import (ENTRY_COLUMNS, ingest_entries, is_readable, parse_lines,
-                                   quarantine)
+from fleetlens.session import new_work_dir
+from fleetlens.sources.logs import (ENTRY_COLUMNS, LOG_KEY, ingest_entries, is_readable,
+                                   parse_lines, quarantine_reason, unique_lines)
 from fleetlens.sources.logs import quarantine_summary as summarize_quarantine
 from fleetlens.tables import CAPTURES, FILE_STATS, LOG_LINES, read_table
 
@@ -34,31 +36,39 @@ def entries(spark: SparkSession, root: str, lines_where=None) -> DataFrame:
 
 
 def ingest_logs(spark: SparkSession, root: str) -> DataFrame:
-    """One typed entry per distinct readable log line."""
-    return entries(spark, root).select(*ENTRY_COLUMNS)
+    """One typed entry per distinct readable log line, as written by the
+    ingest job together with its quarantine and late arrivals."""
+    paths = write_ingested(spark, root, new_work_dir(spark, "ingest_logs"))
+    return spark.read.parquet(paths["entries"]).select(*ENTRY_COLUMNS)
 
 
 def write_ingested(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Ingest job: entries partitioned by date and source, the quarantine,
     and late arrivals per host, each written below ``out``.
 
-    Returns the written locations.
+    Lines are parsed once.  They are written below ``readable=true`` (the
+    entries, also those whose time cannot be read) and ``readable=false``
+    (null and empty lines); the other two tables are derived from what was
+    written.  Returns the written locations.
     """
-    log_lines = read_table(spark, root, LOG_LINES)
-    ent = ingest_entries(log_lines)
-    day = F.to_date(F.coalesce(F.col("ts"), F.col("collected_at")))
-    paths = {"entries": f"{out}/entries", "quarantine": f"{out}/quarantine",
-             "late": f"{out}/late_arrivals"}
+    lines = parse_lines(unique_lines(read_table(spark, root, LOG_LINES)))
+    folders = ["readable", "date", "source"]
+    lines = lines.select(*ENTRY_COLUMNS, "collected_at", "copies",
+                         quarantine_reason(F.col("line"), F.col("parsed")).alias("reason"),
+                         is_readable(F.col("line")).alias("readable"),
+                         utc_day(F.coalesce(F.col("ts"), F.col("collected_at"))).alias("date"))
     # The rebalance hint groups rows by folder but lets adaptive execution
     # split a folder that is too large for one task (the hot gateway's auth
     # log on a busy day) and merge small ones, so files stay near the
     # advisory partition size.
-    (ent.filter(F.col("parsed")).withColumn("date", day)
-     .hint("rebalance", "date", "source")
-     .write.mode("errorifexists").partitionBy("date", "source")
-     .parquet(paths["entries"]))
-    quarantine(log_lines).write.mode("errorifexists").parquet(paths["quarantine"])
-    ops.late_log_arrivals(ent).write.mode("errorifexists").parquet(paths["late"])
+    lines.hint("rebalance", *folders).write.mode("errorifexists").partitionBy(*folders).parquet(f"{out}/lines")
+    paths = {"entries": f"{out}/lines/readable=true", "quarantine": f"{out}/quarantine",
+             "late": f"{out}/late_arrivals"}
+    written = spark.read.schema(lines.schema).parquet(f"{out}/lines")
+    (written.where("reason is not null").select(*LOG_KEY, "source", "collected_at", "raw", "reason")
+     .write.mode("errorifexists").parquet(paths["quarantine"]))
+    (ops.late_log_arrivals(written.where("readable"))
+     .write.mode("errorifexists").parquet(paths["late"]))
     return paths
 
 
@@ -91,12 +101,14 @@ def failed_login_counts(spark: SparkSession, root: str, as_of=ops.END_OF_PERIOD,
             .select("host", F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed")))
 
 
-def filter_logs(spark: SparkSession, root: str, text: str | None = "Failed") -> DataFrame:
-    """Entries meeting the default conditions of ``operators.logs.filter_logs``
-    with message text ``text``; a message is part of its raw line, so lines
-    without the text are dropped first."""
-    where = None if text is None else F.col("line").contains(text)
-    return ops.filter_logs(entries(spark, root, where), text=text)
+def filter_logs(spark: SparkSession, root: str, text: str | None = "Failed", **conditions) -> DataFrame:
+    """Entries meeting all conditions of ``operators.logs.filter_logs``.
+
+    Outside the journal a message is part of its raw line, so lines without
+    the text are dropped first.  Journal lines escape characters of it.
+    """
+    where = None if text is None else (F.col("source") == "journal") | F.col("line").contains(text)
+    return ops.filter_logs(entries(spark, root, where), text=text, **conditions)
 
 
 def recent_failed_logins(spark: SparkSession, root: str) -> DataFrame:

@@ -28,15 +28,14 @@ def reference_sql(name: str) -> str:
     """The DuckDB query for job ``name`` with shared pieces spliced in."""
     text = _read(name)
     shared = _shared()
-    for _ in range(6):
+    changed = True
+    while changed:
         changed = False
         for piece in shared:
             marker = "{" + piece + "}"
             if marker in text:
                 text = text.replace(marker, _read(piece))
                 changed = True
-        if not changed:
-            break
     return text
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fleetlens.functions.text import strip_cr
+from fleetlens.functions.text import strip_cr, utc_day
 
 LOG_KEY = ["host", "path", "seq"]
 
@@ -83,12 +83,12 @@ def month_number(name: Column) -> Column:
 def _timestamp(y: Column, m: Column, d: Column, hh: Column, mi: Column,
                ss: Column) -> Column:
     return F.try_make_timestamp(_int(y), m, _int(d), _int(hh), _int(mi),
-                                ss.try_cast("decimal(16,6)"))
+                                ss.try_cast("decimal(16,6)"), F.lit("UTC"))
 
 
 def _after_prefix(text: Column, prefix: Column) -> Column:
     """Text after a matched prefix with the separating blanks removed."""
-    rest = F.substring(text, F.length(prefix) + 1, F.lit(1 << 30))
+    rest = F.substring(text, F.length(prefix) + 1, F.length(text))
     return F.regexp_replace(rest, r"^[ \t]+", "")
 
 
@@ -126,7 +126,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     cls_parts = F.regexp_extract_all(cls, F.lit(r"[0-9]+|[A-Za-z]+"), 0)
     mon = month_number(F.get(cls_parts, 0))
     cls_args = [F.get(cls_parts, i) for i in (1, 2, 3, 4)]
-    year = F.year("collected_at")
+    year = F.year(utc_day("collected_at"))
     this_year = _timestamp(year.cast("string"), mon, *cls_args)
     last_year = _timestamp((year - 1).cast("string"), mon, *cls_args)
     classic_ts = F.when(this_year > F.col("collected_at") + F.expr("INTERVAL 1 DAY"),
@@ -174,7 +174,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     unit = F.when(src == "journal", j["_SYSTEMD_UNIT"])
     message = (F.when(src == "journal", j["MESSAGE"])
                .when(web, t)
-               .otherwise(F.substring(r, F.length(head) + 1, F.lit(1 << 30))))
+               .otherwise(F.substring(r, F.length(head) + 1, F.length(r))))
     parsed = F.col("_ts").isNotNull()
     ok = F.col("_ts").isNotNull() & (head.isNotNull() | ~syslog)
     keep = [c for c in lines.columns]

@@ -42,7 +42,7 @@ def read_packages(captures: DataFrame) -> DataFrame:
                .when(is_apk, F.regexp_extract("line", APK_ROW, 2))
                .when(is_pair, F.get(t, 1))
                .when(is_opkg, F.get(t, 2)))
-    dpkg_desc = F.array_join(F.slice(t, 5, 100000), " ")
+    dpkg_desc = F.array_join(F.slice(t, F.lit(5), F.greatest(F.size(t), F.lit(0))), " ")
     description = (F.when(is_dpkg, F.when(F.size(t) >= 5, dpkg_desc))
                    .when(is_apk, F.nullif(F.regexp_extract("line", APK_ROW, 3), F.lit(""))))
     rows = lines.select(

@@ -25,7 +25,7 @@ def read_services(captures: DataFrame) -> DataFrame:
     lines = clean_lines(captures, SERVICE_SOURCES)
     t = tokens("line")
     # systemd: drop a leading bullet so the unit is always the first token.
-    st = F.when(F.get(t, 0) == "●", F.slice(t, 2, 1000)).otherwise(t)
+    st = F.when(F.get(t, 0) == "●", F.slice(t, F.lit(2), F.greatest(F.size(t), F.lit(0)))).otherwise(t)
     unit = F.get(st, 0)
     is_systemd = (F.col("source") == "systemd_units") & F.coalesce(unit.endswith(".service"), F.lit(False))
     openrc_state = F.regexp_extract("line", r"\[[ \t]*([^ \t\]]*)[ \t]*\]", 1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.sources.captures import scan_lines
 
-WHOIS_FIELD = r"^(Registrar|Registrar Name|Name Server|DNSSEC):(.*)\z"
+WHOIS_FIELD = r"(?s)^(Registrar|Registrar Name|Name Server|DNSSEC):(.*)\z"
 
 
 def whois_summary(captures: DataFrame) -> DataFrame:

@@ -29,13 +29,13 @@ LOG_LINE_SCHEMA = StructType([
 
 
 def read_log_stream(spark: SparkSession, folder: str, glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw log lines landed as Parquet files in ``folder``, as a stream."""
-    reader = spark.readStream.schema(LOG_LINE_SCHEMA)
+                    max_files_per_trigger: int = 1000) -> DataFrame:
+    """Raw log lines landed as Parquet files in ``folder``, as a stream that
+    takes at most ``max_files_per_trigger`` files into one batch."""
+    reader = (spark.readStream.schema(LOG_LINE_SCHEMA)
+              .option("maxFilesPerTrigger", str(max_files_per_trigger)))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
@@ -55,15 +55,6 @@ def readable(entries: DataFrame) -> DataFrame:
     return entries.filter(is_readable(F.col("line")))
 
 
-def quarantined(entries: DataFrame) -> DataFrame:
-    """Lines that cannot become entries or whose time cannot be read."""
-    reason = (F.when(F.col("line").isNull(), "null_line")
-              .when(F.col("line") == "", "empty_line")
-              .when(~F.col("parsed"), "unparsed_time"))
-    return (entries.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-            .select(*LOG_KEY, "source", "collected_at", "raw", "reason"))
-
-
 def follow_matching(entries: DataFrame, source: str = "mail",
                     pattern: str = "warning|reject") -> DataFrame:
     """Entries of one source whose raw line matches ``pattern``."""
@@ -105,24 +96,23 @@ def failure_windows(raw: DataFrame, size: str = "1 hour", slide: str | None = No
                     F.col("w.end").alias("window_end"), "failures"))
 
 
-def windows_after(failures: DataFrame, watermark, size: str = "1 hour",
-                  slide: str | None = None) -> DataFrame:
-    """Windows still open at ``watermark``, computed from a bounded batch of
-    the same failures, to close a stream whose input has ended.
+def corrected_windows(closed: DataFrame, failures: DataFrame, size: str = "1 hour",
+                      slide: str | None = None) -> DataFrame:
+    """Windows emitted by the stream, corrected by a batch of all failures.
 
-    A window ending after the watermark starts after ``watermark - size``,
-    so only failures after that instant can fall in one; older failures are
-    dropped before the aggregation.
+    A window whose count differs, because a failure arrived after the
+    watermark had passed, is replaced; one that the stream has not emitted,
+    because it was still open, is added.
     """
-    win = F.window("ts", size, slide or size)
-    recent = failures.filter(F.col("ts") > F.lit(watermark) - F.expr(f"INTERVAL {size}"))
-    return (recent.groupBy("host", win.alias("w"))
-            .agg(F.count(F.lit(1)).alias("failures"))
-            .filter(F.col("w.end") > F.lit(watermark))
-            .select("host", F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), "failures"))
+    keys = ["host", "window_start", "window_end"]
+    exact = (failures.groupBy("host", F.window("ts", size, slide or size).alias("w"))
+             .agg(F.count(F.lit(1)).alias("failures"))
+             .select("host", F.col("w.start").alias("window_start"),
+                     F.col("w.end").alias("window_end"), "failures"))
+    changed = exact.join(closed, [*keys, "failures"], "left_anti")
+    return closed.join(changed, keys, "left_anti").unionByName(changed)
 
 
 __all__ = ["ENTRY_COLUMNS", "LOG_LINE_SCHEMA", "read_log_stream", "stream_entries", "readable",
-           "quarantined", "follow_matching", "follow_mail_subjects", "failure_windows",
-           "windows_after"]
+           "follow_matching", "follow_mail_subjects", "failure_windows",
+           "corrected_windows"]

@@ -10,18 +10,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.operators.logs import FAILED_PASSWORD, SUBJECT_MARK, failed_passwords
 from fleetlens.session import new_work_dir
-from fleetlens.sources.logs import ENTRY_COLUMNS, ingest_entries
+from fleetlens.sources.logs import ENTRY_COLUMNS, LOG_KEY, ingest_entries, quarantine_reason
 from fleetlens.streaming import follow
-from fleetlens.tables import LOG_LINES, read_table
+from fleetlens.tables import LOG_LINES, read_table, table_path
 
-LANDED_GLOB = f"{LOG_LINES}.parquet"
+
+def landed(root: str) -> str:
+    """The collected log lines as a path pattern, which a stream accepts for
+    one file as well as for a folder of files."""
+    folder, name = table_path(root, LOG_LINES).rsplit("/", 1)
+    return f"{folder}/{{{name}}}"
 
 
 def _start(df: DataFrame, out: str, checkpoint: str, mode: str = "append",
@@ -32,37 +36,48 @@ def _start(df: DataFrame, out: str, checkpoint: str, mode: str = "append",
     return writer.start()
 
 
-def _write_entries_and_quarantine(out: str):
-    """Batch writer for the entry stream: readable entries to
-    ``out/entries`` and unreadable lines to ``out/quarantine``.
+def _write_lines(out: str):
+    """Batch writer for the entry stream: all lines below ``out/lines``, in
+    folders by the reason for which a line goes to the quarantine.
 
-    Each micro-batch goes to folders named after its batch id and
-    replaces them, so a batch replayed after a failure rewrites its own
-    output and nothing is written twice.  The batch is persisted so the
-    de-duplication runs once for both writes.
+    Each micro-batch goes to a folder named after its batch id and replaces
+    it, so a batch replayed after a failure rewrites its own output.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            (follow.readable(batch).select(*ENTRY_COLUMNS)
-             .write.mode("overwrite").parquet(f"{out}/entries/batch={batch_id}"))
-            (follow.quarantined(batch)
-             .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}"))
-        finally:
-            batch.unpersist()
+        reason = F.coalesce(quarantine_reason(F.col("line"), F.col("parsed")), F.lit("none"))
+        (batch.select(*ENTRY_COLUMNS, "collected_at", reason.alias("reason"))
+         .write.mode("overwrite").partitionBy("reason").parquet(f"{out}/lines/batch={batch_id}"))
     return write
 
 
+def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table written by a stream; empty if the stream had no rows."""
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+LINE_SCHEMA = ("host string, path string, seq bigint, source string, ts timestamp, tag string, pid bigint, "
+               "unit string, message string, parsed boolean, raw string, collected_at timestamp, reason string")
+
+
+def followed_entries(spark: SparkSession, out: str) -> DataFrame:
+    """Entries that ``run_follow_logs`` has written below ``out``."""
+    return _written(spark, f"{out}/lines", LINE_SCHEMA).where("reason in ('none', 'unparsed_time')").select(*ENTRY_COLUMNS)
+
+
+def followed_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Unreadable lines that ``run_follow_logs`` has written below ``out``."""
+    return _written(spark, f"{out}/lines", LINE_SCHEMA).where("reason != 'none'").select(
+        *LOG_KEY, "source", "collected_at", "raw", "reason")
+
+
 def run_follow_logs(spark: SparkSession, folder: str, out: str, glob: str | None = None,
                     sources: Sequence[str] | None = None, once: bool = True) -> list[StreamingQuery]:
-    """Typed entries to ``out/entries`` and unreadable lines to
-    ``out/quarantine`` from one stream, checkpointed under ``out``.
-
-    One query reads, de-duplicates and parses each landed line once and
-    writes both tables from the same micro-batch.
-    """
+    """Typed entries and unreadable lines from one stream, each landed line
+    parsed and written once; ``followed_entries`` and ``followed_quarantine``
+    read them."""
     entries = follow.stream_entries(follow.read_log_stream(spark, folder, glob), sources)
-    writer = (entries.writeStream.foreachBatch(_write_entries_and_quarantine(out))
+    writer = (entries.writeStream.foreachBatch(_write_lines(out))
               .option("checkpointLocation", f"{out}/_checkpoints/entries"))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return [writer.start()]
@@ -106,42 +121,29 @@ def _await(queries):
 
 def follow_logs(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "follow_logs")
-    _await(run_follow_logs(spark, root, out, LANDED_GLOB))
-    return spark.read.parquet(f"{out}/entries").select(*ENTRY_COLUMNS)
+    _await(run_follow_logs(spark, landed(root), out))
+    return followed_entries(spark, out)
 
 
 def follow_matching(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "follow_matching")
-    _await([run_follow_matching(spark, root, out, LANDED_GLOB)])
-    return spark.read.parquet(f"{out}/matches").select("host", "path", "seq", "ts", "raw")
+    _await([run_follow_matching(spark, landed(root), out)])
+    return _written(spark, f"{out}/matches", "host string, path string, seq bigint, ts timestamp, raw string")
 
 
 def follow_mail_subjects(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "follow_mail_subjects")
-    _await([run_follow_mail_subjects(spark, root, out, LANDED_GLOB)])
-    return spark.read.parquet(f"{out}/subjects").select(
-        "host", "path", "seq", "ts", "cleaned", "subject", "sender", "recipient")
-
-
-def final_watermark(query: StreamingQuery) -> str:
-    """The event-time watermark the query reached, as ISO text."""
-    for progress in reversed(query.recentProgress or []):
-        wm = (progress.get("eventTime") or {}).get("watermark")
-        if wm:
-            return wm
-    return "1970-01-01T00:00:00.000Z"
+    _await([run_follow_mail_subjects(spark, landed(root), out)])
+    return _written(spark, f"{out}/subjects", "host string, path string, seq bigint, ts timestamp, "
+                    "cleaned string, subject string, sender string, recipient string")
 
 
 def failed_login_windows(spark: SparkSession, root: str, size: str = "1 hour",
                          slide: str | None = None) -> DataFrame:
-    """Closed windows from the stream, plus the windows still open when the
-    landed input ended, counted from the same (now bounded) input."""
+    """Failures per host and window: closed windows from the stream, corrected
+    by all failures that landed, however late, and with the windows still open."""
     out = new_work_dir(spark, "failed_login_windows")
-    q = run_failure_windows(spark, root, out, LANDED_GLOB, size, slide)
-    _await([q])
-    wm = F.to_timestamp(F.lit(final_watermark(q)))
-    closed = spark.read.parquet(f"{out}/windows")
+    _await([run_failure_windows(spark, landed(root), out, size=size, slide=slide)])
+    closed = _written(spark, f"{out}/windows", "host string, window_start timestamp, window_end timestamp, failures bigint")
     lines = read_table(spark, root, LOG_LINES).filter(F.col("line").contains(FAILED_PASSWORD))
-    failures = failed_passwords(ingest_entries(lines))
-    still_open = follow.windows_after(failures, wm, size, slide)
-    return closed.unionByName(still_open)
+    return follow.corrected_windows(closed, failed_passwords(ingest_entries(lines)), size, slide)

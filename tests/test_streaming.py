@@ -43,13 +43,13 @@ def test_follow_logs_restart_has_no_loss_or_repeats(spark):
     _land(spark, landing, second)
     for q in jobs.run_follow_logs(spark, landing, out):
         q.awaitTermination()
-    got = spark.read.parquet(os.path.join(out, "entries"))
+    got = jobs.followed_entries(spark, out)
     assert got.count() == 30
     assert got.select("host", "path", "seq").distinct().count() == 30
     every = spark.read.parquet(landing)
     expected = ingest_logs(every)
     assert sorted(got.select(*expected.columns).collect()) == sorted(expected.collect())
-    reasons = [r.reason for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()]
+    reasons = [r.reason for r in jobs.followed_quarantine(spark, out).collect()]
     assert reasons == ["empty_line"]
 
 
@@ -65,10 +65,8 @@ def test_failure_windows_close_and_flush_equals_batch(spark):
     q = jobs.run_failure_windows(spark, landing, out, lateness="1 hour")
     q.awaitTermination()
     closed = spark.read.parquet(os.path.join(out, "windows"))
-    wm = F.to_timestamp(F.lit(jobs.final_watermark(q)))
-    assert closed.filter(F.col("window_end") > wm).count() == 0
     batch = failed_passwords(ingest_entries(spark.read.parquet(landing)))
-    flushed = closed.unionByName(follow.windows_after(batch, wm))
+    flushed = follow.corrected_windows(closed, batch)
     expected = (batch.groupBy("host", F.window("ts", "1 hour").alias("w"))
                 .agg(F.count(F.lit(1)).alias("failures"))
                 .select("host", F.col("w.start").alias("window_start"),
@@ -94,8 +92,20 @@ def test_follow_logs_replayed_batch_writes_nothing_twice(spark):
             os.remove(os.path.join(commits, name))
     for q in jobs.run_follow_logs(spark, landing, out):
         q.awaitTermination()
-    got = spark.read.parquet(os.path.join(out, "entries"))
+    got = jobs.followed_entries(spark, out)
     assert got.count() == 12
     assert got.select("host", "path", "seq").distinct().count() == 12
-    reasons = [r.reason for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()]
+    reasons = [r.reason for r in jobs.followed_quarantine(spark, out).collect()]
     assert reasons == ["null_line"]
+
+
+def test_streams_read_a_folder_of_files_and_count_late_failures(spark):
+    root = tempfile.mkdtemp(prefix="fleetlens-test-")
+    base = dt.datetime(2025, 11, 20, tzinfo=UTC)
+    table = os.path.join(root, "log_lines.parquet")
+    _land(spark, table, [_line(i, base + dt.timedelta(minutes=i)) for i in range(8)])
+    # Five days older than what landed before it.
+    _land(spark, table, [_line(i, base - dt.timedelta(days=5, minutes=i)) for i in range(8, 11)])
+    assert jobs.follow_logs(spark, root).count() == 11
+    assert jobs.failed_login_windows(spark, root).agg(F.sum("failures")).first()[0] == 11
+    assert jobs.follow_matching(spark, root).count() == 0

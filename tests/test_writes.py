@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from fleetlens.plans import logs
+from fleetlens.sources import logs as parser
 from fleetlens.sources import sinks
 from fleetlens.sources.logs import ENTRY_COLUMNS, quarantine
 from fleetlens.tables import CAPTURES, LOG_LINES, read_table
@@ -20,7 +21,7 @@ def test_write_ingested_round_trip(spark, tmp_path):
     out = os.path.join(str(tmp_path), "ingest")
     paths = logs.write_ingested(spark, root, out)
     written = spark.read.parquet(paths["entries"])
-    expected = logs.ingest_logs(spark, root).filter(F.col("parsed"))
+    expected = parser.ingest_logs(read_table(spark, root, "log_lines"))
     assert _rows(written, ENTRY_COLUMNS) == _rows(expected, ENTRY_COLUMNS)
     assert written.filter(F.col("date") != F.to_date("ts")).count() == 0
     q_cols = ["host", "path", "seq", "source", "collected_at", "raw", "reason"]
