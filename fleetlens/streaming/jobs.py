@@ -104,6 +104,16 @@ def run_follow_mail_subjects(spark: SparkSession, folder: str, out: str,
                   f"{out}/_checkpoints/subjects", once=once)
 
 
+def run_follow_unit(spark: SparkSession, folder: str, out: str, unit: str = "pdns",
+                    once: bool = True) -> StreamingQuery:
+    """Parsed entries of one service; a name without a dot means a service unit."""
+    name = unit if "." in unit else f"{unit}.service"
+    raw = follow.read_log_stream(spark, folder).filter(F.col("line").contains("_SYSTEMD_UNIT"))
+    entries = follow.stream_entries(raw, ["journal"]).filter(F.col("parsed") & (F.col("unit") == name))
+    return _start(entries.select("host", "path", "seq", "ts", "tag", "pid", "unit", "message"),
+                  f"{out}/unit", f"{out}/_checkpoints/unit", once=once)
+
+
 def run_failure_windows(spark: SparkSession, folder: str, out: str, glob: str | None = None,
                         size: str = "1 hour", slide: str | None = None,
                         lateness: str = "3 days", once: bool = True) -> StreamingQuery:
@@ -131,6 +141,13 @@ def follow_matching(spark: SparkSession, root: str) -> DataFrame:
     return _written(spark, f"{out}/matches", "host string, path string, seq bigint, ts timestamp, raw string")
 
 
+def follow_unit(spark: SparkSession, root: str, unit: str = "pdns") -> DataFrame:
+    out = new_work_dir(spark, "follow_unit")
+    _await([run_follow_unit(spark, landed(root), out, unit)])
+    return _written(spark, f"{out}/unit", "host string, path string, seq bigint, ts timestamp, tag string, "
+                    "pid bigint, unit string, message string")
+
+
 def follow_mail_subjects(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "follow_mail_subjects")
     _await([run_follow_mail_subjects(spark, landed(root), out)])

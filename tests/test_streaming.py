@@ -109,3 +109,12 @@ def test_streams_read_a_folder_of_files_and_count_late_failures(spark):
     assert jobs.follow_logs(spark, root).count() == 11
     assert jobs.failed_login_windows(spark, root).agg(F.sum("failures")).first()[0] == 11
     assert jobs.follow_matching(spark, root).count() == 0
+
+
+def test_follow_unit_equals_the_batch_entries_of_that_unit(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    batch = ingest_logs(spark.read.parquet(os.path.join(root, "log_lines.parquet")))
+    expected = batch.filter(F.col("parsed") & (F.col("unit") == "ssh.service"))
+    got = jobs.follow_unit(spark, root, "ssh")
+    assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
+    assert got.count() > 0
