@@ -8,6 +8,10 @@ WITH d AS (
     AND NOT starts_with(string_split(path, '/')[-1], '.')
 ), last AS (
   SELECT host, name, directive, arg_max(struct_pack(v := value), line_no).v AS value FROM d GROUP BY host, name, directive
+), f AS (
+  SELECT DISTINCT host, string_split(path, '/')[-1] AS name FROM captures
+  WHERE source = 'ssh_host' AND starts_with(path, '/root/.ssh/hosts/')
+    AND NOT starts_with(string_split(path, '/')[-1], '.')
 )
 SELECT host, name,
   coalesce(max(value) FILTER (WHERE directive = 'host'), name) AS alias,
@@ -19,4 +23,4 @@ SELECT host, name,
   coalesce(map_from_entries(list(struct_pack(k := directive, v := value))
     FILTER (WHERE directive NOT IN ('host', 'hostname', 'port', 'user', 'identityfile'))),
     MAP {}) AS options
-FROM last GROUP BY host, name
+FROM f LEFT JOIN last USING (host, name) GROUP BY host, name

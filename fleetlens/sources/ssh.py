@@ -43,10 +43,14 @@ def directives(captures: DataFrame) -> DataFrame:
 
 def read_ssh_hosts(captures: DataFrame) -> DataFrame:
     """One row per (host, name): alias, hostname, port, user_name,
-    identity_file and the other directives as ``options``."""
+    identity_file and the other directives as ``options``.
+
+    A file that is empty or could not be read has the default values."""
+    files = target_files(captures).select("host", base_name("path").alias("name")).distinct()
     last = (directives(captures)
             .groupBy("host", "name", "directive")
             .agg(F.max_by("value", "line_no").alias("value")))
+    last = files.join(last, ["host", "name"], "left")
 
     def pick(d):
         return F.max(F.when(F.col("directive") == d, F.col("value")))
