@@ -39,11 +39,6 @@ def rest_after_token(c: Column | str) -> Column:
     return F.when(rest != "", rest)
 
 
-def trim_ws(c: Column | str) -> Column:
-    """Trim spaces, tabs, carriage returns and newlines at both ends."""
-    return F.regexp_replace(col(c), r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
-
-
 def is_blank(c: Column | str) -> Column:
     return F.regexp_like(col(c), F.lit(r"^[ \t\r]*\z"))
 
@@ -59,10 +54,6 @@ def parent_dir(c: Column | str) -> Column:
     return F.when(parent == "", F.lit("/")).otherwise(parent)
 
 
-def nullif_empty(c: Column | str) -> Column:
-    return F.when(col(c) != "", col(c))
-
-
 def ipv4_sort_key(c: Column | str) -> Column:
     """Array of the four octets as numbers, so 10.9.x sorts before 10.10.x.
 
@@ -83,8 +74,3 @@ def glob_to_regex(glob: str) -> str:
         else:
             out.append(re.escape(ch))
     return "".join(out)
-
-
-def java_quote(literal: str) -> str:
-    """Regex that matches ``literal`` exactly."""
-    return re.escape(literal)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.text import utc_day
+
 
 def _seconds(text: str) -> Column:
     return F.unix_micros(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {text}"))
@@ -88,14 +90,16 @@ def unblocked_attackers(failures: DataFrame, blocked: DataFrame,
             .select("host", "address", "failures", "last_seen"))
 
 
-def distinct_attackers_approx(failures: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_attackers_approx(failures: DataFrame, lg_size: int = 14) -> DataFrame:
     """Estimated distinct attacking addresses and exact failures per host and day.
 
-    HyperLogLog++ sketches merge map-side, so a day with millions of
-    failures from one host shuffles one sketch per map task.
+    Sketches of at most ``2 ** lg_size`` registers merge map-side, so a day with
+    millions of failures from one host shuffles one sketch per map task.  They
+    list small sets almost exactly; the standard error of large ones is below 1%.
     """
+    addresses = F.hll_sketch_estimate(F.hll_sketch_agg("address", lg_size))
     return (failures.groupBy("host", utc_day("ts").alias("day"))
-            .agg(F.approx_count_distinct("address", rsd).cast("double").alias("addresses"),
+            .agg(F.coalesce(addresses, F.lit(0)).cast("double").alias("addresses"),
                  F.count(F.lit(1)).alias("failures")))
 
 
@@ -126,6 +130,10 @@ def login_sources(accepted: DataFrame) -> DataFrame:
                  F.min("ts").alias("first_login"), F.max("ts").alias("last_login")))
 
 
+# Groups over which the failures of one address on one host are spread.
+FAILURE_GROUPS = 32
+
+
 def login_after_failures(failures: DataFrame, accepted: DataFrame) -> DataFrame:
     """Addresses that logged in to a host after failing passwords there.
 
@@ -135,17 +143,21 @@ def login_after_failures(failures: DataFrame, accepted: DataFrame) -> DataFrame:
     ``failures_before`` with the time of the last of them.
 
     The first logins are one row per (host, address), so each failure
-    matches at most one of them and the join forms no pairs; adaptive
-    execution splits the partition of a hot attacking address across tasks
-    (or broadcasts the first logins when they are small), and the count
-    after it combines map-side.
+    matches at most one of them and the join forms no pairs.  One address may
+    cause a large share of all failures, so failures are dealt to
+    ``FAILURE_GROUPS`` groups and the first logins repeated for each; the
+    count after the join combines map-side.
     """
     first = (accepted.groupBy("host", "address")
              .agg(F.min("ts").alias("first_login"),
                   F.array_sort(F.collect_set("user")).alias("users")))
     before = (failures.filter(F.col("address").isNotNull())
-              .select("host", "address", "ts")
-              .join(first.select("host", "address", "first_login"), ["host", "address"])
+              .select("host", "address", "ts",
+                      F.pmod(F.xxhash64("path", "seq"), F.lit(FAILURE_GROUPS)).alias("_group"))
+              .join(first.select("host", "address", "first_login",
+                                 F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(FAILURE_GROUPS - 1).cast("bigint")))
+                                 .alias("_group")),
+                    ["host", "address", "_group"])
               .filter(F.col("ts") < F.col("first_login"))
               .groupBy("host", "address")
               .agg(F.count(F.lit(1)).alias("failures_before"),

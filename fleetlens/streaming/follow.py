@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from fleetlens.operators.logs import FAILED_PASSWORD, SUBJECT_MARK, subject_columns
-from fleetlens.sources.logs import ENTRY_COLUMNS, LOG_KEY, is_readable, parse_lines
+from fleetlens.sources.logs import LOG_KEY, is_readable, parse_lines
 
 LOG_LINE_SCHEMA = StructType([
     StructField("host", StringType()),
