@@ -159,41 +159,37 @@ def latest_entries(entries: DataFrame, n: int, times: DataFrame | None = None) -
     """Each host's ``n`` latest entries: by ts descending with unparsed
     entries last, ties by seq then path descending.
 
-    A ranking window over all of a host's entries would send every row of
-    a hot host (less Spark's per-task group limit) to one task.  Instead
-    the cut is found first: entry keys are counted per (host, second), an
-    aggregate that combines map-side, and a running sum over each host's
-    seconds, newest first, finds the second in which the count reaches
-    ``n``.  Only entries in that second or later reach the final ranking
-    window, at most ``n`` plus one second's entries per host.  Hosts with
-    at most ``n`` entries have no cut and keep everything.
-
-    ``times`` (host, path, seq, ts) may give the times from the raw lines,
-    parsed before de-duplication, so the count needs no shuffle of whole
-    lines.  A key may appear several times in it; its earliest second is
-    used, which never places the cut after the true one, so the result is
-    the same as counting the entries themselves.  A host missing from
-    ``times`` gets no cut and keeps every entry, so ``times`` must cover
-    each host that may have more than ``n`` entries.
+    A ranking window over all of a host's entries would send every row of a
+    hot host to one task.  Instead the host's ``n``-th latest entry is found:
+    entry keys are counted per (host, second), which combines map-side, a
+    running sum over each host's seconds tells the second that holds the
+    ``n``-th, and only the keys of that second are ranked.  Entries are then
+    compared with that one row per host.  Hosts with fewer than ``n`` entries
+    keep everything.
+
+    ``times`` (host, path, seq, ts) may give the keys and times to rank.  Then
+    ``entries`` need only hold those that the caller is interested in, and no
+    text is shuffled for the others.  A key may appear several times in it.
     """
-    def second(df):
-        return F.coalesce(F.unix_seconds(df["ts"]), F.lit(_UNPARSED_SECOND))
-
     source = entries if times is None else times
-    per_key = (source.select("host", "path", "seq", second(source).alias("_second"))
-               .groupBy("host", "path", "seq").agg(F.min("_second").alias("_second")))
-    per_second = per_key.groupBy("host", "_second").agg(F.count(F.lit(1)).alias("_count"))
-    newest_first = Window.partitionBy("host").orderBy(F.col("_second").desc()).rowsBetween(
+    keys = (source.groupBy("host", "path", "seq").agg(F.min("ts").alias("ts"))
+            .withColumn("_second", F.coalesce(F.unix_seconds("ts"), F.lit(_UNPARSED_SECOND))))
+    newest_first = Window.partitionBy("_host").orderBy(F.col("_cut").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    cuts = (per_second.withColumn("_upto", F.sum("_count").over(newest_first))
-            .filter((F.col("_upto") >= n) & (F.col("_upto") - F.col("_count") < n))
-            .select("host", F.col("_second").alias("_cut")))
-    near = (entries.withColumn("_second", second(entries)).join(cuts, ["host"], "left")
-            .filter(F.col("_cut").isNull() | (F.col("_second") >= F.col("_cut")))
-            .drop("_second", "_cut"))
-    w = Window.partitionBy("host").orderBy(
+    cuts = (keys.groupBy(F.col("host").alias("_host"), F.col("_second").alias("_cut"))
+            .agg(F.count(F.lit(1)).alias("_count"))
+            .withColumn("_later", F.sum("_count").over(newest_first) - F.col("_count"))
+            .filter((F.col("_later") < n) & (F.col("_later") + F.col("_count") >= n)))
+    in_second = Window.partitionBy("_host").orderBy(
         F.col("ts").desc_nulls_last(), F.col("seq").desc(), F.col("path").desc())
-    return near.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= n).drop("_n")
+    # Structs compare field by field with nulls lowest, as the ranking does.
+    place = F.struct("ts", "seq", "path")
+    last = (keys.join(cuts, F.col("host").eqNullSafe(F.col("_host")) & (F.col("_second") == F.col("_cut")))
+            .withColumn("_n", F.row_number().over(in_second) + F.col("_later"))
+            .filter(F.col("_n") == n).select("_host", place.alias("_last")))
+    return (entries.join(last, F.col("host").eqNullSafe(F.col("_host")), "left")
+            .filter(F.col("_last").isNull() | (place >= F.col("_last")))
+            .select(*entries.columns))
 
 
 def mail_subjects(entries: DataFrame, backlog: int | None = 10000,
@@ -214,7 +210,8 @@ def mail_subjects(entries: DataFrame, backlog: int | None = 10000,
 def log_volume_daily(entries: DataFrame) -> DataFrame:
     """Entries, unparsed entries and re-sent copies per host, day and source.
 
-    Needs the ``collected_at`` and ``copies`` columns of ``ingest_entries``.
+    Needs the ``collected_at`` and ``copies`` columns, which both
+    ``ingest_entries`` and the text-free ``line_times`` have.
     """
     day = utc_day(F.coalesce(F.col("ts"), F.col("collected_at")))
     return (entries.groupBy("host", day.alias("day"), "source")

@@ -149,37 +149,31 @@ def service_units(machines: DataFrame) -> DataFrame:
 def process_trees(machines: DataFrame, processes: DataFrame) -> DataFrame:
     """Descendants of every service's main process with their depth.
 
-    Breadth-first expansion as a bounded sequence of joins on
-    (host, ppid): each level joins the current frontier to the process
-    table, and a process already reached in that tree stops the walk, so
-    cycles end and the walk stops once a level adds nothing.  Each level is
-    checkpointed to the shared checkpoint folder, which keeps plans small and
-    lets a lost executor recompute only the current level.
+    The trees are walked level by level over process ids alone, which are read
+    from the process table once and kept in the shared checkpoint folder; the
+    long command lines join at the end.  A process already reached in a tree
+    stops the walk there, so cycles end, and the walk stops once a level adds
+    nothing.  Each level is checkpointed too, so a lost executor costs only
+    the current one.
     """
     checkpoint_root(processes.sparkSession)
-    procs = processes.dropDuplicates(["host", "pid"]).select("host", "pid", "ppid", "cmd")
-    roots = (service_units(machines)
-             .filter(F.col("main_pid").isNotNull() & (F.col("main_pid") != 0))
-             .select("host", "unit", F.col("main_pid").alias("pid"))
-             .join(procs, ["host", "pid"])
-             .select("host", "unit", "pid", "ppid", "cmd")
-             .dropDuplicates(["host", "unit", "pid"])
-             .withColumn("depth", F.lit(0).cast("bigint")))
-    children = procs.select("host", F.col("ppid").alias("parent"), "pid", "ppid", "cmd")
-    result = roots
-    frontier = roots
+    snapshot = processes.select("host", "pid", "ppid", "cmd").dropDuplicates(["host", "pid"])
+    ids = processes.select("host", "pid", "ppid").dropDuplicates(["host", "pid"]).checkpoint()
+    parents = ids.select("host", F.col("ppid").alias("parent"), "pid")
+    level = (service_units(machines)
+             .filter(F.col("main_pid") != 0)
+             .select("host", "unit", F.col("main_pid").alias("pid")).distinct()
+             .join(ids, ["host", "pid"], "left_semi")
+             .select("host", "unit", "pid", F.lit(0).cast("bigint").alias("depth")).checkpoint())
+    reached = level
     depth = 0
-    while True:
+    while not level.isEmpty():
         depth += 1
-        nxt = (frontier.select("host", "unit", F.col("pid").alias("parent"))
-               .join(children, ["host", "parent"])
-               .select("host", "unit", "pid", "ppid", "cmd")
-               .join(result.select("host", "unit", "pid"), ["host", "unit", "pid"], "left_anti")
-               .dropDuplicates(["host", "unit", "pid"])
-               .withColumn("depth", F.lit(depth).cast("bigint")))
-        nxt = nxt.checkpoint(eager=True)
-        if nxt.isEmpty():
-            break
-        result = result.unionByName(nxt)
-        frontier = nxt
-    return result.select("host", "unit", "pid", "ppid", "depth", "cmd")
+        level = (level.select("host", "unit", F.col("pid").alias("parent"))
+                 .join(parents, ["host", "parent"])
+                 .select("host", "unit", "pid").distinct()
+                 .join(reached, ["host", "unit", "pid"], "left_anti")
+                 .withColumn("depth", F.lit(depth).cast("bigint")).checkpoint())
+        reached = reached.unionByName(level)
+    return (reached.join(snapshot, ["host", "pid"])
+            .select("host", "unit", "pid", "ppid", "depth", "cmd"))

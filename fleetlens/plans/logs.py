@@ -14,8 +14,8 @@ from fleetlens.operators import logs as ops
 from fleetlens.operators import security, web
 from fleetlens.sources import firewall
 from fleetlens.session import new_work_dir
-from fleetlens.sources.logs import (ENTRY_COLUMNS, LOG_KEY, ingest_entries, is_readable,
-                                   parse_lines, quarantine_reason, unique_lines)
+from fleetlens.sources.logs import (ENTRY_COLUMNS, LOG_KEY, distinct_keys, ingest_entries, is_readable,
+                                   line_times, parse_lines, quarantine_reason, unique_lines)
 from fleetlens.sources.logs import quarantine_summary as summarize_quarantine
 from fleetlens.tables import CAPTURES, FILE_STATS, LOG_LINES, read_table
 
@@ -115,38 +115,37 @@ def recent_failed_logins(spark: SparkSession, root: str) -> DataFrame:
     return ops.recent_failed_logins(_candidate_failures(spark, root))
 
 
+def readable_times(spark: SparkSession, root: str) -> DataFrame:
+    """Key, time, arrival and copies of every entry, for jobs that need no text."""
+    return line_times(read_table(spark, root, LOG_LINES)).filter(F.col("fault").isNull())
+
+
 def pick_log_source(spark: SparkSession, root: str,
                     priority=ops.LOG_SOURCE_PRIORITY) -> DataFrame:
-    where = F.col("source").isin(list(priority))
-    return ops.pick_log_source(entries(spark, root, where), priority)
+    lines = read_table(spark, root, LOG_LINES).filter(F.col("source").isin(list(priority)))
+    return ops.pick_log_source(distinct_keys(lines), priority)
 
 
 def mail_subjects(spark: SparkSession, root: str, backlog: int | None = 10000) -> DataFrame:
     """Mail subject warnings among each host's latest ``backlog`` entries.
 
-    The backlog cut counts entry times parsed from the raw lines, so only
-    (host, path, seq, second) rows shuffle for it, not whole lines.  A host
-    with at most ``backlog`` raw lines has at most that many entries and
-    needs no cut, so only the lines of hosts above it are parsed for times;
-    the raw count per host needs no parse and combines map-side.
+    Only lines with the subject mark are shuffled whole.  The backlog counts
+    every entry, for which keys and times are enough.
     """
     lines = read_table(spark, root, LOG_LINES)
+    marked = ingest_entries(lines.filter(F.col("line").contains(ops.SUBJECT_MARK)))
     if backlog is None:
-        return ops.mail_subjects(ingest_entries(lines), None)
-    busy = (lines.groupBy("host").agg(F.count(F.lit(1)).alias("_rows"))
-            .filter(F.col("_rows") > backlog).select("host"))
-    busy_lines = lines.join(busy, ["host"], "left_semi").filter(is_readable(F.col("line")))
-    times = (parse_lines(busy_lines.select("host", "source", "path", "seq", "collected_at", "line"))
-             .select("host", "path", "seq", "ts"))
-    return ops.mail_subjects(ingest_entries(lines), backlog, times)
+        return ops.mail_subjects(marked, None)
+    times = parse_lines(lines.filter(is_readable(F.col("line")))).select(*LOG_KEY, "ts")
+    return ops.mail_subjects(marked, backlog, times)
 
 
 def log_volume_daily(spark: SparkSession, root: str) -> DataFrame:
-    return ops.log_volume_daily(entries(spark, root))
+    return ops.log_volume_daily(readable_times(spark, root))
 
 
 def late_log_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return ops.late_log_arrivals(entries(spark, root))
+    return ops.late_log_arrivals(readable_times(spark, root))
 
 
 def web_status_summary(spark: SparkSession, root: str) -> DataFrame:

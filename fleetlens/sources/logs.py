@@ -219,11 +219,44 @@ def ingest_logs(log_lines: DataFrame) -> DataFrame:
     return ingest_entries(log_lines).select(*ENTRY_COLUMNS)
 
 
+def text_fault(line: Column) -> Column:
+    """Why a line holds nothing to parse, or null when it does."""
+    return F.when(line.isNull(), "null_line").when(line == "", "empty_line")
+
+
 def quarantine_reason(line: Column, parsed: Column) -> Column:
     """Why a distinct line cannot become an entry, or null when it can."""
-    return (F.when(line.isNull(), "null_line")
-            .when(line == "", "empty_line")
-            .when(~parsed, "unparsed_time"))
+    return F.coalesce(text_fault(line), F.when(~parsed, "unparsed_time"))
+
+
+def distinct_keys(log_lines: DataFrame) -> DataFrame:
+    """Key and source of every distinct readable line, without its text.
+
+    Texts are only told apart by a hash among lines that share a key, so the
+    shuffle moves fixed-width rows.
+    """
+    return (log_lines.filter(is_readable(F.col("line")))
+            .select(*LOG_KEY, "source", F.xxhash64("line").alias("_text"))
+            .distinct().drop("_text"))
+
+
+def line_times(log_lines: DataFrame) -> DataFrame:
+    """Every distinct line with its time, but without its text.
+
+    Columns: host, path, seq, source, ``fault`` (see ``text_fault``), ts,
+    parsed, collected_at (earliest arrival) and copies.  Lines are parsed
+    before copies collapse, so the shuffle moves no text; the time is that of
+    the copy that arrived first.
+    """
+    times = parse_lines(log_lines).select(
+        *LOG_KEY, "source", "collected_at", "ts", text_fault(F.col("line")).alias("fault"),
+        F.xxhash64("line").alias("_text"))
+    first_ts = F.when(F.min("collected_at").isNull(), F.max("ts")).otherwise(F.min_by("ts", "collected_at"))
+    return (times.groupBy(*LOG_KEY, "source", "fault", "_text")
+            .agg(first_ts.alias("ts"), F.min("collected_at").alias("collected_at"),
+                 F.count(F.lit(1)).alias("copies"))
+            .select(*LOG_KEY, "source", "fault", "ts", F.col("ts").isNotNull().alias("parsed"),
+                    "collected_at", "copies"))
 
 
 def quarantine(log_lines: DataFrame) -> DataFrame:
@@ -244,13 +277,11 @@ def quarantine_summary(log_lines: DataFrame) -> DataFrame:
     reason: how many, how many copies arrived, and the first and last
     arrival.  Shows which collectors send broken or truncated chunks.
 
-    Re-sent copies collapse in the map-side combine of ``unique_lines``;
-    the summary is a second algebraic aggregate on a coarse key, which
-    also combines map-side.
+    Both steps, collapsing copies and counting, combine map-side and move no
+    text.
     """
-    distinct = unique_lines(log_lines)
-    parsed = parse_lines(distinct)
-    return (parsed.withColumn("reason", quarantine_reason(F.col("line"), F.col("parsed")))
+    reason = F.coalesce("fault", F.when(~F.col("parsed"), "unparsed_time"))
+    return (line_times(log_lines).withColumn("reason", reason)
             .filter(F.col("reason").isNotNull())
             .groupBy("host", "source", "reason")
             .agg(F.count(F.lit(1)).alias("lines"),
