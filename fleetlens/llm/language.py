@@ -14,6 +14,7 @@ import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F, Window
 
+from fleetlens.llm.common import stored
 from fleetlens.tables import read_table
 
 #: Bytes of labelled text that make up the dictionary of one language.
@@ -39,15 +40,21 @@ def learn_dictionaries(labelled: DataFrame, size: int = DICTIONARY_BYTES) -> dic
     """Dictionary text by language, from a bounded sample of labelled rows.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``; null languages and texts
-    without letters teach nothing.  Documents are taken in hashed order until a
-    language has ``size`` bytes or ``DICTIONARY_ROWS`` documents, so the driver receives that much and the end of
-    one document per language, however large the table is.
+    without letters teach nothing.  A hash of the doc_id draws about twice
+    ``DICTIONARY_ROWS`` documents of each language, or all of a smaller one.
+    They are taken in hashed order until a language has ``size`` bytes or
+    ``DICTIONARY_ROWS`` documents, so one task ranks, and the driver receives, no
+    more than that, however large the table is.
     """
     spread = Window.partitionBy("lang").orderBy("rank", "doc_id")
-    length = F.octet_length("text")
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    drawn = (rows.select("lang", "doc_id", F.xxhash64(F.lit("language"), "doc_id").alias("rank"),
-                         length.alias("bytes"))
+    keys = stored(rows.select("lang", "doc_id", F.xxhash64(F.lit("language"), "doc_id").alias("rank"),
+                              F.octet_length("text").alias("bytes")), "language-keys")
+    share = 2 * DICTIONARY_ROWS / F.count(F.lit(1))
+    place = F.shiftrightunsigned("rank", 11) / float(1 << 53)
+    # One number a language is far less than its dictionary, which every task gets too.
+    shares = F.broadcast(keys.groupBy("lang").agg(share.alias("share")))
+    drawn = (keys.join(shares, "lang").where(place < F.col("share"))
              .withColumn("place", F.row_number().over(spread)).where(F.col("place") <= DICTIONARY_ROWS)
              .withColumn("before", F.sum("bytes").over(spread) - F.col("bytes"))
              .where(F.col("before") < size).select("lang", "doc_id", "rank", "before"))
