@@ -1,4 +1,8 @@
-"""Jobs over the file catalogue and collected text files."""
+"""Jobs over the file catalogue and collected text files.
+
+``options`` of a job are the parameters of the operator of the same name, such
+as a pattern, a path or a number of rows.
+"""
 
 from __future__ import annotations
 
@@ -26,24 +30,24 @@ def scan_lines(spark: SparkSession, root: str) -> DataFrame:
     return scan(_c(spark, root))
 
 
-def scan_files(spark: SparkSession, root: str) -> DataFrame:
-    return ops.scan_files(_f(spark, root))
+def scan_files(spark: SparkSession, root: str, tree: str = "/srv") -> DataFrame:
+    return ops.scan_files(_f(spark, root), tree)
 
 
-def find_files(spark: SparkSession, root: str) -> DataFrame:
-    return ops.find_files(_f(spark, root))
+def find_files(spark: SparkSession, root: str, **options) -> DataFrame:
+    return ops.find_files(_f(spark, root), **options)
 
 
-def stale_files(spark: SparkSession, root: str) -> DataFrame:
-    return ops.stale_files(_f(spark, root))
+def stale_files(spark: SparkSession, root: str, **options) -> DataFrame:
+    return ops.stale_files(_f(spark, root), **options)
 
 
-def list_directory(spark: SparkSession, root: str) -> DataFrame:
-    return ops.list_directory(_f(spark, root))
+def list_directory(spark: SparkSession, root: str, **options) -> DataFrame:
+    return ops.list_directory(_f(spark, root), **options)
 
 
-def list_vhosts(spark: SparkSession, root: str) -> DataFrame:
-    return ops.list_vhosts(_f(spark, root))
+def list_vhosts(spark: SparkSession, root: str, **options) -> DataFrame:
+    return ops.list_vhosts(_f(spark, root), **options)
 
 
 def permission_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -67,12 +71,12 @@ def sync_plan(spark: SparkSession, root: str,
     return ops.sync_plan(eligibility, _f(spark, root), read_table(spark, root, MACHINES), source_host)
 
 
-def drop_noise(spark: SparkSession, root: str) -> DataFrame:
-    return ops.drop_noise(scan(_c(spark, root)))
+def drop_noise(spark: SparkSession, root: str, **options) -> DataFrame:
+    return ops.drop_noise(scan(_c(spark, root)), **options)
 
 
-def grep_lines(spark: SparkSession, root: str) -> DataFrame:
-    return ops.grep_lines(scan(_c(spark, root)))
+def grep_lines(spark: SparkSession, root: str, **options) -> DataFrame:
+    return ops.grep_lines(scan(_c(spark, root)), **options)
 
 
 def change_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -84,8 +88,8 @@ def revision_drift(spark: SparkSession, root: str) -> DataFrame:
     return ops.revision_drift(caps, scan(caps, ["git_revlist"]))
 
 
-def dkim_status(spark: SparkSession, root: str) -> DataFrame:
-    return ops.dkim_status(_f(spark, root))
+def dkim_status(spark: SparkSession, root: str, **options) -> DataFrame:
+    return ops.dkim_status(_f(spark, root), **options)
 
 
 def blocked_addresses(spark: SparkSession, root: str) -> DataFrame:
@@ -114,5 +118,5 @@ def dkim_publication_check(spark: SparkSession, root: str) -> DataFrame:
                                       read_table(spark, root, DNS_RECORDS))
 
 
-def dkim_key_age(spark: SparkSession, root: str) -> DataFrame:
-    return ops.dkim_key_age(_f(spark, root))
+def dkim_key_age(spark: SparkSession, root: str, **options) -> DataFrame:
+    return ops.dkim_key_age(_f(spark, root), **options)

@@ -1,7 +1,8 @@
 """Log jobs: read ``log_lines`` below a root folder and answer one question.
 
 Each function takes a session and the folder holding the collected tables
-and returns a DataFrame; nothing is collected to the driver.
+and returns a DataFrame; nothing is collected to the driver.  ``options`` of a
+job are the parameters of the operator of the same name.
 """
 
 from __future__ import annotations
@@ -111,8 +112,8 @@ def filter_logs(spark: SparkSession, root: str, text: str | None = "Failed", **c
     return ops.filter_logs(entries(spark, root, where), text=text, **conditions)
 
 
-def recent_failed_logins(spark: SparkSession, root: str) -> DataFrame:
-    return ops.recent_failed_logins(_candidate_failures(spark, root))
+def recent_failed_logins(spark: SparkSession, root: str, **options) -> DataFrame:
+    return ops.recent_failed_logins(_candidate_failures(spark, root), **options)
 
 
 def readable_times(spark: SparkSession, root: str) -> DataFrame:
@@ -144,8 +145,8 @@ def log_volume_daily(spark: SparkSession, root: str) -> DataFrame:
     return ops.log_volume_daily(readable_times(spark, root))
 
 
-def late_log_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return ops.late_log_arrivals(readable_times(spark, root))
+def late_log_arrivals(spark: SparkSession, root: str, **options) -> DataFrame:
+    return ops.late_log_arrivals(readable_times(spark, root), **options)
 
 
 def web_status_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -163,12 +164,12 @@ def _failures(spark: SparkSession, root: str) -> DataFrame:
     return ops.failed_passwords(_candidate_failures(spark, root))
 
 
-def failed_login_bursts(spark: SparkSession, root: str) -> DataFrame:
-    return security.failed_login_bursts(_failures(spark, root))
+def failed_login_bursts(spark: SparkSession, root: str, **options) -> DataFrame:
+    return security.failed_login_bursts(_failures(spark, root), **options)
 
 
-def attack_sources(spark: SparkSession, root: str) -> DataFrame:
-    return security.attack_sources(_failures(spark, root))
+def attack_sources(spark: SparkSession, root: str, **options) -> DataFrame:
+    return security.attack_sources(_failures(spark, root), **options)
 
 
 def distinct_attackers_approx(spark: SparkSession, root: str) -> DataFrame:

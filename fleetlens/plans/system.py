@@ -1,4 +1,8 @@
-"""Jobs over machine snapshots, processes, services, accounts and packages."""
+"""Jobs over machine snapshots, processes, services, accounts and packages.
+
+``options`` of a job are the parameters of the operator of the same name, such
+as a pattern, a path or a number of rows.
+"""
 
 from __future__ import annotations
 
@@ -33,12 +37,12 @@ def _c(spark, root):
     return read_table(spark, root, CAPTURES)
 
 
-def search_processes(spark: SparkSession, root: str) -> DataFrame:
-    return ops.search_processes(_p(spark, root))
+def search_processes(spark: SparkSession, root: str, **options) -> DataFrame:
+    return ops.search_processes(_p(spark, root), **options)
 
 
-def top_cpu_processes(spark: SparkSession, root: str) -> DataFrame:
-    return ops.top_cpu_processes(_p(spark, root))
+def top_cpu_processes(spark: SparkSession, root: str, **options) -> DataFrame:
+    return ops.top_cpu_processes(_p(spark, root), **options)
 
 
 def memory_ranking(spark: SparkSession, root: str) -> DataFrame:
@@ -105,8 +109,8 @@ def human_accounts(spark: SparkSession, root: str) -> DataFrame:
     return acct.human_accounts(acct_src.read_accounts(_c(spark, root)))
 
 
-def search_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return acct.search_accounts(acct_src.read_accounts(_c(spark, root)))
+def search_accounts(spark: SparkSession, root: str, **options) -> DataFrame:
+    return acct.search_accounts(acct_src.read_accounts(_c(spark, root)), **options)
 
 
 def privileged_members(spark: SparkSession, root: str) -> DataFrame:
@@ -131,8 +135,8 @@ def read_services(spark: SparkSession, root: str) -> DataFrame:
     return svc_src.read_services(_c(spark, root))
 
 
-def filter_services(spark: SparkSession, root: str) -> DataFrame:
-    return svc.filter_services(svc_src.read_services(_c(spark, root)))
+def filter_services(spark: SparkSession, root: str, **options) -> DataFrame:
+    return svc.filter_services(svc_src.read_services(_c(spark, root)), **options)
 
 
 def service_failures(spark: SparkSession, root: str) -> DataFrame:
@@ -143,8 +147,8 @@ def read_packages(spark: SparkSession, root: str) -> DataFrame:
     return pkg_src.read_packages(_c(spark, root))
 
 
-def search_packages(spark: SparkSession, root: str) -> DataFrame:
-    return pkg.search_packages(pkg_src.read_packages(_c(spark, root)))
+def search_packages(spark: SparkSession, root: str, **options) -> DataFrame:
+    return pkg.search_packages(pkg_src.read_packages(_c(spark, root)), **options)
 
 
 def upgradable_packages(spark: SparkSession, root: str) -> DataFrame:

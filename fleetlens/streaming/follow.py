@@ -113,6 +113,6 @@ def corrected_windows(closed: DataFrame, failures: DataFrame, size: str = "1 hou
     return closed.join(changed, keys, "left_anti").unionByName(changed)
 
 
-__all__ = ["ENTRY_COLUMNS", "LOG_LINE_SCHEMA", "read_log_stream", "stream_entries", "readable",
+__all__ = ["LOG_LINE_SCHEMA", "read_log_stream", "stream_entries", "readable",
            "follow_matching", "follow_mail_subjects", "failure_windows",
            "corrected_windows"]
