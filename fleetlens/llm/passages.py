@@ -215,6 +215,19 @@ def _count_windows(search: Search, texts: DataFrame) -> DataFrame:
             .agg(F.collect_list(F.struct(F.col("at").alias("a"), F.col("at").alias("b"))).alias("ranges")))
 
 
+def _with_verdicts(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``rows`` joined with the verdict on their cover, ``n`` being its number of rows.
+
+    Covers with over a thousandth of all rows, of which there are fewer than a
+    thousand, go to every task, so that no task receives all rows of one.
+    """
+    key, share = ["anchor", "cover"], rows.count() // 1000
+    common = verdicts.where(F.col("n") > share)
+    others = rows.join(F.broadcast(common.select(key)), key, "left_anti")
+    return (rows.join(F.broadcast(common), key)
+            .unionByName(others.join(verdicts.where(F.col("n") <= share), key)))
+
+
 def recurring_windows(docs: DataFrame, search: Search) -> DataFrame:
     """Rows (doc_id, text_id, ranges) of the windows that recur in the corpus.
 
@@ -246,11 +259,13 @@ def recurring_windows(docs: DataFrame, search: Search) -> DataFrame:
     compared = (texts.where("not crowded").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("block"))
                 .applyInPandas(_compare_block(search), f"anchor bigint, cover bigint, ranges {RANGES}"))
     partly = compared.union(_count_windows(search, texts.where("crowded"))).where(F.size("ranges") > 0)
+    # A text that occurs once and holds no recurring window settles nothing.
+    verdicts = stored(known.select("anchor", "cover", "n", "first").join(partly, ["anchor", "cover"], "left")
+                      .where("n > 1 or ranges is not null"), "covers-judged")
     whole = F.array(F.struct(F.col("start").alias("a"), F.col("last").alias("b")))
     moved = F.transform("ranges", lambda r: F.struct((r["a"] + F.col("start")).alias("a"),
                                                      (r["b"] + F.col("start")).alias("b")))
-    return (rows.join(known.select("anchor", "cover", "n", "first"), ["anchor", "cover"])
-            .join(stored(partly, "covers-compared"), ["anchor", "cover"], "left")
+    return (_with_verdicts(rows, verdicts)
             .withColumn("found", F.when(search.repeats(), whole).otherwise(moved))
             .where("found is not null").groupBy("doc_id", "text_id")
             .agg(F.flatten(F.collect_list("found")).alias("ranges")))
