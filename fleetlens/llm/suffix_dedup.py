@@ -28,16 +28,36 @@ def previous_matches(order: np.ndarray, same_as_last: np.ndarray) -> tuple[np.nd
     return order != smallest[run], np.diff(np.append(starts, len(order)))[run] > 1
 
 
+def suffix_order(text: bytes, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes of ``starts`` in order of the ``length`` bytes that begin there, ties
+    by index, and whether each string equals the one before it.
+
+    Starts are dealt by their leading bytes first, so that only strings that share
+    these are copied from the text at a time.
+    """
+    octets, heads = np.frombuffer(text, np.uint8), np.zeros(len(starts), np.uint64)
+    for i in range(min(8, length)):
+        heads = (heads << np.uint64(8)) | octets[starts + i]
+    order = np.argsort(heads, kind="stable")
+    edges = np.concatenate([[0], np.flatnonzero(np.diff(heads[order])) + 1, [len(order)]])
+    shared = np.flatnonzero(np.diff(edges) > 1)
+    order, places, same = order.tolist(), starts.tolist(), [False] * len(order)
+    for begin, end in zip(edges[shared].tolist(), edges[shared + 1].tolist()):
+        run = sorted((text[places[i]:places[i] + length], i) for i in order[begin:end])
+        order[begin:end] = [i for _, i in run]
+        same[begin + 1:end] = [x[0] == y[0] for x, y in zip(run, run[1:])]
+    return np.array(order, np.int64), np.array(same, bool)
+
+
 def match_block(covers: list[Cover], length: int, keep_first: bool) -> list[list[tuple[int, int]]]:
     """Ranges of starts in each text of strings of ``length`` bytes that recur in
     the block: earlier only with ``keep_first``, else anywhere."""
     sizes = [len(c.text) - length + 1 for c in covers]
-    prefixes = [c.text[i:i + length] for c, n in zip(covers, sizes) for i in range(n)]
-    order = sorted(range(len(prefixes)), key=prefixes.__getitem__)
-    same = np.fromiter((prefixes[a] == prefixes[b] for a, b in zip(order, order[1:])), bool, max(len(order) - 1, 0))
-    positions = np.array(order, np.int64)
-    earlier, anywhere = previous_matches(positions, np.append(False, same)[:len(order)])
-    flags = np.zeros(len(order) + 2, np.int8)
+    # Each text has ``length`` - 1 more bytes than starts.
+    starts = np.arange(sum(sizes)) + np.repeat(np.arange(len(sizes)) * (length - 1), sizes)
+    positions, same = suffix_order(b"".join(c.text for c in covers), starts, length)
+    earlier, anywhere = previous_matches(positions, same)
+    flags = np.zeros(len(positions) + 2, np.int8)
     flags[positions + 1] = earlier if keep_first else anywhere
     found, begin = [], 1
     for size in sizes:
