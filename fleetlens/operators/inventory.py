@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import base_name, token
+from fleetlens.session import checkpoint_root
 
 DEFAULT_CLASS = "3.0"
 GIT_PROVIDER = "github.com"
@@ -168,3 +169,29 @@ def shared_keys(keys: DataFrame) -> DataFrame:
                  F.count_distinct("host").alias("hosts"),
                  F.array_sort(F.collect_set("host")).alias("host_list"))
             .filter(F.col("hosts") >= 2))
+
+
+def access_reach(targets: DataFrame, machines: DataFrame) -> DataFrame:
+    """Machines that can be reached from each host over saved SSH targets, with the
+    smallest number of steps.
+
+    A target leads to the machines whose host name, full or up to the first dot,
+    is its name or hostname in any case.  All hosts are followed at once, one step
+    at a time, until a step reaches nothing new.
+    """
+    checkpoint_root(targets.sparkSession)
+    names = machines.select(F.col("host").alias("reached"), F.explode(F.array_distinct(F.array(
+        F.lower("host"), F.lower(F.substring_index("host", ".", 1))))).alias("_name"))
+    step = (targets.select("host", F.explode(F.array(F.lower("name"), F.lower("hostname"))).alias("_name"))
+            .join(names, ["_name"]).where("host != reached").select("host", "reached").distinct().checkpoint())
+    onward = step.select(F.col("host").alias("_via"), F.col("reached").alias("_next"))
+    level = step.withColumn("hops", F.lit(1).cast("bigint"))
+    known, hops = level, 1
+    while not level.isEmpty():
+        hops += 1
+        level = (level.join(onward, F.col("reached") == F.col("_via"))
+                 .select("host", F.col("_next").alias("reached")).where("host != reached").distinct()
+                 .join(known, ["host", "reached"], "left_anti")
+                 .withColumn("hops", F.lit(hops).cast("bigint")).checkpoint())
+        known = known.unionByName(level)
+    return known

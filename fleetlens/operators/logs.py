@@ -312,3 +312,24 @@ def mail_senders(entries: DataFrame) -> DataFrame:
                  F.sum("size").cast("bigint").alias("bytes"),
                  F.sum("nrcpt").cast("bigint").alias("recipients"),
                  F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")))
+
+
+# A run of characters other than blanks that holds a digit.
+VARIABLE_WORD = r"(?<![^ \t])[^ \t0-9]*+[0-9][^ \t]*+"
+
+
+def new_log_messages(entries: DataFrame, since=dt.datetime(2025, 11, 24, tzinfo=UTC)) -> DataFrame:
+    """Kinds of messages first written at or after ``since``, fleet wide.
+
+    A kind is a tag and a message in which every word with a digit is ``#``.
+    Entries are counted per host first, so a kind that every host writes is
+    spread over tasks.
+    """
+    pattern = F.regexp_replace("message", VARIABLE_WORD, "#")
+    return (entries.filter(F.col("parsed") & (F.col("message") != ""))
+            .groupBy("tag", pattern.alias("pattern"), "host")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last"))
+            .groupBy("tag", "pattern")
+            .agg(F.sum("n").alias("entries"), F.count_distinct("host").alias("hosts"),
+                 F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+            .filter(F.col("first_seen") >= _ts(since)))

@@ -230,3 +230,7 @@ def web_attackers(spark: SparkSession, root: str) -> DataFrame:
 def mail_senders(spark: SparkSession, root: str) -> DataFrame:
     """Queued mail per sender; only queue manager lines are parsed."""
     return ops.mail_senders(entries(spark, root, F.col("line").contains("postfix/qmgr")))
+
+
+def new_log_messages(spark: SparkSession, root: str, **options) -> DataFrame:
+    return ops.new_log_messages(entries(spark, root), **options)

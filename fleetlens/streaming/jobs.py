@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.operators.logs import FAILED_PASSWORD, SUBJECT_MARK, failed_passwords
 from fleetlens.session import new_work_dir
-from fleetlens.sources.logs import ENTRY_COLUMNS, LOG_KEY, ingest_entries, quarantine_reason
-from fleetlens.streaming import follow
+from fleetlens.sources.logs import ENTRY_COLUMNS, LOG_KEY, ingest_entries, parse_lines, quarantine_reason
+from fleetlens.streaming import alerts, follow
 from fleetlens.tables import LOG_LINES, read_table, table_path
 
 
@@ -164,3 +164,22 @@ def failed_login_windows(spark: SparkSession, root: str, size: str = "1 hour",
     closed = _written(spark, f"{out}/windows", "host string, window_start timestamp, window_end timestamp, failures bigint")
     lines = read_table(spark, root, LOG_LINES).filter(F.col("line").contains(FAILED_PASSWORD))
     return follow.corrected_windows(closed, failed_passwords(ingest_entries(lines)), size, slide)
+
+
+def run_attack_alerts(spark: SparkSession, folder: str, out: str, threshold: int = 5,
+                      window: str = "1 day", once: bool = True) -> StreamingQuery:
+    """Alerts on addresses that keep failing passwords, raised and corrected with
+    each batch below ``out``; ``alerts.current_alerts`` reads them."""
+    lines = follow.read_log_stream(spark, folder).filter(F.col("line").contains(FAILED_PASSWORD))
+    writer = (failed_passwords(parse_lines(lines)).filter(F.col("address").isNotNull())
+              .select(*alerts.FAILURE_COLUMNS).writeStream
+              .foreachBatch(alerts.alert_writer(out, threshold, window))
+              .option("checkpointLocation", f"{out}/_checkpoints/alerts"))
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def attack_alerts(spark: SparkSession, root: str, threshold: int = 5, window: str = "1 day") -> DataFrame:
+    out = new_work_dir(spark, "attack_alerts")
+    _await([run_attack_alerts(spark, landed(root), out, threshold, window)])
+    return alerts.current_alerts(_written(spark, f"{out}/alerts", alerts.ALERT_SCHEMA))

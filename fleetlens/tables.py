@@ -18,9 +18,10 @@ LOGIN_HISTORY = "login_history"
 PROBE_RESULTS = "probe_results"
 DNS_RECORDS = "dns_records"
 ADMIN_COMMANDS = "admin_commands"
+AUTH_LINES = "auth_lines"
 
 TABLES = (LOG_LINES, CAPTURES, FILE_STATS, PROCESSES, MACHINES, LOGIN_HISTORY,
-          PROBE_RESULTS, DNS_RECORDS, ADMIN_COMMANDS)
+          PROBE_RESULTS, DNS_RECORDS, ADMIN_COMMANDS, AUTH_LINES)
 
 
 def table_path(root: str, name: str) -> str:
