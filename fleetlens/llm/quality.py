@@ -1,20 +1,23 @@
-"""Text quality from an n-gram model of trusted text.
+"""Text quality from a model of the words and word pairs of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of letters: characters
-fall into 64 classes, and runs of four classes are counted over all trusted text.
-Its table has at most 64 ** 4 entries of one byte, whatever the corpus, so that
-it fits every task.
+Words that trusted text does not have are judged by their spelling, under an
+interpolated modified Kneser-Ney model of letters: characters fall into 64
+classes, and runs of four classes are counted over all trusted text.  The table
+of letters has at most 64 ** 4 entries of one byte, so that it fits every task;
+the counts of words grow with the corpus and stay spread over the tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetlens.llm.common import small_side, stored
+from fleetlens.llm.word_model import surprise_of_texts
 from fleetlens.tables import read_table
 
 ORDER, CLASSES = 4, 64
@@ -22,8 +25,12 @@ ORDER, CLASSES = 4, 64
 CHUNK = 1 << 22
 #: The model keeps surprise in steps of this part of a bit.
 STEPS = 16
+#: Bits that tell apart the characters of the last class.
+OTHER_BITS = 16
 #: Share of trusted documents of a language that its threshold lets through.
 KEPT_SHARE = 0.995
+#: What documents are judged by, and the columns of the thresholds.
+MEASURES = {"perplexity": "threshold", "spelling": "spelling_threshold"}
 
 _MARKS = " \n.,!?;:'\"()[]{}-_|*#$%&@/\\+=<>~^`"
 
@@ -126,43 +133,53 @@ def learn_surprise(trusted: DataFrame) -> np.ndarray:
     return np.clip(-np.log2(np.maximum(chance, 1e-30)) * STEPS, 0, 255).astype(np.uint8)
 
 
-def perplexities(docs: DataFrame, surprise: np.ndarray) -> DataFrame:
-    """Add ``perplexity`` to rows with a ``text``; null for null and empty texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(surprise)
+def speller(surprise: Broadcast) -> Callable[[], Callable[[str], np.ndarray]]:
+    """In a task, gives the function from a text to the bits of each character."""
+    def ready():
+        table, bits = character_classes(), surprise.value
 
-    @F.pandas_udf("double")
-    def scored(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table, bits = character_classes(), shared.value
-        for batch in texts:
-            yield pd.Series([2 ** (sum(int(bits[g].sum(dtype=np.int64)) for g in grams(t, table)) / STEPS / len(t))
-                             if t else None for t in batch], dtype="float64")
-    return docs.withColumn("perplexity", scored(F.col("text").cast("string")))
+        def spelled(text: str) -> np.ndarray:
+            runs = np.concatenate(list(grams(text, table)))
+            return bits[runs] / STEPS + np.where(runs % CLASSES == CLASSES - 1, OTHER_BITS, 0)
+        return spelled
+    return ready
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:
-    """Rows (doc_id, lang, perplexity, threshold, keep) for every document.
+    """Rows (doc_id, lang, perplexity, threshold, spelling, spelling_threshold, keep)
+    for every document.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; ``trusted_ids`` has the bigint
-    ``doc_id`` of documents known to be good.  A document is kept if its
-    perplexity is at most that of a share of ``kept_share`` of the trusted ones in
-    its language; a language without trusted documents, or null, uses the
+    ``doc_id`` of documents known to be good.  ``perplexity`` is that of a
+    character, from the surprise of the words, and ``spelling`` that of a letter from
+    the three before it.  A document is kept if each is at most that of a share of
+    ``kept_share`` of the trusted ones in its language; a language without trusted documents, or null, uses the
     threshold of all.  Null and empty texts are not kept.  Without trusted
     documents there is no threshold, and every text is kept.
     """
-    trusted = small_side(stored(trusted_ids.select("doc_id").distinct(), "trusted"))
-    docs = docs.select("doc_id", "text", "lang")
-    surprise = learn_surprise(docs.join(trusted, "doc_id", "left_semi"))
-    scored = stored(perplexities(docs, surprise).drop("text"), "perplexities")
-    limits = stored(scored.join(trusted, "doc_id", "left_semi").rollup("lang").agg(
+    ids = stored(trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True)), "trusted")
+    trusted = small_side(ids)
+    docs = docs.select("doc_id", "text", "lang").join(trusted, "doc_id", "left").withColumn(
+        "trusted", F.coalesce("trusted", F.lit(False)))
+    if trusted is ids:  # A shuffle may deal rows out in another order each time.
+        docs = stored(docs, "trusted-marked")
+    surprise = docs.sparkSession.sparkContext.broadcast(learn_surprise(docs.where("trusted")))
+    bits = surprise_of_texts(docs, speller(surprise))
+    per_char = {name: F.when(F.sum(size) > 0, F.pow(F.lit(2.0), F.sum(total) / F.sum(size))).alias(name)
+                for name, total, size in (("perplexity", "bits", "chars"), ("spelling", "spelled", "letters"))}
+    scored = stored(bits.groupBy("row").agg(*[F.first(c).alias(c) for c in ("doc_id", "lang", "trusted")],
+                                            *per_char.values()), "perplexities")
+    limits = stored(scored.where("trusted").rollup("lang").agg(
         F.grouping("lang").alias("overall"),
-        F.percentile_approx("perplexity", kept_share, 10_000).alias("limit")), "quality-limits")
-    general = limits.where("overall = 1").select("limit").first()
-    own = limits.where("overall = 0 and lang is not null").select("lang", F.col("limit").alias("threshold"))
-    limit = F.coalesce("threshold", F.lit(general["limit"] if general else None).cast("double"))
-    return (scored.join(own, "lang", "left").withColumn("threshold", limit)
-            .select("doc_id", "lang", "perplexity", "threshold",
-                    F.coalesce(F.col("perplexity") <= F.coalesce("threshold", F.lit(float("inf"))),
-                               F.lit(False)).alias("keep")))
+        *[F.percentile_approx(m, kept_share, 10_000).alias(t) for m, t in MEASURES.items()]), "quality-limits")
+    general = limits.where("overall = 1").first()
+    own = limits.where("overall = 0 and lang is not null").drop("overall")
+    judged = scored.join(F.broadcast(own), "lang", "left").withColumns({
+        t: F.coalesce(t, F.lit(general[t] if general else None).cast("double")) for t in MEASURES.values()})
+    keep = F.col("perplexity").isNotNull()
+    for measure, limit in MEASURES.items():
+        keep &= F.coalesce(F.col(measure) <= F.col(limit), F.lit(True))
+    return judged.select("doc_id", "lang", *[c for pair in MEASURES.items() for c in pair], keep.alias("keep"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

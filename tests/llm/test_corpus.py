@@ -169,3 +169,14 @@ def test_empty_tables_give_empty_results(docs):
     assert judge_quality(none, none).count() == 0
     vectors = none.select(F.col("doc_id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding"))
     assert nearest_neighbours(vectors, F.lit(True)).count() == 0
+
+
+def test_quality_knows_words_of_any_script(spark):
+    # Greek-like words made up for this test; the odd text has the same letters in another order.
+    rng = random.Random(9)
+    words = ["".join(rng.choices("αβγδεζηθικλμ", k=6)) for _ in range(40)]
+    rows = [(i, " ".join(rng.choices(words, k=60)), "el") for i in range(60)]
+    docs = spark.createDataFrame(rows + [(99, " ".join(w[::-1] for w in rows[0][1].split()), "el")],
+                                 "doc_id bigint, text string, lang string")
+    kept = {r.doc_id: r.keep for r in judge_quality(docs, docs.where("doc_id < 40")).collect()}
+    assert not kept[99] and sum(kept[i] for i in range(60)) >= 55
