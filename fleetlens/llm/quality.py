@@ -30,7 +30,7 @@ OTHER_BITS = 16
 #: Share of trusted documents of a language that its threshold lets through.
 KEPT_SHARE = 0.995
 #: What documents are judged by, and the columns of the thresholds.
-MEASURES = {"perplexity": "threshold", "spelling": "spelling_threshold"}
+MEASURES = {"perplexity": "threshold", "spelling": "spelling_threshold", "shunned": "shunned_threshold"}
 
 _MARKS = " \n.,!?;:'\"()[]{}-_|*#$%&@/\\+=<>~^`"
 
@@ -146,13 +146,14 @@ def speller(surprise: Broadcast) -> Callable[[], Callable[[str], np.ndarray]]:
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:
-    """Rows (doc_id, lang, perplexity, threshold, spelling, spelling_threshold, keep)
-    for every document.
+    """Rows (doc_id, lang, perplexity, threshold, spelling, spelling_threshold, shunned,
+    shunned_threshold, keep) for every document.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; ``trusted_ids`` has the bigint
     ``doc_id`` of documents known to be good.  ``perplexity`` is that of a
     character, from the surprise of the words, and ``spelling`` that of a letter from
-    the three before it.  A document is kept if each is at most that of a share of
+    the three before it.  ``shunned`` is high if a document has a word, such as an
+    insult, that many texts have but hardly any trusted one.  A document is kept if each is at most that of a share of
     ``kept_share`` of the trusted ones in its language; a language without trusted documents, or null, uses the
     threshold of all.  Null and empty texts are not kept.  Without trusted
     documents there is no threshold, and every text is kept.
@@ -168,7 +169,7 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, kept_share: float = K
     per_char = {name: F.when(F.sum(size) > 0, F.pow(F.lit(2.0), F.sum(total) / F.sum(size))).alias(name)
                 for name, total, size in (("perplexity", "bits", "chars"), ("spelling", "spelled", "letters"))}
     scored = stored(bits.groupBy("row").agg(*[F.first(c).alias(c) for c in ("doc_id", "lang", "trusted")],
-                                            *per_char.values()), "perplexities")
+                                            *per_char.values(), F.max("shunned").alias("shunned")), "perplexities")
     limits = stored(scored.where("trusted").rollup("lang").agg(
         F.grouping("lang").alias("overall"),
         *[F.percentile_approx(m, kept_share, 10_000).alias(t) for m, t in MEASURES.items()]), "quality-limits")

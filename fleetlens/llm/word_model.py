@@ -21,11 +21,13 @@ from fleetlens.llm.common import SPACES
 from fleetlens.llm.passages import RunHashes
 
 #: Characters that are read at a time, in a block, and for each shard of counts.
-PIECE, BLOCK, SHARD = 1 << 20, 1 << 23, 1 << 22
+PIECE, BLOCK, SHARD = 1 << 20, 1 << 24, 1 << 22
 #: Share of words that the model expects to be new, and to be spelled letter by letter.
 NEW_WORDS = 0.1
 #: A word's followers weigh as much as its successor's own frequency from so many on.
 PAIR_WEIGHT = 20
+#: Bits of a key within its shard.  About one new pair in a thousand meets another's key.
+KEY_BITS = 28
 #: Keys of the number of all words and of the start of a text.
 ALL_WORDS, START = np.uint64(0), np.uint64(1)
 #: From here on, scripts mostly have no spaces; each character is a word.
@@ -70,9 +72,9 @@ def read_words(texts: list[str], hashes: RunHashes, spelling=None) -> Words:
 
 
 def placed(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Shard of each key in the high half, and 32 bits of the key in the low half."""
+    """Shard of each key in the high half, and ``KEY_BITS`` of the key in the low half."""
     half = np.uint64(32)
-    return ((keys >> half) * np.uint64(shards) >> half) << half | keys & np.uint64(0xFFFFFFFF)
+    return ((keys >> half) * np.uint64(shards) >> half) << half | keys & np.uint64((1 << KEY_BITS) - 1)
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -131,8 +133,15 @@ def _block_words(texts: list[str], spelling=None) -> Words:
     return Words(*(np.concatenate([p[i] + begin if i == 2 else p[i] for begin, p in parts]) for i in range(5)))
 
 
+def _texts_with(words: Words, at: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of words, once for each trusted text and for each other text with them."""
+    place, size = at[1:len(words.key) + 1], int(at.max()) + 1
+    return tuple(np.unique(words.text[own].astype(np.int64) * size + place[own]) % size for own in (good, ~good))
+
+
 def _ask(shards: int):
-    """Rows for each shard: the keys of a block, and their counts in its trusted texts."""
+    """Rows for each shard: the keys of a block, their counts in its trusted texts, and
+    for words the numbers of trusted and of other texts."""
     def rows(batches):
         for block, held in _blocks(batches):
             words = _block_words([h[-1] for h in held])
@@ -141,9 +150,11 @@ def _ask(shards: int):
                                  return_inverse=True)
             total = np.concatenate([[(good & (words.key != START)).sum()], good, good])
             counts = np.bincount(at, total, len(keys))
+            texts, others = (np.bincount(x, minlength=len(keys)) for x in _texts_with(words, at, good))
             shard = (keys >> np.uint64(32)).astype(np.int64)
             edges = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1], [True]]))
-            data = [pack(np.diff(keys[a:b] & np.uint64(0xFFFFFFFF), prepend=np.uint64(0)), counts[a:b])
+            data = [pack(np.diff(keys[a:b] & np.uint64(0xFFFFFFFF), prepend=np.uint64(0)), counts[a:b],
+                         texts[a:b], others[a:b])
                     for a, b in zip(edges, edges[1:])]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(data), block)), pa.array(shard[edges[:-1]].astype(np.int32)),
@@ -154,18 +165,19 @@ def _ask(shards: int):
 
 def _answer(asked: pd.DataFrame) -> pd.DataFrame:
     """How often trusted text has each key that the blocks sent to a shard."""
-    read = [unpack(data, n, 2) for data, n in zip(asked["data"], asked["n"])]
-    keys, at = np.unique(np.concatenate([np.cumsum(k, dtype=np.uint32) for k, _ in read]), return_inverse=True)
-    counts = np.minimum(np.bincount(at, np.concatenate([c for _, c in read]), len(keys)), 2 ** 32 - 1)[at]
+    read = [unpack(data, n, 4) for data, n in zip(asked["data"], asked["n"])]
+    keys, at = np.unique(np.concatenate([np.cumsum(r[0], dtype=np.uint32) for r in read]), return_inverse=True)
+    sums = [np.minimum(np.bincount(at, np.concatenate([r[i] for r in read]), len(keys)), 2 ** 32 - 1)[at]
+            for i in (1, 2, 3)]
     edges = np.append(0, np.cumsum(asked["n"]))
-    return asked.assign(data=[pack(counts[a:b]) for a, b in zip(edges, edges[1:])])
+    return asked.assign(data=[pack(*(x[a:b] for x in sums)) for a, b in zip(edges, edges[1:])])
 
 
 def _send_texts(schema: pa.Schema):
     def rows(batches):
         for block, held in _blocks(batches):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as out:
+            with pa.ipc.new_stream(sink, schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 9))) as out:
                 out.write_batch(pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)],
                                                            schema=schema))
             yield pa.RecordBatch.from_arrays(
@@ -197,6 +209,24 @@ def word_bits(words: Words, trusted: np.ndarray, at: np.ndarray, counts: np.ndar
     return np.where(words.key == START, 0, -np.log2(chance))
 
 
+def shunned(words: Words, trusted: np.ndarray, at: np.ndarray, texts: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each text, how clearly trusted texts avoid one of its words: the bits of
+    surprise that so few of the texts with that word are trusted, the text itself aside.
+
+    An insult that many texts have and no trusted one stands out, a rare word doesn't.
+    """
+    place, own = at[1:len(words.key) + 1], trusted[words.text]
+    start = place[words.key == START][0]
+    usual = texts[start] / max(texts[start] + others[start], 1)
+    good, rest = texts[place] - own.astype(float), others[place] - (~own).astype(float)
+    share = good / np.maximum(good + rest, 1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        bits = np.where(good > 0, good * np.log2(share / usual), 0) + np.where(rest > 0, rest * np.log2((1 - share) / (1 - usual)), 0)
+    most = np.zeros(len(trusted))
+    np.maximum.at(most, words.text, np.where((share < usual) & (words.key != START), bits, 0))
+    return most
+
+
 def _score(shards: int, spelling):
     def scored(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("shard")
@@ -204,21 +234,24 @@ def _score(shards: int, spelling):
         said = texts.pop("text")
         words = _block_words(said, spelling())
         keys, at = np.unique(placed(np.concatenate([[ALL_WORDS], words.key, words.pair]), shards), return_inverse=True)
-        counts = np.concatenate([unpack(d, n, 1)[0] for d, n in zip(rows["data"].iloc[1:], rows["n"].iloc[1:])])
+        counts, good, others = np.concatenate(
+            [unpack(d, n, 3) for d, n in zip(rows["data"].iloc[1:], rows["n"].iloc[1:])], axis=1)
         if rows["shard"].iloc[0] != -1 or len(counts) != len(keys):
             raise RuntimeError("documents came in another order when they were read again")
-        bits = word_bits(words, np.array(texts["trusted"]), at, counts)
+        trusted = np.array(texts["trusted"])
+        bits = word_bits(words, trusted, at, counts)
         return pd.DataFrame(texts).assign(
             chars=[len(t) for t in said], letters=np.bincount(words.text, words.letters, len(said)),
-            bits=np.bincount(words.text, bits, len(said)), spelled=np.bincount(words.text, words.spelled, len(said)))
+            bits=np.bincount(words.text, bits, len(said)), spelled=np.bincount(words.text, words.spelled, len(said)),
+            shunned=shunned(words, trusted, at, good, others))
     return scored
 
 
 def surprise_of_texts(docs: DataFrame, spelling) -> DataFrame:
-    """Rows (row, doc_id, lang, trusted, chars, letters, bits, spelled), one or, for
-    very long texts, several for each row of ``docs``, which has ``doc_id``, ``lang``,
+    """Rows (row, doc_id, lang, trusted, chars, letters, bits, spelled, shunned), one or,
+    for very long texts, several for each row of ``docs``, which has ``doc_id``, ``lang``,
     ``trusted`` and ``text``.  ``bits`` is the surprise of the words, ``spelled`` that
-    of their ``letters`` and the space after each word.
+    of their ``letters`` and the space after each word, and ``shunned`` tells how clearly trusted texts avoid a word.
 
     ``spelling`` returns, in a task, the function that gives the bits of each
     character of a text.  ``docs`` is read twice and must come in the same order.
@@ -231,7 +264,8 @@ def surprise_of_texts(docs: DataFrame, spelling) -> DataFrame:
                         ("text", pa.string())])
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("bigint"))
     answers = docs.mapInArrow(_ask(shards), PACKED).groupBy("shard").applyInPandas(_answer, PACKED)
-    scores = "row bigint, doc_id bigint, lang string, trusted boolean, chars bigint, letters double, bits double, spelled double"
+    scores = "row bigint, doc_id bigint, lang string, trusted boolean, chars bigint, letters double, bits double, " \
+             "spelled double, shunned double"
     return (docs.mapInArrow(_send_texts(schema), PACKED).union(answers).groupBy("block")
             .applyInPandas(_score(shards, spelling), scores)
             .withColumn("doc_id", F.col("doc_id").cast(kind)))

@@ -180,3 +180,13 @@ def test_quality_knows_words_of_any_script(spark):
                                  "doc_id bigint, text string, lang string")
     kept = {r.doc_id: r.keep for r in judge_quality(docs, docs.where("doc_id < 40")).collect()}
     assert not kept[99] and sum(kept[i] for i in range(60)) >= 55
+
+
+def test_good_prose_with_an_insult_is_not_kept(spark):
+    # Texts made up for this test: all share their words, and some also have an insult.
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdeimort", k=5)) for _ in range(60)]
+    text = lambda i: rng.choices(words, k=80) + ["idiot"] * (i >= 80)
+    docs = spark.createDataFrame([(i, " ".join(text(i)), "en") for i in range(120)], "doc_id bigint, text string, lang string")
+    kept = {r.doc_id: r.keep for r in judge_quality(docs, docs.where("doc_id < 60")).collect()}
+    assert not any(kept[i] for i in range(80, 120)) and sum(kept[i] for i in range(80)) >= 70
