@@ -21,7 +21,7 @@ from fleetlens.llm.common import SPACES
 from fleetlens.llm.passages import RunHashes
 
 #: Characters that are read at a time, in a block, and for each shard of counts.
-PIECE, BLOCK, SHARD = 1 << 20, 1 << 23, 1 << 22
+PIECE, BLOCK, SHARD = 1 << 20, 1 << 22, 1 << 22
 #: Share of words that the model expects to be new, and to be spelled letter by letter.
 NEW_WORDS = 0.1
 #: A word's followers weigh as much as its successor's own frequency from so many on.
