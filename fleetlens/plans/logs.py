@@ -16,7 +16,7 @@ from fleetlens.operators import security, web
 from fleetlens.sources import firewall
 from fleetlens.session import new_work_dir
 from fleetlens.sources.logs import (ENTRY_COLUMNS, LOG_KEY, distinct_keys, ingest_entries, is_readable,
-                                   line_times, parse_lines, quarantine_reason, unique_lines)
+                                   line_times, parse_lines, quarantine_reason, unique_lines_in_place)
 from fleetlens.sources.logs import quarantine_summary as summarize_quarantine
 from fleetlens.tables import CAPTURES, FILE_STATS, LOG_LINES, read_table
 
@@ -52,7 +52,7 @@ def write_ingested(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     (null and empty lines); the other two tables are derived from what was
     written.  Returns the written locations.
     """
-    lines = parse_lines(unique_lines(read_table(spark, root, LOG_LINES)))
+    lines = parse_lines(unique_lines_in_place(read_table(spark, root, LOG_LINES)))
     folders = ["readable", "date", "source"]
     lines = lines.select(*ENTRY_COLUMNS, "collected_at", "copies",
                          quarantine_reason(F.col("line"), F.col("parsed")).alias("reason"),

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlens.functions.text import strip_cr, utc_day
+from fleetlens.operators.joins import may_be_among
 
 LOG_KEY = ["host", "path", "seq"]
 
@@ -200,6 +201,40 @@ def unique_lines(log_lines: DataFrame) -> DataFrame:
             .select(*LOG_KEY, "source", "collected_at", "line", "copies"))
 
 
+def lies_in_few_pieces(table: DataFrame) -> bool:
+    """Whether a table is read by too few tasks to keep the session's cores busy."""
+    return 2 * table.rdd.getNumPartitions() < table.sparkSession.sparkContext.defaultParallelism
+
+
+def split_repeats(log_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines that were collected once, and lines that may have copies.
+
+    A pass over the keys alone counts their hashes.  The few that repeat are
+    sent to every task as a filter, so that only lines with such a key need
+    be shuffled to meet their copies.
+    """
+    keyed = log_lines.withColumn("_key", F.xxhash64(*LOG_KEY))
+    repeated = keyed.groupBy("_key").count().where("count > 1").select("_key")
+    told = may_be_among(keyed, repeated, "_repeated").drop("_key")
+    return told.where("not _repeated").drop("_repeated"), told.where("_repeated").drop("_repeated")
+
+
+def unique_lines_in_place(log_lines: DataFrame, in_place: bool | None = None) -> DataFrame:
+    """The rows of :func:`unique_lines`, moving only lines that may have copies.
+
+    That reads the table twice.  A table that few tasks read gains more from
+    being dealt out to all, so there every line is shuffled, unless
+    ``in_place`` says otherwise.
+    """
+    if in_place is None:
+        in_place = not lies_in_few_pieces(log_lines)
+    if not in_place:
+        return unique_lines(log_lines)
+    once, repeated = split_repeats(log_lines)
+    once = once.select(*LOG_KEY, "source", "collected_at", "line", F.lit(1).cast("bigint").alias("copies"))
+    return once.unionByName(unique_lines(repeated))
+
+
 def is_readable(line: Column) -> Column:
     return line.isNotNull() & (line != "")
 
@@ -240,23 +275,34 @@ def distinct_keys(log_lines: DataFrame) -> DataFrame:
             .distinct().drop("_text"))
 
 
-def line_times(log_lines: DataFrame) -> DataFrame:
+def line_times(log_lines: DataFrame, in_place: bool | None = None) -> DataFrame:
     """Every distinct line with its time, but without its text.
 
     Columns: host, path, seq, source, ``fault`` (see ``text_fault``), ts,
-    parsed, collected_at (earliest arrival) and copies.  Lines are parsed
-    before copies collapse, so the shuffle moves no text; the time is that of
-    the copy that arrived first.
+    parsed, collected_at (earliest arrival) and copies.  Of copies, the time is
+    that of the one that arrived first.  Only keys and times of lines that may
+    have copies are shuffled; ``in_place`` is as in :func:`unique_lines_in_place`.
     """
-    times = parse_lines(log_lines).select(
-        *LOG_KEY, "source", "collected_at", "ts", text_fault(F.col("line")).alias("fault"),
-        F.xxhash64("line").alias("_text"))
-    first_ts = F.when(F.min("collected_at").isNull(), F.max("ts")).otherwise(F.min_by("ts", "collected_at"))
-    return (times.groupBy(*LOG_KEY, "source", "fault", "_text")
-            .agg(first_ts.alias("ts"), F.min("collected_at").alias("collected_at"),
-                 F.count(F.lit(1)).alias("copies"))
-            .select(*LOG_KEY, "source", "fault", "ts", F.col("ts").isNotNull().alias("parsed"),
-                    "collected_at", "copies"))
+    def times(lines: DataFrame) -> DataFrame:
+        return parse_lines(lines).select(
+            *LOG_KEY, "source", text_fault(F.col("line")).alias("fault"), "ts", "collected_at",
+            F.xxhash64("line").alias("_text"))
+
+    def merged(lines: DataFrame) -> DataFrame:
+        first_ts = F.when(F.min("collected_at").isNull(), F.max("ts")).otherwise(F.min_by("ts", "collected_at"))
+        return (times(lines).groupBy(*LOG_KEY, "source", "fault", "_text")
+                .agg(first_ts.alias("ts"), F.min("collected_at").alias("collected_at"),
+                     F.count(F.lit(1)).alias("copies")))
+
+    if in_place is None:
+        in_place = not lies_in_few_pieces(log_lines)
+    if in_place:
+        once, repeated = split_repeats(log_lines)
+        found = times(once).withColumn("copies", F.lit(1).cast("bigint")).unionByName(merged(repeated))
+    else:  # dealt out by key, so that all cores parse and copies meet without another shuffle
+        found = merged(log_lines.repartition(*LOG_KEY))
+    return found.select(*LOG_KEY, "source", "fault", "ts", F.col("ts").isNotNull().alias("parsed"),
+                        "collected_at", "copies")
 
 
 def quarantine(log_lines: DataFrame) -> DataFrame:
