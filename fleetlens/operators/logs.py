@@ -19,12 +19,13 @@ from fleetlens.functions.text import utc_day, strip_cr
 
 UTC = dt.timezone.utc
 END_OF_PERIOD = dt.datetime(2025, 12, 1, tzinfo=UTC)
+FILTER_DAY = dt.datetime(2025, 11, 20, tzinfo=UTC)
 
 FAILED_PASSWORD = "Failed password"
 SUBJECT_MARK = "warning: header Subject:"
 
 
-def _ts(value) -> Column:
+def point_in_time(value) -> Column:
     if isinstance(value, Column):
         return value
     if isinstance(value, str):
@@ -63,7 +64,7 @@ def failed_login_counts(entries: DataFrame, as_of=END_OF_PERIOD,
     Every host with at least one parsed entry gets a row; ``failed`` is 0
     when none of its entries is a failure in the window.
     """
-    as_of_c = _ts(as_of)
+    as_of_c = point_in_time(as_of)
     start = as_of_c - _interval(lookback)
     failure = (is_failed_password(F.col("tag"), F.col("message"))
                & (F.col("ts") >= start) & (F.col("ts") <= as_of_c))
@@ -74,8 +75,7 @@ def failed_login_counts(entries: DataFrame, as_of=END_OF_PERIOD,
 
 def filter_logs(entries: DataFrame, source: str | None = None,
                 tag: str | None = "sshd", unit: str | None = None,
-                since=dt.datetime(2025, 11, 20, tzinfo=UTC),
-                until=dt.datetime(2025, 11, 21, tzinfo=UTC),
+                since=FILTER_DAY, until=FILTER_DAY + dt.timedelta(days=1),
                 text: str | None = "Failed") -> DataFrame:
     """Parsed entries meeting every given condition (None means any)."""
     cond = F.col("parsed")
@@ -86,9 +86,9 @@ def filter_logs(entries: DataFrame, source: str | None = None,
     if unit is not None:
         cond &= F.col("unit") == unit
     if since is not None:
-        cond &= F.col("ts") >= _ts(since)
+        cond &= F.col("ts") >= point_in_time(since)
     if until is not None:
-        cond &= F.col("ts") < _ts(until)
+        cond &= F.col("ts") < point_in_time(until)
     if text is not None:
         cond &= F.col("message").contains(text)
     return entries.filter(cond).select("host", "path", "seq", "source", "ts",
@@ -99,7 +99,7 @@ def recent_failed_logins(entries: DataFrame, n: int = 10, since=None) -> DataFra
     """The ``n`` newest failed SSH passwords per host, rank 1 the newest."""
     failures = entries.filter(F.col("parsed") & is_failed_password(F.col("tag"), F.col("message")))
     if since is not None:
-        failures = failures.filter(F.col("ts") >= _ts(since))
+        failures = failures.filter(F.col("ts") >= point_in_time(since))
     w = Window.partitionBy("host").orderBy(F.col("ts").desc(), F.col("seq").desc(),
                                            F.col("path").asc())
     return (failures.withColumn("rank", F.row_number().over(w).cast("bigint"))
@@ -332,4 +332,4 @@ def new_log_messages(entries: DataFrame, since=dt.datetime(2025, 11, 24, tzinfo=
             .groupBy("tag", "pattern")
             .agg(F.sum("n").alias("entries"), F.count_distinct("host").alias("hosts"),
                  F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
-            .filter(F.col("first_seen") >= _ts(since)))
+            .filter(F.col("first_seen") >= point_in_time(since)))

@@ -73,12 +73,13 @@ def process_trees(spark: SparkSession, root: str) -> DataFrame:
     return ops.process_trees(_m(spark, root), _p(spark, root))
 
 
-def health_report(spark: SparkSession, root: str, as_of=END_OF_PERIOD) -> DataFrame:
+def health_report(spark: SparkSession, root: str, as_of=END_OF_PERIOD,
+                  ingested: str | None = None) -> DataFrame:
     """Per host: uptime, load, memory, root disk, five busiest processes,
     listening sockets and failed logins in the hour before ``as_of``.
 
     Each part is reduced to one row per host before the joins, so the joins
-    are between tables the size of the fleet.
+    are between tables the size of the fleet.  ``ingested`` is as in the log jobs.
     """
     machines = _m(spark, root)
     top5 = (ops.top_cpu_processes(_p(spark, root), k=5)
@@ -86,7 +87,7 @@ def health_report(spark: SparkSession, root: str, as_of=END_OF_PERIOD) -> DataFr
             .agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "cmd"))),
                              lambda s: s["cmd"]).alias("top5")))
     listening = ops.listening_sockets(machines).select("host", F.col("listen_count").alias("listening"))
-    failed = log_jobs.failed_login_counts(spark, root, as_of, "1 hour") \
+    failed = log_jobs.failed_login_counts(spark, root, as_of, "1 hour", ingested) \
         .withColumnRenamed("failed", "failed_logins")
     base = machines.select("host", "uptime_s", "load1", "mem_total_kb", "mem_used_kb",
                            ops.root_used_pct(F.col("filesystems")).alias("root_used_pct"))

@@ -5,14 +5,21 @@ operators turn the chunks into typed entries as they arrive.  Re-sent
 chunks repeat rows exactly, so every stream drops repeats of
 (host, path, seq) with Spark's stateful de-duplication; the state lives in
 the checkpoint, so a restart neither loses nor repeats an entry.
+
+The stream of all lines remembers only recent ones in its state and looks for
+older ones in what it has written; see ``recent_lines`` and ``unseen``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from fleetlens.operators.logs import FAILED_PASSWORD, SUBJECT_MARK, subject_columns
@@ -51,6 +58,36 @@ def stream_entries(raw: DataFrame, sources: Sequence[str] | None = None) -> Data
     return parse_lines(df.dropDuplicates(LOG_KEY))
 
 
+def recent_lines(raw: DataFrame, remember: str = "7 days") -> DataFrame:
+    """Raw lines without copies of those that landed within ``remember``.
+
+    Keys are kept by the time at which they land, so no line comes too late, and
+    leave the state afterwards.  Adds ``landed_at``, the time of the micro-batch,
+    which a repeated run of that batch has too.
+    """
+    return (raw.withColumn("landed_at", F.current_timestamp()).withWatermark("landed_at", remember)
+            .dropDuplicatesWithinWatermark(LOG_KEY))
+
+
+def unseen(batch: DataFrame, written: DataFrame, remember: str = "7 days") -> DataFrame:
+    """Rows of ``batch`` (parsed ``recent_lines`` with their ``date``) that are not in
+    ``written``, which has the same key columns and is partitioned by ``date``.
+
+    A line cannot have landed before it was written, give or take a day for wrong
+    clocks.  So only entries whose time lies further back than ``remember``, and lines
+    without a time, are looked up, in the partitions of their own dates.
+    """
+    old = F.coalesce(F.col("ts") < F.col("landed_at") - F.expr(f"INTERVAL {remember}") + F.expr("INTERVAL 1 DAY"),
+                     F.lit(True))
+    dates = [r["date"] for r in batch.where(old).select("date").distinct().collect()]  # a row for each day
+    if not dates:
+        return batch
+    there = F.col("date").isin([d for d in dates if d is not None])
+    there = there | F.col("date").isNull() if None in dates else there
+    known = written.where(there).select(*LOG_KEY)
+    return batch.where(~old).unionByName(batch.where(old).join(known, LOG_KEY, "left_anti"))
+
+
 def readable(entries: DataFrame) -> DataFrame:
     return entries.filter(is_readable(F.col("line")))
 
@@ -72,47 +109,71 @@ def follow_mail_subjects(entries: DataFrame) -> DataFrame:
     return df.select("host", "path", "seq", "ts", *[c.alias(n) for n, c in cols.items()])
 
 
+WINDOW_KEY = ["host", "window_start", "window_end"]
+WINDOW_SCHEMA = "host string, window_start timestamp, window_end timestamp, failures bigint, closed boolean"
+
+
+COUNTED = "host string, start bigint, end bigint, n bigint, newest timestamp"
+
+
+def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of each window in a part of the stream, so that a busy window moves as few
+    rows, and a row with nothing but the newest time."""
+    schema = pa.schema([("host", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("n", pa.int64()),
+                        ("newest", pa.timestamp("us", "UTC"))])
+    for batch in batches:
+        if batch.num_rows:
+            key = ["host", "start", "end"]
+            counts = pa.table(batch).group_by(key).aggregate([([], "count_all")])
+            columns = [*(counts.column(k) for k in key), counts.column("count_all"), pa.nulls(len(counts), schema[4].type)]
+            yield from pa.table(columns, schema=schema).to_batches()
+            yield pa.RecordBatch.from_pylist([{"newest": pc.max(batch.column("ts")).as_py()}], schema=schema)
+
+
+def _revise_window(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add new failures to a window's count and tell it, closed or not."""
+    host, start, end = key
+    if pd.isna(end):  # times only
+        return
+    failures, closed = state.get if state.exists else (0, False)
+    failures += sum(int(part["n"].sum()) for part in parts)
+    end_ms = int(end) // 1000
+    closed = closed or state.hasTimedOut or end_ms <= state.getCurrentWatermarkMs()
+    state.update((failures, closed))
+    if not closed:
+        state.setTimeoutTimestamp(end_ms)
+    yield pd.DataFrame({"host": [host], "start": [start], "end": [end], "failures": [failures], "closed": [closed]})
+
+
 def failure_windows(raw: DataFrame, size: str = "1 hour", slide: str | None = None,
                     lateness: str = "3 days") -> DataFrame:
-    """Failed SSH passwords per host and event-time window.
+    """Failed SSH passwords per host and event-time window, as a stream of revisions.
 
-    The watermark trails the newest failure by ``lateness``; a window is
-    emitted once the watermark passes its end, and failures older than the
-    watermark when they arrive are dropped.  Repeats are dropped with the
-    event time in the key, so that state expires with the watermark too.
+    A window closes once the newest failure is ``lateness`` past its end; that gives
+    a row with ``closed`` true.  A failure that comes even later gives the window
+    another such row with the right count.  Rows with ``closed`` false tell counts so
+    far.  ``latest_windows`` picks the valid rows.
+
+    A failure counts once, however late a copy of its line arrives: the state keeps
+    the keys of failures, and a count for each window.
     """
     # A failed-password message is part of its raw line, so other lines are
     # dropped before the parse and before the de-duplication state.
     candidates = raw.filter(is_readable(F.col("line")) & F.col("line").contains(FAILED_PASSWORD))
-    entries = parse_lines(candidates)
-    failures = entries.filter(F.col("parsed") & (F.col("tag") == "sshd")
-                              & F.col("message").contains(FAILED_PASSWORD))
-    win = F.window("ts", size, slide or size)
-    return (failures.withWatermark("ts", lateness)
-            .dropDuplicates([*LOG_KEY, "ts"])
-            .groupBy("host", win.alias("w"))
-            .agg(F.count(F.lit(1)).alias("failures"))
-            .select("host", F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), "failures"))
-
-
-def corrected_windows(closed: DataFrame, failures: DataFrame, size: str = "1 hour",
-                      slide: str | None = None) -> DataFrame:
-    """Windows emitted by the stream, corrected by a batch of all failures.
-
-    A window whose count differs, because a failure arrived after the
-    watermark had passed, is replaced; one that the stream has not emitted,
-    because it was still open, is added.
-    """
-    keys = ["host", "window_start", "window_end"]
-    exact = (failures.groupBy("host", F.window("ts", size, slide or size).alias("w"))
-             .agg(F.count(F.lit(1)).alias("failures"))
-             .select("host", F.col("w.start").alias("window_start"),
-                     F.col("w.end").alias("window_end"), "failures"))
-    changed = exact.join(closed, [*keys, "failures"], "left_anti")
-    return closed.join(changed, keys, "left_anti").unionByName(changed)
-
-
-__all__ = ["LOG_LINE_SCHEMA", "read_log_stream", "stream_entries", "readable",
-           "follow_matching", "follow_mail_subjects", "failure_windows",
-           "corrected_windows"]
+    failures = parse_lines(candidates).filter(F.col("parsed") & (F.col("tag") == "sshd")
+                                              & F.col("message").contains(FAILED_PASSWORD))
+    windows = (failures.dropDuplicates(LOG_KEY)
+               .select("host", "ts", F.window("ts", size, slide or size).alias("w"))
+               .select("host", F.unix_micros("w.start").alias("start"), F.unix_micros("w.end").alias("end"), "ts"))
+    # Counts have no event time of their own, as Spark would drop the late ones.
+    counted = windows.mapInArrow(_count_in_task, COUNTED).withWatermark("newest", lateness)
+    revised = counted.groupBy("host", "start", "end").applyInPandasWithState(
+        _revise_window, "host string, start bigint, end bigint, failures bigint, closed boolean",
+        "failures bigint, closed boolean", "append", GroupStateTimeout.EventTimeTimeout)
+    return revised.select("host", F.timestamp_micros("start").alias("window_start"),
+                          F.timestamp_micros("end").alias("window_end"), "failures", "closed")
+
+
+def latest_windows(revisions: DataFrame) -> DataFrame:
+    """The valid row of each window.  Counts only grow, so it is the largest."""
+    return revisions.groupBy(*WINDOW_KEY).agg(F.max("failures").alias("failures"), F.max("closed").alias("closed"))

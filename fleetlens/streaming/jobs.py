@@ -12,13 +12,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fleetlens.functions.text import utc_day
 from fleetlens.operators.logs import FAILED_PASSWORD, SUBJECT_MARK, failed_passwords
 from fleetlens.session import new_work_dir
-from fleetlens.sources.logs import ENTRY_COLUMNS, LOG_KEY, ingest_entries, parse_lines, quarantine_reason
+from fleetlens.sources.logs import ENTRY_COLUMNS, LOG_KEY, parse_lines, quarantine_reason
 from fleetlens.streaming import alerts, follow
-from fleetlens.tables import LOG_LINES, read_table, table_path
+from fleetlens.tables import LOG_LINES, table_path
 
 
 def landed(root: str) -> str:
@@ -28,25 +29,33 @@ def landed(root: str) -> str:
     return f"{folder}/{{{name}}}"
 
 
+def _run(writer: DataStreamWriter, once: bool, every: str = "1 minute") -> StreamingQuery:
+    """Start a stream: over what has landed so far, or with a batch ``every`` so often."""
+    return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime=every)).start()
+
+
 def _start(df: DataFrame, out: str, checkpoint: str, mode: str = "append",
-           once: bool = True) -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").outputMode(mode)
-              .option("checkpointLocation", checkpoint).option("path", out))
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.start()
+           once: bool = True, every: str = "1 minute") -> StreamingQuery:
+    return _run(df.writeStream.format("parquet").outputMode(mode)
+                .option("checkpointLocation", checkpoint).option("path", out), once, every)
 
 
-def _write_lines(out: str):
+def _write_lines(out: str, remember: str):
     """Batch writer for the entry stream: all lines below ``out/lines``, in
-    folders by the reason for which a line goes to the quarantine.
+    folders by date and by the reason for which a line goes to the quarantine.
 
-    Each micro-batch goes to a folder named after its batch id and replaces
-    it, so a batch replayed after a failure rewrites its own output.
+    Each micro-batch writes to folders named after its batch id and replaces
+    them, so a batch replayed after a failure rewrites its own output.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         reason = F.coalesce(quarantine_reason(F.col("line"), F.col("parsed")), F.lit("none"))
-        (batch.select(*ENTRY_COLUMNS, "collected_at", reason.alias("reason"))
-         .write.mode("overwrite").partitionBy("reason").parquet(f"{out}/lines/batch={batch_id}"))
+        lines = batch.withColumn("date", utc_day("ts")).withColumn("reason", reason).persist()
+        written = _written(batch.sparkSession, f"{out}/lines", LINE_SCHEMA).where(F.col("batch") < batch_id)
+        new = follow.unseen(lines, written, remember) if batch_id else lines
+        (new.select(*ENTRY_COLUMNS, "collected_at", "date", "reason", F.lit(batch_id).alias("batch"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("date", "reason", "batch").parquet(f"{out}/lines"))
+        lines.unpersist()
     return write
 
 
@@ -57,7 +66,8 @@ def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 LINE_SCHEMA = ("host string, path string, seq bigint, source string, ts timestamp, tag string, pid bigint, "
-               "unit string, message string, parsed boolean, raw string, collected_at timestamp, reason string")
+               "unit string, message string, parsed boolean, raw string, collected_at timestamp, "
+               "date date, reason string, batch bigint")
 
 
 def followed_entries(spark: SparkSession, out: str) -> DataFrame:
@@ -72,15 +82,18 @@ def followed_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_follow_logs(spark: SparkSession, folder: str, out: str, glob: str | None = None,
-                    sources: Sequence[str] | None = None, once: bool = True) -> list[StreamingQuery]:
+                    sources: Sequence[str] | None = None, once: bool = True,
+                    remember: str = "7 days", every: str = "1 minute") -> list[StreamingQuery]:
     """Typed entries and unreadable lines from one stream, each landed line
     parsed and written once; ``followed_entries`` and ``followed_quarantine``
-    read them."""
-    entries = follow.stream_entries(follow.read_log_stream(spark, folder, glob), sources)
-    writer = (entries.writeStream.foreachBatch(_write_lines(out))
-              .option("checkpointLocation", f"{out}/_checkpoints/entries"))
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return [writer.start()]
+    read them.  Copies of lines that landed longer ago than ``remember`` are told
+    by what is written, so the state doesn't grow without end."""
+    raw = follow.read_log_stream(spark, folder, glob)
+    if sources is not None:
+        raw = raw.filter(F.col("source").isin(list(sources)))
+    entries = parse_lines(follow.recent_lines(raw, remember))
+    return [_run(entries.writeStream.foreachBatch(_write_lines(out, remember))
+                 .option("checkpointLocation", f"{out}/_checkpoints/entries"), once, every)]
 
 
 def run_follow_matching(spark: SparkSession, folder: str, out: str, glob: str | None = None,
@@ -116,10 +129,18 @@ def run_follow_unit(spark: SparkSession, folder: str, out: str, unit: str = "pdn
 
 def run_failure_windows(spark: SparkSession, folder: str, out: str, glob: str | None = None,
                         size: str = "1 hour", slide: str | None = None,
-                        lateness: str = "3 days", once: bool = True) -> StreamingQuery:
+                        lateness: str = "3 days", once: bool = True,
+                        every: str = "1 minute") -> StreamingQuery:
+    """Failure windows below ``out``, revised while the stream runs;
+    ``failure_windows_so_far`` reads them."""
     windows = follow.failure_windows(follow.read_log_stream(spark, folder, glob), size, slide,
                                      lateness)
-    return _start(windows, f"{out}/windows", f"{out}/_checkpoints/windows", once=once)
+    return _start(windows, f"{out}/windows", f"{out}/_checkpoints/windows", once=once, every=every)
+
+
+def failure_windows_so_far(spark: SparkSession, out: str) -> DataFrame:
+    """The valid row of every window that ``run_failure_windows`` has told of."""
+    return follow.latest_windows(_written(spark, f"{out}/windows", follow.WINDOW_SCHEMA))
 
 
 def _await(queries):
@@ -129,15 +150,16 @@ def _await(queries):
             raise q.exception()
 
 
-def follow_logs(spark: SparkSession, root: str) -> DataFrame:
+def follow_logs(spark: SparkSession, root: str, sources: Sequence[str] | None = None) -> DataFrame:
     out = new_work_dir(spark, "follow_logs")
-    _await(run_follow_logs(spark, landed(root), out))
+    _await(run_follow_logs(spark, landed(root), out, sources=sources))
     return followed_entries(spark, out)
 
 
-def follow_matching(spark: SparkSession, root: str) -> DataFrame:
+def follow_matching(spark: SparkSession, root: str, source: str = "mail",
+                    pattern: str = "warning|reject") -> DataFrame:
     out = new_work_dir(spark, "follow_matching")
-    _await([run_follow_matching(spark, landed(root), out)])
+    _await([run_follow_matching(spark, landed(root), out, source=source, pattern=pattern)])
     return _written(spark, f"{out}/matches", "host string, path string, seq bigint, ts timestamp, raw string")
 
 
@@ -157,13 +179,10 @@ def follow_mail_subjects(spark: SparkSession, root: str) -> DataFrame:
 
 def failed_login_windows(spark: SparkSession, root: str, size: str = "1 hour",
                          slide: str | None = None) -> DataFrame:
-    """Failures per host and window: closed windows from the stream, corrected
-    by all failures that landed, however late, and with the windows still open."""
+    """Failures per host and window, those that are still open included."""
     out = new_work_dir(spark, "failed_login_windows")
     _await([run_failure_windows(spark, landed(root), out, size=size, slide=slide)])
-    closed = _written(spark, f"{out}/windows", "host string, window_start timestamp, window_end timestamp, failures bigint")
-    lines = read_table(spark, root, LOG_LINES).filter(F.col("line").contains(FAILED_PASSWORD))
-    return follow.corrected_windows(closed, failed_passwords(ingest_entries(lines)), size, slide)
+    return failure_windows_so_far(spark, out).drop("closed")
 
 
 def run_attack_alerts(spark: SparkSession, folder: str, out: str, threshold: int = 5,
@@ -175,8 +194,7 @@ def run_attack_alerts(spark: SparkSession, folder: str, out: str, threshold: int
               .select(*alerts.FAILURE_COLUMNS).writeStream
               .foreachBatch(alerts.alert_writer(out, threshold, window))
               .option("checkpointLocation", f"{out}/_checkpoints/alerts"))
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _run(writer, once)
 
 
 def attack_alerts(spark: SparkSession, root: str, threshold: int = 5, window: str = "1 day") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.logs import failed_passwords
 from fleetlens.sources.logs import ingest_entries, ingest_logs
-from fleetlens.streaming import follow, jobs
+from fleetlens.streaming import jobs
 from test_units import LOG_LINES
 
 UTC = dt.timezone.utc
@@ -64,9 +64,12 @@ def test_failure_windows_close_and_flush_equals_batch(spark):
     _land(spark, landing, rows[20:])
     q = jobs.run_failure_windows(spark, landing, out, lateness="1 hour")
     q.awaitTermination()
-    closed = spark.read.parquet(os.path.join(out, "windows"))
     batch = failed_passwords(ingest_entries(spark.read.parquet(landing)))
-    flushed = follow.corrected_windows(closed, batch)
+    windows = jobs.failure_windows_so_far(spark, out)
+    # The newest failure, of minute 663, closes windows that end an hour before it.
+    assert {r.window_end <= dt.datetime(2025, 11, 5, 10) for r in windows.where("closed").collect()} == {True}
+    assert windows.where("not closed").count() > 0
+    flushed = windows.drop("closed")
     expected = (batch.groupBy("host", F.window("ts", "1 hour").alias("w"))
                 .agg(F.count(F.lit(1)).alias("failures"))
                 .select("host", F.col("w.start").alias("window_start"),
@@ -118,3 +121,57 @@ def test_follow_unit_equals_the_batch_entries_of_that_unit(spark):
     got = jobs.follow_unit(spark, root, "ssh")
     assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
     assert got.count() > 0
+
+
+def test_late_failures_correct_closed_windows_while_the_stream_runs(spark):
+    work = tempfile.mkdtemp(prefix="fleetlens-test-")
+    landing, out = os.path.join(work, "landing"), os.path.join(work, "out")
+    base = dt.datetime(2025, 11, 5, tzinfo=UTC)
+
+    def counts():
+        rows = jobs.failure_windows_so_far(spark, out).where("host = 'h0'").collect()
+        return {r.window_start.day: (r.failures, r.closed) for r in rows}
+
+    def run():
+        return jobs.run_failure_windows(spark, landing, out, lateness="1 hour", once=False, every="1 second")
+
+    def settle(stream, rows):
+        _land(spark, landing, rows)
+        # The second call waits for the batch that closes windows by the new watermark.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+
+    _land(spark, landing, [_line(0, base), _line(2, base)])
+    stream = run()
+    settle(stream, [_line(4, base + dt.timedelta(days=3))])
+    deadline = dt.datetime.now() + dt.timedelta(seconds=60)
+    while not counts().get(5, (0, False))[1] and dt.datetime.now() < deadline:
+        stream.processAllAvailable()
+    assert counts() == {5: (2, True), 8: (1, False)}
+    # Days late: one new failure, and a copy of one that was counted.
+    settle(stream, [_line(6, base), _line(2, base)])
+    assert counts() == {5: (3, True), 8: (1, False)}
+    stream.stop()
+    stream = run()
+    settle(stream, [_line(8, base), _line(6, base), _line(10, base - dt.timedelta(days=3))])
+    assert counts() == {2: (1, True), 5: (4, True), 8: (1, False)}
+    stream.stop()
+
+
+def test_lines_sent_again_after_the_state_forgot_them_give_no_second_row(spark):
+    work = tempfile.mkdtemp(prefix="fleetlens-test-")
+    landing, out = os.path.join(work, "landing"), os.path.join(work, "out")
+    now = dt.datetime.now(UTC).replace(microsecond=0)
+    old = [_line(i, now - dt.timedelta(days=40, minutes=i)) for i in range(6)]
+    new = [_line(i, now - dt.timedelta(minutes=i)) for i in range(10, 14)]
+    unreadable = [("h0", "auth", "/var/log/auth.log", 98, now, None), ("h0", "auth", "/var/log/auth.log", 99, now, "cut")]
+    # Every run remembers keys for a second only, so the state has forgotten those of earlier runs.
+    for rows in (old[:4] + unreadable, new, old + unreadable, old[:1]):
+        _land(spark, landing, rows)
+        for query in jobs.run_follow_logs(spark, landing, out, remember="1 second"):
+            query.awaitTermination()
+    kept = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    got = jobs.followed_entries(spark, out)
+    assert got.count() == got.select("host", "path", "seq").distinct().count() == 11
+    assert sorted(r.reason for r in jobs.followed_quarantine(spark, out).collect()) == ["null_line", "unparsed_time"]
+    assert kept[-1] < 11
