@@ -12,14 +12,10 @@ older ones in what it has written; see ``recent_lines`` and ``unseen``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from fleetlens.operators.logs import FAILED_PASSWORD, SUBJECT_MARK, subject_columns
@@ -110,70 +106,38 @@ def follow_mail_subjects(entries: DataFrame) -> DataFrame:
 
 
 WINDOW_KEY = ["host", "window_start", "window_end"]
-WINDOW_SCHEMA = "host string, window_start timestamp, window_end timestamp, failures bigint, closed boolean"
-
-
-COUNTED = "host string, start bigint, end bigint, n bigint, newest timestamp"
-
-
-def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of each window in a part of the stream, so that a busy window moves as few
-    rows, and a row with nothing but the newest time."""
-    schema = pa.schema([("host", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("n", pa.int64()),
-                        ("newest", pa.timestamp("us", "UTC"))])
-    for batch in batches:
-        if batch.num_rows:
-            key = ["host", "start", "end"]
-            counts = pa.table(batch).group_by(key).aggregate([([], "count_all")])
-            columns = [*(counts.column(k) for k in key), counts.column("count_all"), pa.nulls(len(counts), schema[4].type)]
-            yield from pa.table(columns, schema=schema).to_batches()
-            yield pa.RecordBatch.from_pylist([{"newest": pc.max(batch.column("ts")).as_py()}], schema=schema)
-
-
-def _revise_window(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add new failures to a window's count and tell it, closed or not."""
-    host, start, end = key
-    if pd.isna(end):  # times only
-        return
-    failures, closed = state.get if state.exists else (0, False)
-    failures += sum(int(part["n"].sum()) for part in parts)
-    end_ms = int(end) // 1000
-    closed = closed or state.hasTimedOut or end_ms <= state.getCurrentWatermarkMs()
-    state.update((failures, closed))
-    if not closed:
-        state.setTimeoutTimestamp(end_ms)
-    yield pd.DataFrame({"host": [host], "start": [start], "end": [end], "failures": [failures], "closed": [closed]})
-
-
-def failure_windows(raw: DataFrame, size: str = "1 hour", slide: str | None = None,
-                    lateness: str = "3 days") -> DataFrame:
-    """Failed SSH passwords per host and event-time window, as a stream of revisions.
-
-    A window closes once the newest failure is ``lateness`` past its end; that gives
-    a row with ``closed`` true.  A failure that comes even later gives the window
-    another such row with the right count.  Rows with ``closed`` false tell counts so
-    far.  ``latest_windows`` picks the valid rows.
-
-    A failure counts once, however late a copy of its line arrives: the state keeps
-    the keys of failures, and a count for each window.
+WINDOW_SCHEMA = ("host string, window_start timestamp, window_end timestamp, failures bigint, "
+                 "newest timestamp, batch bigint")
+
+
+def failure_windows(raw: DataFrame, size: str = "1 hour", slide: str | None = None) -> DataFrame:
+    """Failed SSH passwords per host and event-time window, for a stream in update mode.
+
+    Each batch gives the windows whose count has changed, however late the failures
+    came, with ``newest``, the time of the window's newest failure.  A failure counts
+    once, however late a copy of its line arrives.  The state keeps the keys of
+    failures and one count for each window; Spark's own watermark is not used, as it
+    would drop late failures.
     """
     # A failed-password message is part of its raw line, so other lines are
     # dropped before the parse and before the de-duplication state.
     candidates = raw.filter(is_readable(F.col("line")) & F.col("line").contains(FAILED_PASSWORD))
     failures = parse_lines(candidates).filter(F.col("parsed") & (F.col("tag") == "sshd")
                                               & F.col("message").contains(FAILED_PASSWORD))
-    windows = (failures.dropDuplicates(LOG_KEY)
-               .select("host", "ts", F.window("ts", size, slide or size).alias("w"))
-               .select("host", F.unix_micros("w.start").alias("start"), F.unix_micros("w.end").alias("end"), "ts"))
-    # Counts have no event time of their own, as Spark would drop the late ones.
-    counted = windows.mapInArrow(_count_in_task, COUNTED).withWatermark("newest", lateness)
-    revised = counted.groupBy("host", "start", "end").applyInPandasWithState(
-        _revise_window, "host string, start bigint, end bigint, failures bigint, closed boolean",
-        "failures bigint, closed boolean", "append", GroupStateTimeout.EventTimeTimeout)
-    return revised.select("host", F.timestamp_micros("start").alias("window_start"),
-                          F.timestamp_micros("end").alias("window_end"), "failures", "closed")
-
-
-def latest_windows(revisions: DataFrame) -> DataFrame:
-    """The valid row of each window.  Counts only grow, so it is the largest."""
-    return revisions.groupBy(*WINDOW_KEY).agg(F.max("failures").alias("failures"), F.max("closed").alias("closed"))
+    return (failures.dropDuplicates(LOG_KEY).groupBy("host", F.window("ts", size, slide or size).alias("w"))
+            .agg(F.count(F.lit(1)).alias("failures"), F.max("ts").alias("newest"))
+            .select("host", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "failures", "newest"))
+
+
+def latest_windows(revisions: DataFrame, lateness: str = "3 days") -> DataFrame:
+    """The valid count of each window, and whether it has ``closed``.
+
+    The watermark trails the newest failure of the fleet by ``lateness``, and a window
+    closes once it passes the window's end.  A closed window changes only if a failure
+    comes later than that.
+    """
+    watermark = revisions.agg((F.max("newest") - F.expr(f"INTERVAL {lateness}")).alias("_watermark"))
+    latest = revisions.groupBy(*WINDOW_KEY).agg(F.max_by("failures", "batch").alias("failures"))
+    return (latest.join(F.broadcast(watermark))  # one row
+            .select(*WINDOW_KEY, "failures", (F.col("window_end") <= F.col("_watermark")).alias("closed")))

@@ -48,11 +48,19 @@ def _write_lines(out: str, remember: str):
     them, so a batch replayed after a failure rewrites its own output.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         reason = F.coalesce(quarantine_reason(F.col("line"), F.col("parsed")), F.lit("none"))
-        lines = batch.withColumn("date", utc_day("ts")).withColumn("reason", reason).persist()
-        written = _written(batch.sparkSession, f"{out}/lines", LINE_SCHEMA).where(F.col("batch") < batch_id)
-        new = follow.unseen(lines, written, remember) if batch_id else lines
+        lines = batch.withColumn("date", utc_day("ts")).withColumn("reason", reason)
+        if batch_id:
+            lines = lines.persist()
+            written = spark.read.schema(LINE_SCHEMA).parquet(f"{out}/lines").where(F.col("batch") < batch_id)
+            new = follow.unseen(lines, written, remember)
+        else:
+            new = lines
+        # A day's lines go to some tasks, not to all, which keeps the number of files low.
+        tasks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
         (new.select(*ENTRY_COLUMNS, "collected_at", "date", "reason", F.lit(batch_id).alias("batch"))
+         .repartition("date", F.pmod("seq", F.lit(tasks)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date", "reason", "batch").parquet(f"{out}/lines"))
         lines.unpersist()
@@ -92,6 +100,7 @@ def run_follow_logs(spark: SparkSession, folder: str, out: str, glob: str | None
     if sources is not None:
         raw = raw.filter(F.col("source").isin(list(sources)))
     entries = parse_lines(follow.recent_lines(raw, remember))
+    _written(spark, f"{out}/lines", LINE_SCHEMA)  # so that there is a table to look lines up in
     return [_run(entries.writeStream.foreachBatch(_write_lines(out, remember))
                  .option("checkpointLocation", f"{out}/_checkpoints/entries"), once, every)]
 
@@ -127,20 +136,27 @@ def run_follow_unit(spark: SparkSession, folder: str, out: str, unit: str = "pdn
                   f"{out}/unit", f"{out}/_checkpoints/unit", once=once)
 
 
+def _write_windows(out: str):
+    """Batch writer for failure windows: each batch has a folder of its own and
+    replaces it, so a batch that is run again tells nothing twice."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/windows/batch={batch_id}")
+    return write
+
+
 def run_failure_windows(spark: SparkSession, folder: str, out: str, glob: str | None = None,
-                        size: str = "1 hour", slide: str | None = None,
-                        lateness: str = "3 days", once: bool = True,
+                        size: str = "1 hour", slide: str | None = None, once: bool = True,
                         every: str = "1 minute") -> StreamingQuery:
-    """Failure windows below ``out``, revised while the stream runs;
+    """Failure windows below ``out``, corrected while the stream runs;
     ``failure_windows_so_far`` reads them."""
-    windows = follow.failure_windows(follow.read_log_stream(spark, folder, glob), size, slide,
-                                     lateness)
-    return _start(windows, f"{out}/windows", f"{out}/_checkpoints/windows", once=once, every=every)
+    windows = follow.failure_windows(follow.read_log_stream(spark, folder, glob), size, slide)
+    return _run(windows.writeStream.outputMode("update").foreachBatch(_write_windows(out))
+                .option("checkpointLocation", f"{out}/_checkpoints/windows"), once, every)
 
 
-def failure_windows_so_far(spark: SparkSession, out: str) -> DataFrame:
-    """The valid row of every window that ``run_failure_windows`` has told of."""
-    return follow.latest_windows(_written(spark, f"{out}/windows", follow.WINDOW_SCHEMA))
+def failure_windows_so_far(spark: SparkSession, out: str, lateness: str = "3 days") -> DataFrame:
+    """Every window that ``run_failure_windows`` has told of, with its valid count."""
+    return follow.latest_windows(_written(spark, f"{out}/windows", follow.WINDOW_SCHEMA), lateness)
 
 
 def _await(queries):

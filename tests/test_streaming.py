@@ -59,13 +59,13 @@ def test_failure_windows_close_and_flush_equals_batch(spark):
     base = dt.datetime(2025, 11, 5, tzinfo=UTC)
     rows = [_line(i, base + dt.timedelta(minutes=17 * i)) for i in range(40)]
     _land(spark, landing, rows[:20])
-    q = jobs.run_failure_windows(spark, landing, out, lateness="1 hour")
+    q = jobs.run_failure_windows(spark, landing, out)
     q.awaitTermination()
     _land(spark, landing, rows[20:])
-    q = jobs.run_failure_windows(spark, landing, out, lateness="1 hour")
+    q = jobs.run_failure_windows(spark, landing, out)
     q.awaitTermination()
     batch = failed_passwords(ingest_entries(spark.read.parquet(landing)))
-    windows = jobs.failure_windows_so_far(spark, out)
+    windows = jobs.failure_windows_so_far(spark, out, "1 hour")
     # The newest failure, of minute 663, closes windows that end an hour before it.
     assert {r.window_end <= dt.datetime(2025, 11, 5, 10) for r in windows.where("closed").collect()} == {True}
     assert windows.where("not closed").count() > 0
@@ -129,24 +129,19 @@ def test_late_failures_correct_closed_windows_while_the_stream_runs(spark):
     base = dt.datetime(2025, 11, 5, tzinfo=UTC)
 
     def counts():
-        rows = jobs.failure_windows_so_far(spark, out).where("host = 'h0'").collect()
+        rows = jobs.failure_windows_so_far(spark, out, "1 hour").where("host = 'h0'").collect()
         return {r.window_start.day: (r.failures, r.closed) for r in rows}
 
     def run():
-        return jobs.run_failure_windows(spark, landing, out, lateness="1 hour", once=False, every="1 second")
+        return jobs.run_failure_windows(spark, landing, out, once=False, every="1 second")
 
     def settle(stream, rows):
         _land(spark, landing, rows)
-        # The second call waits for the batch that closes windows by the new watermark.
-        stream.processAllAvailable()
         stream.processAllAvailable()
 
     _land(spark, landing, [_line(0, base), _line(2, base)])
     stream = run()
     settle(stream, [_line(4, base + dt.timedelta(days=3))])
-    deadline = dt.datetime.now() + dt.timedelta(seconds=60)
-    while not counts().get(5, (0, False))[1] and dt.datetime.now() < deadline:
-        stream.processAllAvailable()
     assert counts() == {5: (2, True), 8: (1, False)}
     # Days late: one new failure, and a copy of one that was counted.
     settle(stream, [_line(6, base), _line(2, base)])
