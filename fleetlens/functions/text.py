@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -74,3 +75,9 @@ def glob_to_regex(glob: str) -> str:
         else:
             out.append(re.escape(ch))
     return "".join(out)
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` in the plan and evaluated once however often
+    ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -304,8 +304,9 @@ def dkim_key_age(files: DataFrame, as_of=END_OF_PERIOD, max_age_days: int = 180)
             .select("host", "domain", "mtime", is_current.alias("_current"),
                     F.when(is_current, F.regexp_extract("file", current_re, 1))
                     .otherwise(F.regexp_extract("file", archived_re, 1)).alias("selector"),
-                    F.when(is_archived, F.to_timestamp(F.regexp_extract("file", archived_re, 2),
-                                                       "yyyyMMdd-HHmmss")).alias("_stamp")))
+                    F.when(is_archived, F.try_to_timestamp(
+                        F.concat(F.regexp_extract("file", archived_re, 2), F.lit("Z")),
+                        F.lit("yyyyMMdd-HHmmssX"))).alias("_stamp")))
     agg = (keys.groupBy("host", "domain", "selector")
            .agg(F.max(F.col("_current").cast("int")).alias("_has_key"),
                 F.max(F.when(F.col("_current"), F.col("mtime"))).alias("key_mtime"),

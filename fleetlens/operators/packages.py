@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.versions import version_key
+
 
 def search_packages(packages: DataFrame, pattern: str = "amber",
                     installed: bool = True) -> DataFrame:
@@ -38,3 +40,26 @@ def package_version_spread(packages: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("version")).alias("versions"),
                  F.count_distinct("host").alias("hosts"))
             .filter(F.size("versions") >= 2))
+
+
+def _standing(key: Column, other: Column) -> Column:
+    return F.when(key < other, "older").when(key > other, "newer").when(key == other, "equal")
+
+
+def package_lag(packages: DataFrame) -> DataFrame:
+    """Installed packages against their upgrade candidate and against the newest
+    version in the fleet, by version order.
+
+    ``newest`` is over all hosts with the same backend and package name; of texts that
+    stand for the same version it is the smallest.  Versions are first reduced to one
+    row each per package, combined map-side, so a package that every host has is no
+    hot spot.
+    """
+    known = (packages.filter(F.col("installed") & F.col("version").isNotNull())
+             .withColumn("_key", version_key(F.col("backend"), F.col("version"))))
+    newest = (known.groupBy("backend", "name", "_key").agg(F.min("version").alias("version"))
+              .groupBy("backend", "name").agg(F.max_by("version", "_key").alias("newest"), F.max("_key").alias("_top")))
+    return (known.join(newest, ["backend", "name"])
+            .select("host", "backend", "name", "version", "candidate",
+                    _standing(F.col("_key"), version_key(F.col("backend"), F.col("candidate"))).alias("to_candidate"),
+                    "newest", _standing(F.col("_key"), F.col("_top")).alias("to_newest")))

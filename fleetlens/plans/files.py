@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.operators import diffs
 from fleetlens.operators import files as ops
 from fleetlens.operators import inventory as inv
 from fleetlens.operators import network as net
@@ -120,3 +121,7 @@ def dkim_publication_check(spark: SparkSession, root: str) -> DataFrame:
 
 def dkim_key_age(spark: SparkSession, root: str, **options) -> DataFrame:
     return ops.dkim_key_age(_f(spark, root), **options)
+
+
+def config_diff(spark: SparkSession, root: str) -> DataFrame:
+    return diffs.config_diff(read_table(spark, root, CAPTURES))

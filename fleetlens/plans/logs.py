@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import utc_day
 from fleetlens.operators import logs as ops
-from fleetlens.operators import security, web
+from fleetlens.operators import blocklists, security, web
+from fleetlens.plans.common import materialize
 from fleetlens.sources import firewall
 from fleetlens.session import new_work_dir
 from fleetlens.sources.logs import (ENTRY_COLUMNS, LOG_KEY, distinct_keys, ingest_entries, is_readable,
@@ -215,11 +216,35 @@ def distinct_attackers_approx(spark: SparkSession, root: str, ingested: str | No
     return security.distinct_attackers_approx(_failures(spark, root, ingested))
 
 
-def unblocked_attackers(spark: SparkSession, root: str, ingested: str | None = None) -> DataFrame:
+def _block_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Host and address of all block lists, as written."""
     captures = read_table(spark, root, CAPTURES)
-    blocked = (firewall.blocked_addresses(captures).select("host", "address")
-               .unionByName(firewall.dropped_sources(captures).select("host", "address")))
-    return security.unblocked_attackers(_failures(spark, root, ingested), blocked)
+    return (firewall.blocked_addresses(captures).select("host", "address")
+            .unionByName(firewall.dropped_sources(captures).select("host", "address")))
+
+
+def unblocked_attackers(spark: SparkSession, root: str, ingested: str | None = None) -> DataFrame:
+    return security.unblocked_attackers(_failures(spark, root, ingested), _block_rules(spark, root))
+
+
+def blocklist_coverage(spark: SparkSession, root: str, ingested: str | None = None) -> DataFrame:
+    """What each firewall rule covers, as written by the coverage job."""
+    paths = write_blocklist_coverage(spark, root, new_work_dir(spark, "blocklist_coverage"), ingested)
+    return spark.read.parquet(paths["coverage"])
+
+
+def write_blocklist_coverage(spark: SparkSession, root: str, out: str, ingested: str | None = None) -> dict[str, str]:
+    """Coverage job: what each rule covers, the attackers that are covered with their
+    rules, and rules that can't be read, each written below ``out``.  Returns the locations."""
+    rules = materialize(spark, blocklists.read_rules(_block_rules(spark, root).withColumnRenamed("address", "rule")),
+                        "blocklist_coverage", "rules")
+    failures = _failures(spark, root, ingested)
+    tables = {"coverage": blocklists.blocklist_coverage(failures, rules),
+              "attackers": blocklists.covered_attackers(failures, rules),
+              "unreadable": rules.filter("first is null").select("host", "rule")}
+    for name, table in tables.items():
+        table.write.mode("errorifexists").parquet(f"{out}/{name}")
+    return {name: f"{out}/{name}" for name in tables}
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:

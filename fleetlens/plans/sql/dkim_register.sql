@@ -2,7 +2,8 @@ WITH t AS ({_dkimtables}),
 req AS (SELECT c.host, c.seq, c.args[1] AS domain, coalesce(c.args[2], 'mail') AS selector
         FROM (SELECT host, seq, any_value(args) AS args FROM admin_commands WHERE command = 'dkim_add'
               GROUP BY host, seq) c
-        WHERE c.host IN (SELECT host FROM t) AND c.args[1] IS NOT NULL),
+        WHERE c.host IN (SELECT host FROM captures
+          WHERE source IN ('dkim_keytable', 'dkim_signingtable', 'dkim_trustedhosts')) AND c.args[1] IS NOT NULL),
 wanted AS (
   SELECT DISTINCT host, 'key' AS tbl, selector || '._domainkey.' || domain AS k,
          domain || ':' || selector || ':/etc/opendkim/keys/' || domain || '/' || selector || '.private' AS v FROM req

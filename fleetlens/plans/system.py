@@ -132,6 +132,10 @@ def recent_logins(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return login_ops.recent_logins(read_table(spark, root, LOGIN_HISTORY), n)
 
 
+def login_concurrency(spark: SparkSession, root: str) -> DataFrame:
+    return login_ops.login_concurrency(read_table(spark, root, LOGIN_HISTORY))
+
+
 def read_services(spark: SparkSession, root: str) -> DataFrame:
     return svc_src.read_services(_c(spark, root))
 
@@ -158,3 +162,7 @@ def upgradable_packages(spark: SparkSession, root: str) -> DataFrame:
 
 def package_version_spread(spark: SparkSession, root: str) -> DataFrame:
     return pkg.package_version_spread(pkg_src.read_packages(_c(spark, root)))
+
+
+def package_lag(spark: SparkSession, root: str) -> DataFrame:
+    return pkg.package_lag(pkg_src.read_packages(_c(spark, root)))
