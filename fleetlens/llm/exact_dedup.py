@@ -11,33 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fleetlens.llm.common import stored
+from fleetlens.operators.joins import may_be_among
 from fleetlens.tables import read_table
 
 #: Characters at the start of a text that are compared in the second step.
 HEAD = 64
-#: Bits of a filter. It has at most one row of two numbers for every 64 bits.
-FILTER_BITS = 1 << 25
 
 
 def _repeated(rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.groupBy(*key).count().where("count > 1").select(*key)
 
 
-def _may_be_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``rows`` with ``maybe``: false only if their key is not among ``keys``.
-
-    Every key sets one bit, in words of 64.  A row that shares a bit with another
-    key is looked at once more than needed, which changes no result.
-    """
-    slot = F.pmod(F.xxhash64(*keys.columns), F.lit(FILTER_BITS))
-    words = (keys.select(slot.alias("__slot")).groupBy(F.expr("__slot div 64").alias("__word"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(__slot % 64 as int)))").alias("__bits")))
-    found = rows.withColumn("__slot", slot).withColumn("__word", F.expr("__slot div 64"))
-    return (found.join(F.broadcast(words), "__word", "left")
-            .withColumn("maybe", F.expr("coalesce(getbit(__bits, cast(__slot % 64 as int)) = 1, false)"))
-            .drop("__word", "__slot", "__bits"))
-
-
 def exact_duplicates(docs: DataFrame, *carried: Column) -> DataFrame:
     """Rows (doc_id, keep_id, group_size, kept) and the columns ``carried``, one for
     each document.
@@ -54,11 +38,11 @@ def exact_duplicates(docs: DataFrame, *carried: Column) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     length, head = F.octet_length(text).alias("__length"), F.xxhash64(F.substring(text, 1, HEAD)).alias("__head")
     heads = stored(docs.select(length, head), "text-heads")
-    open_heads = _may_be_among(heads, _repeated(heads, ["__length"])).where("maybe")
+    open_heads = may_be_among(heads, _repeated(heads, ["__length"])).where("maybe")
     same_heads = stored(_repeated(open_heads, ["__length", "__head"]), "text-heads-repeated")
     read = docs.select(F.col("doc_id"), text.alias("__text"), length, head,
                        F.struct(F.lit(0).alias("__none"), *carried).alias("__carried"))
-    rows = stored(_may_be_among(read, same_heads).select(
+    rows = stored(may_be_among(read, same_heads).select(
         "doc_id", F.monotonically_increasing_id().alias("__row"),
         F.when(F.col("maybe"), F.unhex(F.sha2("__text", 256))).alias("__digest"), "__carried"), "text-digests")
     # Stored, so that the join deals both sides out itself and can split a hot group.

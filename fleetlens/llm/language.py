@@ -32,8 +32,10 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def letters_only(text: str | None) -> str:
-    """A text in lower case with one space for whatever is not a letter."""
-    return _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    """A text in lower case with one space for digits, marks and spaces, or nothing if
+    that leaves no letter but, say, fractions."""
+    found = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    return found if any(map(str.isalpha, found)) else ""
 
 
 def learn_dictionaries(labelled: DataFrame, size: int = DICTIONARY_BYTES) -> dict[str, bytes]:

@@ -9,6 +9,7 @@ the counts of words grow with the corpus and stay spread over the tasks.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -133,13 +134,26 @@ def learn_surprise(trusted: DataFrame) -> np.ndarray:
     return np.clip(-np.log2(np.maximum(chance, 1e-30)) * STEPS, 0, 255).astype(np.uint8)
 
 
-def speller(surprise: Broadcast) -> Callable[[], Callable[[str], np.ndarray]]:
-    """In a task, gives the function from a text to the bits of each character."""
+def learn_halves(trusted: DataFrame) -> list[np.ndarray]:
+    """Surprise of every gram by either half of the trusted texts, which a checksum
+    of the text decides, so that copies fall into one half."""
+    half = F.crc32(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")) % 2
+    return [learn_surprise(trusted.where(half == part)) for part in (0, 1)]
+
+
+def speller(halves: Broadcast) -> Callable[[], Callable[[str], np.ndarray]]:
+    """In a task, gives the function from a text to the bits of each character and of the
+    space after it.
+
+    A text is judged by the half that it doesn't fall into.  So no trusted text is
+    judged by a model that has learned from it, and thresholds hold for others too.
+    """
     def ready():
-        table, bits = character_classes(), surprise.value
+        table, tables = character_classes(), halves.value
 
         def spelled(text: str) -> np.ndarray:
-            runs = np.concatenate(list(grams(text, table)))
+            bits = tables[1 - zlib.crc32(text.encode("utf-8", "replace")) % 2]
+            runs = np.concatenate(list(grams(text + " ", table)))
             return bits[runs] / STEPS + np.where(runs % CLASSES == CLASSES - 1, OTHER_BITS, 0)
         return spelled
     return ready
@@ -164,7 +178,7 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, kept_share: float = K
         "trusted", F.coalesce("trusted", F.lit(False)))
     if trusted is ids:  # A shuffle may deal rows out in another order each time.
         docs = stored(docs, "trusted-marked")
-    surprise = docs.sparkSession.sparkContext.broadcast(learn_surprise(docs.where("trusted")))
+    surprise = docs.sparkSession.sparkContext.broadcast(learn_halves(docs.where("trusted")))
     bits = surprise_of_texts(docs, speller(surprise))
     per_char = {name: F.when(F.sum(size) > 0, F.pow(F.lit(2.0), F.sum(total) / F.sum(size))).alias(name)
                 for name, total, size in (("perplexity", "bits", "chars"), ("spelling", "spelled", "letters"))}

@@ -51,7 +51,8 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def read_words(texts: list[str], hashes: RunHashes, spelling=None) -> Words:
-    """Words of some texts; ``spelling`` gives the bits of each character."""
+    """Words of some texts; ``spelling`` gives the bits of each character of a text, and of
+    the space after it."""
     joined = "\n".join(texts) + "\n"
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
     space, alone = np.isin(codes, [ord(c) for c in SPACES]), codes >= UNSPACED
@@ -64,7 +65,7 @@ def read_words(texts: list[str], hashes: RunHashes, spelling=None) -> Words:
     text = np.searchsorted(firsts, starts, "right") - 1
     spelled = np.zeros(len(starts))
     if spelling is not None:
-        sums = np.append(0, np.cumsum(spelling(joined)))
+        sums = np.append(0, np.cumsum(np.concatenate([spelling(t) for t in texts])))
         spelled = sums[ends + ~alone[starts]] - sums[starts]
     key, text = np.insert(key, at, START), np.insert(text, at, np.arange(len(texts)))
     pair = _mixed(np.append(START, key[:-1]) * np.uint64(0x9E3779B97F4A7C15) + key)
@@ -254,7 +255,7 @@ def surprise_of_texts(docs: DataFrame, spelling) -> DataFrame:
     of their ``letters`` and the space after each word, and ``shunned`` tells how clearly trusted texts avoid a word.
 
     ``spelling`` returns, in a task, the function that gives the bits of each
-    character of a text.  ``docs`` is read twice and must come in the same order.
+    character of a text and of the space after it.  ``docs`` is read twice and must come in the same order.
     """
     docs = docs.select("doc_id", F.col("lang").cast("string"), "trusted", F.col("text").cast("string"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.llm.exact_dedup import exact_duplicates
+from fleetlens.llm.language import letters_only
 from fleetlens.llm.periodic_runs import find_runs, periodic_runs, run_digests
 from fleetlens.llm.resampling import numbered, resample
 
@@ -141,6 +142,10 @@ def test_repeated_phrases_collapse(spark):
     assert none.runs_sha256 == none.collapsed_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_fractions_and_powers_are_no_letters():
+    assert letters_only("½ ² 12 -") == letters_only(None) == "" and letters_only("½ Öl, 2²") == "½ öl ²"
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     assert exact_duplicates(none).count() == resample(none, docs).count() == periodic_runs(none).count() == 0
