@@ -105,7 +105,9 @@ def permission_drift(files: DataFrame, accounts: DataFrame) -> DataFrame:
             .select("host", "path", F.lit("dkim").alias("rule"),
                     F.when(is_dir, "700").otherwise("600").alias("expected_mode"), "mode",
                     F.lit("opendkim").alias("expected_owner"), "owner"))
-    chroot = accounts.filter(F.col("home").startswith("/srv/backup/")).select("host", "name", "home")
+    # Of accounts that share a home, the first by name owns its data.
+    chroot = (accounts.filter(F.col("home").startswith("/srv/backup/"))
+              .groupBy("host", "home").agg(F.min("name").alias("name")))
     home = (fs.join(chroot.withColumnRenamed("home", "path"), ["host", "path"])
             .select("host", "path", F.lit("chroot_home").alias("rule"),
                     F.lit("755").alias("expected_mode"), "mode",
