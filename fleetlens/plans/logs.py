@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import utc_day
 from fleetlens.operators import logs as ops
-from fleetlens.operators import blocklists, security, web
+from fleetlens.operators import blocklists, security, templates, web
 from fleetlens.plans.common import materialize
 from fleetlens.sources import firewall
 from fleetlens.session import new_work_dir
@@ -295,3 +295,7 @@ def mail_senders(spark: SparkSession, root: str, ingested: str | None = None) ->
 
 def new_log_messages(spark: SparkSession, root: str, ingested: str | None = None, **options) -> DataFrame:
     return ops.new_log_messages(entries(spark, root, ingested=ingested), **options)
+
+
+def log_templates(spark: SparkSession, root: str, ingested: str | None = None, **options) -> DataFrame:
+    return templates.log_templates(entries(spark, root, ingested=ingested), **options)

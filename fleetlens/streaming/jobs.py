@@ -8,24 +8,26 @@ back, so a run is a complete, restartable catch-up of the landed data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetlens.functions.text import utc_day
+from fleetlens.operators.guesses import login_events
 from fleetlens.operators.logs import FAILED_PASSWORD, SUBJECT_MARK, failed_passwords
 from fleetlens.session import new_work_dir
 from fleetlens.sources.logs import ENTRY_COLUMNS, LOG_KEY, parse_lines, quarantine_reason
-from fleetlens.streaming import alerts, follow
-from fleetlens.tables import LOG_LINES, table_path
+from fleetlens.streaming import alerts, follow, guesses, silence
+from fleetlens.tables import AUTH_LINES, LOG_LINES, MACHINES, read_table, table_path
 
 
-def landed(root: str) -> str:
-    """The collected log lines as a path pattern, which a stream accepts for
+def landed(root: str, table: str = LOG_LINES) -> str:
+    """A table of collected lines as a path pattern, which a stream accepts for
     one file as well as for a folder of files."""
-    folder, name = table_path(root, LOG_LINES).rsplit("/", 1)
+    folder, name = table_path(root, table).rsplit("/", 1)
     return f"{folder}/{{{name}}}"
 
 
@@ -217,3 +219,47 @@ def attack_alerts(spark: SparkSession, root: str, threshold: int = 5, window: st
     out = new_work_dir(spark, "attack_alerts")
     _await([run_attack_alerts(spark, landed(root), out, threshold, window)])
     return alerts.current_alerts(_written(spark, f"{out}/alerts", alerts.ALERT_SCHEMA))
+
+
+def run_login_alerts(spark: SparkSession, folders: Mapping[str, str], out: str, threshold: int = 5,
+                     window: str = "1 day", once: bool = True, every: str = "1 minute") -> StreamingQuery:
+    """Alerts on logins after failed passwords from the same address, raised and corrected
+    with each batch below ``out``; ``guesses.current_guesses`` reads them.
+
+    ``folders`` has the name and landing folder of each table of lines; lines of different
+    tables are never copies of each other."""
+    wanted = F.col("line").contains(FAILED_PASSWORD) | F.col("line").contains("Accepted ")
+    lines = reduce(DataFrame.unionByName, [follow.read_log_stream(spark, folder).where(wanted)
+                                           .withColumn("log", F.lit(name)) for name, folder in folders.items()])
+    seconds = spark.range(1).select(F.expr(f"unix_seconds(timestamp_seconds(0) + INTERVAL {window})")).first()[0]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        writer(login_events(parse_lines(batch)), batch_id)
+    writer = guesses.guess_writer(out, threshold, seconds)
+    return _run(lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/guesses"),
+                once, every)
+
+
+def follow_login_after_failures(spark: SparkSession, root: str, threshold: int = 5,
+                                window: str = "1 day") -> DataFrame:
+    """Logins from addresses that failed passwords anywhere in the fleet shortly before."""
+    out = new_work_dir(spark, "follow_login_after_failures")
+    tables = {name: landed(root, name) for name in (LOG_LINES, AUTH_LINES)}
+    _await([run_login_alerts(spark, tables, out, threshold, window)])
+    return guesses.current_guesses(_written(spark, f"{out}/alerts", guesses.GUESS_SCHEMA))
+
+
+def run_silence_alerts(spark: SparkSession, folder: str, hosts: DataFrame, out: str, quiet: str = "12 hours",
+                       once: bool = True, every: str = "1 minute") -> StreamingQuery:
+    """Alerts on hosts that send nothing for longer than ``quiet``, told below ``out``;
+    ``silence.current_silences`` reads them.  ``hosts`` are those that should send."""
+    signs = follow.read_log_stream(spark, folder).select("host", "collected_at")
+    return _run(signs.writeStream.foreachBatch(silence.silence_writer(out, hosts, quiet))
+                .option("checkpointLocation", f"{out}/_checkpoints/silence"), once, every)
+
+
+def silent_hosts(spark: SparkSession, root: str, quiet: str = "12 hours") -> DataFrame:
+    """Times in which a host sent no log lines, past ones and those that last."""
+    out = new_work_dir(spark, "silent_hosts")
+    _await([run_silence_alerts(spark, landed(root), read_table(spark, root, MACHINES), out, quiet)])
+    return silence.current_silences(_written(spark, f"{out}/notices", silence.NOTICE_SCHEMA))
