@@ -43,3 +43,9 @@ def word_count(text: Column) -> Column:
 def byte_count(text: Column) -> Column:
     """UTF-8 length of a text, 0 for null."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+
+
+def document_key(doc_id: str, text: str) -> Column:
+    """The doc_id, or for null a number above those in use that the text decides."""
+    of_text = F.shiftrightunsigned(F.xxhash64(text), 2) + F.lit(1 << 62)
+    return F.coalesce(F.col(doc_id).cast("long"), of_text)

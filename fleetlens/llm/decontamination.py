@@ -11,6 +11,8 @@ enough to hold the needed share of it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fleetlens.llm.common import small_side, stored
@@ -22,18 +24,30 @@ CONTAINMENT = 0.8
 MINIMA = 12
 
 
-def shingles(text: Column, width: int = SHINGLE_WORDS) -> Column:
-    """Distinct hashes of runs of ``width`` words, in lower case and without
-    punctuation; a text of fewer words has one shingle of all, and none without
-    words."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+def _words(text: Column) -> Column:
+    """Words in lower case and without punctuation."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def shingles(text: Column, widths: Sequence[int] = (SHINGLE_WORDS,)) -> Column:
+    """Distinct hashes of all runs of as many words as ``widths`` tell."""
+    def runs(words: Column, width: int) -> Column:
+        return F.when(F.size(words) >= width, F.transform(
+            F.sequence(F.lit(1), F.size(words) - width + 1),
+            lambda i: F.xxhash64(*[F.element_at(words, (i + j).cast("int")) for j in range(width)])
+        )).otherwise(F.array().cast("array<bigint>"))
     # Lambda variables of an outer transform keep the split from being repeated.
-    runs = F.transform(F.array(words), lambda w: F.when(
-        F.size(w) >= width,
-        F.transform(F.sequence(F.lit(1), F.size(w) - width + 1),
-                    lambda i: F.xxhash64(*[F.element_at(w, (i + j).cast("int")) for j in range(width)]))
-    ).when(F.size(w) > 0, F.array(F.xxhash64(w))).otherwise(F.array().cast("array<bigint>")))
-    return F.coalesce(F.array_distinct(F.element_at(runs, 1)), F.array().cast("array<bigint>"))
+    found = F.transform(F.array(_words(text)), lambda w: F.concat(*[runs(w, n) for n in widths]))
+    return F.coalesce(F.array_distinct(F.element_at(found, 1)), F.array().cast("array<bigint>"))
+
+
+def item_shingles(items: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
+    """Rows (item_id, width, item_shingles) of items with words.  An item of fewer than
+    ``width`` words has one shingle, of all of them."""
+    own = F.least(F.size(_words(F.col("text"))), F.lit(width))
+    by_width = F.coalesce(*[F.when(F.col("width") == n, shingles(F.col("text"), [n])) for n in range(1, width + 1)])
+    return (items.select("item_id", "text", own.alias("width")).where("width > 0")
+            .select("item_id", "width", by_width.alias("item_shingles")))
 
 
 def _size_class(n: Column) -> Column:
@@ -62,24 +76,26 @@ def contaminated(docs: DataFrame, items: DataFrame, containment: float = CONTAIN
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``;
     other columns are ignored.  ``contained`` is the exact share of the item's
     distinct five-word shingles found in the document, at least ``containment``.
-    Null and empty texts match nothing.  Items of fewer than five words match
-    documents of just those words.  Rows that repeat an id are compared one by
-    one, and the best match counts.
+    Null and empty texts match nothing.  An item of fewer than five words matches
+    every document in which they follow each other.  Rows that repeat an id are
+    compared one by one, and the best match counts; null is an id like any other.
     """
-    indexed = stored(items.select("item_id", shingles(F.col("text")).alias("item_shingles"))
-                     .where(F.size("item_shingles") > 0), "benchmark-shingles")
+    indexed = stored(item_shingles(items), "benchmark-shingles")
+    widths = sorted(r["width"] for r in indexed.select("width").distinct().collect())  # at most five
+    if not widths:
+        widths = [SHINGLE_WORDS]
     probes = stored(item_minima(indexed, containment, minima), "benchmark-minima")
-    hashed = docs.select("doc_id", shingles(F.col("text")).alias("doc_shingles"))
+    hashed = docs.select("doc_id", shingles(F.col("text"), widths).alias("doc_shingles"))
     found = (hashed.select("doc_id", _size_class(F.size("doc_shingles")).alias("doc_class"),
                            F.explode("doc_shingles").alias("shingle"))
              .join(small_side(probes), "shingle")
              .where("doc_class >= least_class")
              .select("doc_id", "item_id").distinct())
-    candidates = stored(found, "benchmark-candidates")
+    candidates = stored(found.withColumnsRenamed({"doc_id": "found_in", "item_id": "found_item"}), "benchmark-candidates")
     held = F.size(F.array_intersect("item_shingles", "doc_shingles")) / F.size("item_shingles")
-    texts = docs.select("doc_id", "text").join(small_side(candidates), "doc_id")
-    return (texts.select("doc_id", "item_id", shingles(F.col("text")).alias("doc_shingles"))
-            .join(indexed, "item_id")
+    texts = docs.select("doc_id", "text").join(small_side(candidates), F.col("doc_id").eqNullSafe(F.col("found_in")))
+    return (texts.select("doc_id", "found_item", shingles(F.col("text"), widths).alias("doc_shingles"))
+            .join(indexed, F.col("item_id").eqNullSafe(F.col("found_item")))
             .groupBy("doc_id", "item_id").agg(F.max(held).alias("contained"))
             .where(F.col("contained") >= containment))
 

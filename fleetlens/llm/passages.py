@@ -24,7 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from fleetlens.llm.common import stored
+from fleetlens.llm.common import document_key, stored
 
 #: Window starts that are hashed at a time, which bounds memory on long texts.
 CHUNK = 1 << 18
@@ -144,8 +144,12 @@ class Search:
 
 
 def with_text_id(docs: DataFrame) -> DataFrame:
-    """doc_id, text and a hash of the text that tells rows of one doc_id apart."""
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("text_id"),
+    """doc_id, text and a hash of the text that tells rows of one doc_id apart.
+
+    Rows without a doc_id get one that is larger than others, by their text;
+    ``given_id`` is still null for them."""
+    return docs.select(document_key("doc_id", "text").alias("doc_id"), F.col("doc_id").alias("given_id"),
+                       F.hash("text").alias("text_id"),
                        F.col("text").cast("string").cast("binary").alias("text"))
 
 

@@ -66,6 +66,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS) -> Dat
 
     Passages are judged on the texts as given.  Kept words are joined by one
     space.  A null text has no words; every input row gives one row.
+    Rows without a doc_id count as documents with larger ids than all others.
     """
     texts = with_text_id(docs)
     joined = texts.join(repeated_passages(docs, length), ["doc_id", "text_id"], "left")
@@ -79,7 +80,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS) -> Dat
             gone = covered(spans, length, len(words))
             out.append((len(words), int(gone.sum()), b" ".join(compress(words, ~gone)).decode()))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
-    return joined.select("doc_id", keep("text", "ranges").alias("out")).select("doc_id", "out.*")
+    return (joined.select(F.col("given_id").cast("bigint").alias("doc_id"), keep("text", "ranges").alias("out"))
+            .select("doc_id", "out.*"))
 
 
 def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -91,6 +91,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = WINDOW_BYTES, keep_fi
 
     Strings are judged on the texts as given.  ``n_spans`` counts maximal removed
     runs.  A null text is empty; every input row gives one row.
+    Rows without a doc_id count as documents with larger ids than all others.
     """
     texts = with_text_id(docs)
     joined = texts.join(repeated_strings(docs, length, keep_first), ["doc_id", "text_id"], "left")
@@ -105,7 +106,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = WINDOW_BYTES, keep_fi
             runs = int((np.diff(np.append(False, gone).astype(np.int8)) == 1).sum())
             out.append((len(octets), int(gone.sum()), runs, octets[~gone].tobytes()))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])
-    return joined.select("doc_id", keep("text", "ranges").alias("out")).select("doc_id", "out.*")
+    return (joined.select(F.col("given_id").cast("bigint").alias("doc_id"), keep("text", "ranges").alias("out"))
+            .select("doc_id", "out.*"))
 
 
 def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
