@@ -3,7 +3,9 @@
 The counts of the model grow with the corpus, so no task holds all of them.
 Neighbouring documents form a block, and the distinct words and pairs of a block
 are sent as sorted hashes to shards.  A shard adds up how often trusted text has
-each of them and answers every block, where its texts are then scored.
+each of them and answers every block, where its texts are then scored.  The larger
+a block, the fewer keys are sent for the same text; its texts are read in groups, so
+that a task holds the distinct keys of a block but the single words of one group.
 """
 
 from __future__ import annotations
@@ -20,14 +22,17 @@ from pyspark.sql import DataFrame, functions as F
 from fleetlens.llm.common import SPACES
 from fleetlens.llm.passages import RunHashes
 
-#: Characters that are read at a time, in a block, and for each shard of counts.
-PIECE, BLOCK, SHARD = 1 << 20, 1 << 22, 1 << 22
+#: Characters that are read at a time, and bytes of text in a block.
+PIECE, BLOCK = 1 << 20, 1 << 25
 #: Share of words that the model expects to be new, and to be spelled letter by letter.
 NEW_WORDS = 0.1
 #: A word's followers weigh as much as its successor's own frequency from so many on.
 PAIR_WEIGHT = 20
-#: Bits of a key within its shard.  About one new pair in a thousand meets another's key.
-KEY_BITS = 28
+#: Bits of a key within its range, and bytes of text for each range.  About one new pair in a
+#: thousand meets another's key.
+KEY_BITS, RANGE = 28, 1 << 22
+#: Bits of a key within its shard, which has four ranges.
+SHARD_BITS = KEY_BITS + 2
 #: Keys of the number of all words and of the start of a text.
 ALL_WORDS, START = np.uint64(0), np.uint64(1)
 #: From here on, scripts mostly have no spaces; each character is a word.
@@ -55,7 +60,9 @@ def read_words(texts: list[str], hashes: RunHashes, spelling=None) -> Words:
     the space after it."""
     joined = "\n".join(texts) + "\n"
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-    space, alone = np.isin(codes, [ord(c) for c in SPACES]), codes >= UNSPACED
+    alone, space = codes >= UNSPACED, np.zeros(len(codes), bool)
+    for char in SPACES:
+        space |= codes == ord(char)
     begin = ~space & (np.append(True, (space | alone)[:-1]) | alone)
     starts, stops = np.flatnonzero(begin), np.flatnonzero(begin | space)
     ends = stops[np.searchsorted(stops, starts, "right")]
@@ -72,10 +79,10 @@ def read_words(texts: list[str], hashes: RunHashes, spelling=None) -> Words:
     return Words(key, pair, text, np.insert(spelled, at, 0), np.insert(ends - starts, at, 0))
 
 
-def placed(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Shard of each key in the high half, and ``KEY_BITS`` of the key in the low half."""
-    half = np.uint64(32)
-    return ((keys >> half) * np.uint64(shards) >> half) << half | keys & np.uint64((1 << KEY_BITS) - 1)
+def placed(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """Range of each key, followed by ``KEY_BITS`` of the key."""
+    half, bits = np.uint64(32), np.uint64(KEY_BITS)
+    return ((keys >> half) * np.uint64(ranges) >> half) << bits | keys & np.uint64((1 << KEY_BITS) - 1)
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -108,7 +115,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple
         for doc_id, lang, trusted, text in zip(*(c.to_pylist() for c in batch.columns)):
             for piece in _pieces(text or ""):
                 held.append((row, doc_id, lang, trusted, piece))
-                size += len(piece) + 1
+                size += len(piece.encode("utf-8", "replace")) + 1
                 if size >= BLOCK:
                     yield block, held
                     block, held, size = block + 1, [], 0
@@ -128,44 +135,61 @@ def _groups(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
     yield begin, texts[begin:]
 
 
-def _block_words(texts: list[str], spelling=None) -> Words:
-    hashes = RunHashes(2 * PIECE + len(texts))
-    parts = [(begin, read_words(group, hashes, spelling)) for begin, group in _groups(texts)]
-    return Words(*(np.concatenate([p[i] + begin if i == 2 else p[i] for begin, p in parts]) for i in range(5)))
+def _placed_keys(words: Words, ranges: int) -> np.ndarray:
+    """Keys of the number of all words, of each word and of each pair."""
+    return placed(np.concatenate([[ALL_WORDS], words.key, words.pair]), ranges)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted values without repeats; for whole numbers faster than by hashing."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
 def _texts_with(words: Words, at: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of words, once for each trusted text and for each other text with them."""
     place, size = at[1:len(words.key) + 1], int(at.max()) + 1
-    return tuple(np.unique(words.text[own].astype(np.int64) * size + place[own]) % size for own in (good, ~good))
+    return tuple(_distinct(words.text[own].astype(np.int64) * size + place[own]) % size for own in (good, ~good))
+
+
+def _counted(words: Words, good: np.ndarray, ranges: int) -> list[np.ndarray]:
+    """Distinct keys of a group, and three numbers for each: how often its trusted texts
+    repeat the key, and for words how many trusted and how many other texts have it.
+
+    A pair counts as repeated each time, a word each time but the first in a text.
+    """
+    keys, at = np.unique(_placed_keys(words, ranges), return_inverse=True)
+    total = np.concatenate([[(good & (words.key != START)).sum()], good, good])
+    texts, others = (np.bincount(x, minlength=len(keys)) for x in _texts_with(words, at, good))
+    return [keys, *(x.astype(np.uint32) for x in (np.bincount(at, total, len(keys)) - texts, texts, others))]
+
 
+def _ask(ranges: int):
+    """Rows for each shard: the keys of a block with their numbers."""
+    edges = np.arange((ranges - 1 >> SHARD_BITS - KEY_BITS) + 2, dtype=np.uint64) << np.uint64(SHARD_BITS)
 
-def _ask(shards: int):
-    """Rows for each shard: the keys of a block, their counts in its trusted texts, and
-    for words the numbers of trusted and of other texts."""
     def rows(batches):
         for block, held in _blocks(batches):
-            words = _block_words([h[-1] for h in held])
-            good = np.array([h[3] for h in held])[words.text]
-            keys, at = np.unique(placed(np.concatenate([[ALL_WORDS], words.key, words.pair]), shards),
-                                 return_inverse=True)
-            total = np.concatenate([[(good & (words.key != START)).sum()], good, good])
-            counts = np.bincount(at, total, len(keys))
-            texts, others = (np.bincount(x, minlength=len(keys)) for x in _texts_with(words, at, good))
-            shard = (keys >> np.uint64(32)).astype(np.int64)
-            edges = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1], [True]]))
-            data = [pack(np.diff(keys[a:b] & np.uint64(0xFFFFFFFF), prepend=np.uint64(0)), counts[a:b],
-                         texts[a:b], others[a:b])
-                    for a, b in zip(edges, edges[1:])]
+            hashes, trusted, found = RunHashes(2 * PIECE + len(held)), np.array([h[3] for h in held]), []
+            for begin, texts in _groups([h[-1] for h in held]):
+                words = read_words(texts, hashes)
+                found.append(_counted(words, trusted[begin:][words.text], ranges))
+            cuts, sent = [np.searchsorted(f[0], edges) for f in found], []
+            for shard, first in enumerate(edges[:-1]):
+                keys, *numbers = (np.concatenate([f[i][c[shard]:c[shard + 1]] for f, c in zip(found, cuts)])
+                                  for i in range(4))
+                if len(keys):
+                    keys, at = np.unique(keys, return_inverse=True)
+                    sent.append((shard, len(keys), pack(np.diff(keys - first, prepend=np.uint64(0)),
+                                                        *(np.bincount(at, x) for x in numbers))))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(data), block)), pa.array(shard[edges[:-1]].astype(np.int32)),
-                 pa.array(np.diff(edges).astype(np.int32)), pa.array(data, pa.binary())],
-                ["block", "shard", "n", "data"])
+                [pa.array([block] * len(sent), pa.int64()), *(pa.array(c, t) for c, t in zip(
+                    zip(*sent), (pa.int32(), pa.int32(), pa.binary())))], ["block", "shard", "n", "data"])
     return rows
 
 
 def _answer(asked: pd.DataFrame) -> pd.DataFrame:
-    """How often trusted text has each key that the blocks sent to a shard."""
+    """The sums over all blocks for each key that a block sent to a shard."""
     read = [unpack(data, n, 4) for data, n in zip(asked["data"], asked["n"])]
     keys, at = np.unique(np.concatenate([np.cumsum(r[0], dtype=np.uint32) for r in read]), return_inverse=True)
     sums = [np.minimum(np.bincount(at, np.concatenate([r[i] for r in read]), len(keys)), 2 ** 32 - 1)[at]
@@ -228,23 +252,28 @@ def shunned(words: Words, trusted: np.ndarray, at: np.ndarray, texts: np.ndarray
     return most
 
 
-def _score(shards: int, spelling):
+def _score(ranges: int, spelling):
     def scored(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("shard")
         texts = pa.ipc.open_stream(rows["data"].iloc[0]).read_all().to_pydict()
-        said = texts.pop("text")
-        words = _block_words(said, spelling())
-        keys, at = np.unique(placed(np.concatenate([[ALL_WORDS], words.key, words.pair]), shards), return_inverse=True)
-        counts, good, others = np.concatenate(
-            [unpack(d, n, 3) for d, n in zip(rows["data"].iloc[1:], rows["n"].iloc[1:])], axis=1)
-        if rows["shard"].iloc[0] != -1 or len(counts) != len(keys):
+        said, trusted = texts.pop("text"), np.array(texts["trusted"])
+        hashes, spelled = RunHashes(2 * PIECE + len(said)), spelling()
+        keys = _distinct(np.concatenate([_distinct(_placed_keys(read_words(group, hashes), ranges))
+                                         for _, group in _groups(said)]))
+        answers = np.concatenate([unpack(d, n, 3) for d, n in zip(rows["data"].iloc[1:], rows["n"].iloc[1:])], axis=1)
+        if rows["shard"].iloc[0] != -1 or answers.shape[1] != len(keys):
             raise RuntimeError("documents came in another order when they were read again")
-        trusted = np.array(texts["trusted"])
-        bits = word_bits(words, trusted, at, counts)
-        return pd.DataFrame(texts).assign(
-            chars=[len(t) for t in said], letters=np.bincount(words.text, words.letters, len(said)),
-            bits=np.bincount(words.text, bits, len(said)), spelled=np.bincount(words.text, words.spelled, len(said)),
-            shunned=shunned(words, trusted, at, good, others))
+        found = []
+        for begin, group in _groups(said):
+            words, own = read_words(group, hashes, spelled), trusted[begin:begin + len(group)]
+            asked, at = np.unique(_placed_keys(words, ranges), return_inverse=True)
+            repeats, good, others = answers[:, np.searchsorted(keys, asked)].astype(np.int64)
+            found.append(pd.DataFrame({
+                "chars": [len(t) for t in group], "letters": np.bincount(words.text, words.letters, len(group)),
+                "bits": np.bincount(words.text, word_bits(words, own, at, repeats + good), len(group)),
+                "spelled": np.bincount(words.text, words.spelled, len(group)),
+                "shunned": shunned(words, own, at, good, others)}))
+        return pd.concat([pd.DataFrame(texts), pd.concat(found, ignore_index=True)], axis=1)
     return scored
 
 
@@ -259,14 +288,14 @@ def surprise_of_texts(docs: DataFrame, spelling) -> DataFrame:
     """
     docs = docs.select("doc_id", F.col("lang").cast("string"), "trusted", F.col("text").cast("string"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = size // SHARD + 1
+    ranges = size // RANGE + 1
     kind = dict(docs.dtypes)["doc_id"]
     schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("lang", pa.string()), ("trusted", pa.bool_()),
                         ("text", pa.string())])
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("bigint"))
-    answers = docs.mapInArrow(_ask(shards), PACKED).groupBy("shard").applyInPandas(_answer, PACKED)
+    answers = docs.mapInArrow(_ask(ranges), PACKED).groupBy("shard").applyInPandas(_answer, PACKED)
     scores = "row bigint, doc_id bigint, lang string, trusted boolean, chars bigint, letters double, bits double, " \
              "spelled double, shunned double"
     return (docs.mapInArrow(_send_texts(schema), PACKED).union(answers).groupBy("block")
-            .applyInPandas(_score(shards, spelling), scores)
+            .applyInPandas(_score(ranges, spelling), scores)
             .withColumn("doc_id", F.col("doc_id").cast(kind)))

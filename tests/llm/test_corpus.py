@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.llm import chat, passages
+from fleetlens.llm import chat, passages, word_model
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.decontamination import contaminated
 from fleetlens.llm.language import identify_languages, learn_dictionaries
@@ -190,3 +190,16 @@ def test_good_prose_with_an_insult_is_not_kept(spark):
     docs = spark.createDataFrame([(i, " ".join(text(i)), "en") for i in range(120)], "doc_id bigint, text string, lang string")
     kept = {r.doc_id: r.keep for r in judge_quality(docs, docs.where("doc_id < 60")).collect()}
     assert not any(kept[i] for i in range(80, 120)) and sum(kept[i] for i in range(80)) >= 70
+
+
+def test_words_that_recur_in_neighbouring_texts_are_sent_once(spark):
+    # Texts made up for this test: 3 MB of random words, alone and four times over.
+    rng = random.Random(13)
+    words = ["".join(rng.choices("abcdeimort", k=5)) for _ in range(2000)]
+    texts = [" ".join(rng.choices(words, k=5000)) for _ in range(100)]
+
+    def sent(texts):
+        docs = spark.createDataFrame([(i, "en", i % 2 == 0, t) for i, t in enumerate(texts)],
+                                     "doc_id bigint, lang string, trusted boolean, text string").coalesce(1)
+        return docs.mapInArrow(word_model._ask(1), word_model.PACKED).agg(F.sum(F.length("data"))).first()[0]
+    assert sent(texts * 4) < 1.5 * sent(texts)
