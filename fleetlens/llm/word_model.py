@@ -37,7 +37,8 @@ SHARD_BITS = KEY_BITS + 2
 ALL_WORDS, START = np.uint64(0), np.uint64(1)
 #: From here on, scripts mostly have no spaces; each character is a word.
 UNSPACED = 0x2E80
-PACKED = "block bigint, shard int, n int, data binary"
+#: ``n`` keys are packed in ``data``, of which ``words`` are those of words.
+PACKED = "block bigint, shard int, n int, words int, data binary"
 
 
 class Words(NamedTuple):
@@ -141,8 +142,9 @@ def _placed_keys(words: Words, ranges: int) -> np.ndarray:
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
-    """Sorted values without repeats; for whole numbers faster than by hashing."""
-    values = np.sort(values)
+    """Values without repeats.  ``values`` is sorted in place, which takes less memory than
+    a copy and less time than hashing."""
+    values.sort()
     return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
@@ -180,22 +182,36 @@ def _ask(ranges: int):
                                   for i in range(4))
                 if len(keys):
                     keys, at = np.unique(keys, return_inverse=True)
-                    sent.append((shard, len(keys), pack(np.diff(keys - first, prepend=np.uint64(0)),
-                                                        *(np.bincount(at, x) for x in numbers))))
+                    repeats, texts, others = (np.bincount(at, x) for x in numbers)
+                    sent.append((shard, len(keys), np.count_nonzero(texts + others),
+                                 pack(np.diff(keys - first, prepend=np.uint64(0)), repeats, texts, others)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block] * len(sent), pa.int64()), *(pa.array(c, t) for c, t in zip(
-                    zip(*sent), (pa.int32(), pa.int32(), pa.binary())))], ["block", "shard", "n", "data"])
+                    zip(*sent), (pa.int32(), pa.int32(), pa.int32(), pa.binary())))], ["block", "shard", "n", "words", "data"])
     return rows
 
 
 def _answer(asked: pd.DataFrame) -> pd.DataFrame:
-    """The sums over all blocks for each key that a block sent to a shard."""
+    """The sums over all blocks for each key that a block sent to a shard: repeats of all
+    keys, then the numbers of texts for those of words only."""
     read = [unpack(data, n, 4) for data, n in zip(asked["data"], asked["n"])]
     keys, at = np.unique(np.concatenate([np.cumsum(r[0], dtype=np.uint32) for r in read]), return_inverse=True)
     sums = [np.minimum(np.bincount(at, np.concatenate([r[i] for r in read]), len(keys)), 2 ** 32 - 1)[at]
             for i in (1, 2, 3)]
     edges = np.append(0, np.cumsum(asked["n"]))
-    return asked.assign(data=[pack(*(x[a:b] for x in sums)) for a, b in zip(edges, edges[1:])])
+    word = [r[2] + r[3] > 0 for r in read]
+    return asked.assign(data=[pack(np.concatenate([sums[0][a:b], sums[1][a:b][w], sums[2][a:b][w]]))
+                              for a, b, w in zip(edges, edges[1:], word)])
+
+
+def _answers(rows: pd.DataFrame, word: np.ndarray) -> np.ndarray:
+    """The three sums for each key of a block; ``word`` tells which are keys of words."""
+    read = [np.split(unpack(data, n + 2 * words, 1)[0], [n, n + words])
+            for data, n, words in zip(rows["data"], rows["n"], rows["words"])]
+    repeats, texts, others = (np.concatenate(x) for x in zip(*read))
+    sums = np.zeros((3, len(word)), np.uint32)
+    sums[0], sums[1, word], sums[2, word] = repeats, texts, others
+    return sums
 
 
 def _send_texts(schema: pa.Schema):
@@ -206,8 +222,8 @@ def _send_texts(schema: pa.Schema):
                 out.write_batch(pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)],
                                                            schema=schema))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block]), pa.array([-1], pa.int32()), pa.array([0], pa.int32()),
-                 pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "shard", "n", "data"])
+                [pa.array([block]), *(pa.array([x], pa.int32()) for x in (-1, 0, 0)),
+                 pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "shard", "n", "words", "data"])
     return rows
 
 
@@ -258,16 +274,22 @@ def _score(ranges: int, spelling):
         texts = pa.ipc.open_stream(rows["data"].iloc[0]).read_all().to_pydict()
         said, trusted = texts.pop("text"), np.array(texts["trusted"])
         hashes, spelled = RunHashes(2 * PIECE + len(said)), spelling()
-        keys = _distinct(np.concatenate([_distinct(_placed_keys(read_words(group, hashes), ranges))
-                                         for _, group in _groups(said)]))
-        answers = np.concatenate([unpack(d, n, 3) for d, n in zip(rows["data"].iloc[1:], rows["n"].iloc[1:])], axis=1)
-        if rows["shard"].iloc[0] != -1 or answers.shape[1] != len(keys):
+        asked = []
+        for _, group in _groups(said):
+            keys, at = np.unique(_placed_keys(read_words(group, hashes), ranges), return_inverse=True)
+            asked.append((keys, at.astype(np.int32)))
+        keys = _distinct(np.concatenate([own for own, _ in asked]))
+        asked = [(np.searchsorted(keys, own).astype(np.int32), at) for own, at in asked]
+        word = np.zeros(len(keys), bool)
+        for place, at in asked:
+            # After the number of all words come the words, then as many pairs.
+            word[place[at[1:len(at) // 2 + 1]]] = True
+        if rows["shard"].iloc[0] != -1 or rows["n"].sum() != len(keys) or rows["words"].sum() != word.sum():
             raise RuntimeError("documents came in another order when they were read again")
-        found = []
-        for begin, group in _groups(said):
+        answers, found = _answers(rows.iloc[1:], word), []
+        for (begin, group), (place, at) in zip(_groups(said), asked):
             words, own = read_words(group, hashes, spelled), trusted[begin:begin + len(group)]
-            asked, at = np.unique(_placed_keys(words, ranges), return_inverse=True)
-            repeats, good, others = answers[:, np.searchsorted(keys, asked)].astype(np.int64)
+            repeats, good, others = answers[:, place].astype(np.int64)
             found.append(pd.DataFrame({
                 "chars": [len(t) for t in group], "letters": np.bincount(words.text, words.letters, len(group)),
                 "bits": np.bincount(words.text, word_bits(words, own, at, repeats + good), len(group)),
