Take log line headers apart once, in code that the JVM compiles

Symptom: ingest_logs used 1142 CPU seconds per GB, most of them in the stage that parses lines.
Evidence: a classic syslog header was split up to 15 times per line, and the generated method had 20049 bytes; the JVM only interprets methods of over 8000.
Fix: parse_lines computes header texts, their parts and the time in projections of their own, each once per line; the method has 6742 bytes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1775 -> 1223 s, shuffle 2.34 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.16 GB, longest task 88 -> 34 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 8052 -> 4406 s, shuffle 14.29 -> 14.29 GB, spill 0.00 -> 0.00 GB, read 24.62 -> 24.62 GB, longest task 138 -> 47 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1636 -> 1379 s, shuffle 2.34 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.16 GB, longest task 78 -> 51 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -65,12 +65,6 @@ PHP_TIME = (r"^\[(\d{2})-([A-Za-z]{3})-(\d{4})" + WS +
 SPECIAL_SOURCES = ("journal", "web_access", "web_error", "php")
 
 
-def _g(text: Column, pattern: str, idx: int) -> Column:
-    """Regex group, null when the pattern does not match (groups used this
-    way are never empty on a match)."""
-    return F.nullif(F.regexp_extract(text, pattern, idx), F.lit(""))
-
-
 def _int(c: Column) -> Column:
     return c.try_cast("int")
 
@@ -81,12 +75,6 @@ def month_number(name: Column) -> Column:
     return F.when(n > 0, n.cast("int"))
 
 
-def _timestamp(y: Column, m: Column, d: Column, hh: Column, mi: Column,
-               ss: Column) -> Column:
-    return F.try_make_timestamp(_int(y), m, _int(d), _int(hh), _int(mi),
-                                ss.try_cast("decimal(16,6)"), F.lit("UTC"))
-
-
 def _after_prefix(text: Column, prefix: Column) -> Column:
     """Text after a matched prefix with the separating blanks removed."""
     rest = F.substring(text, F.length(prefix) + 1, F.length(text))
@@ -97,89 +85,88 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the parsed fields to rows with source, line and collected_at.
 
     Keeps every input column and adds ts, tag, pid, unit, message, parsed
-    and ``raw`` (the line as collected).  The work is split into three
-    projections so each regular expression runs once per line: header
-    fields first, then typed values, then the null-out of unparsed lines.
+    and ``raw`` (the line as collected).  The work is split into projections,
+    so that what several fields need is computed once per line: header texts,
+    their parts, the time as written, the point in time, and then the other
+    fields with the null-out of unparsed lines.
     """
     src = F.col("source")
     syslog = ~src.isin(*SPECIAL_SOURCES)
     t = F.col("_t")
     step0 = lines.select("*", strip_cr("line").alias("_t"))
 
-    # Stage 1: one regex pass per header field.
-    rfc_head = F.regexp_extract(t, RFC3339, 0)
-    cls_head = F.regexp_extract(t, CLASSIC, 0)
+    # Stage 1: what kind of source it is, and one regex pass per header field; what does not match is empty.
     rec = F.from_json(t, JOURNAL_SCHEMA, {"allowUnquotedControlChars": "true"})
     step1 = step0.select(
         "*",
-        F.when(syslog, F.nullif(rfc_head, F.lit(""))).alias("_rfc"),
-        F.when(syslog, F.nullif(cls_head, F.lit(""))).alias("_cls"),
+        syslog.alias("_syslog"), (src == "journal").alias("_journal"),
+        F.when(syslog, F.regexp_extract(t, RFC3339, 0)).alias("_rfc"),
+        F.when(syslog, F.regexp_extract(t, CLASSIC, 0)).alias("_cls"),
         F.when(src == "journal", rec).alias("_j"),
-        F.when(src == "web_access", F.regexp_extract_all(
-            F.regexp_extract(t, ACCESS_TIME, 1), F.lit(r"[0-9]+|[A-Za-z]+|[+-]"), 0)).alias("_acc"),
-        F.when(src == "web_error", F.nullif(F.regexp_extract(t, ERROR_TIME, 0), F.lit(""))).alias("_err"),
-        F.when(src == "web_error", _g(t, ERROR_PID, 1)).alias("_errpid"),
-        F.when(src == "php", F.nullif(F.regexp_extract(t, PHP_TIME, 0), F.lit(""))).alias("_php"))
-
-    # Stage 2: typed values from the short header strings.
-    rfc, cls = F.col("_rfc"), F.col("_cls")
-    rest = F.when(rfc.isNotNull(), _after_prefix(t, rfc)).when(cls.isNotNull(), _after_prefix(t, cls))
-    cls_parts = F.regexp_extract_all(cls, F.lit(r"[0-9]+|[A-Za-z]+"), 0)
-    mon = month_number(F.get(cls_parts, 0))
-    cls_args = [F.get(cls_parts, i) for i in (1, 2, 3, 4)]
-    year = F.year(utc_day("collected_at"))
-    this_year = _timestamp(year.cast("string"), mon, *cls_args)
-    last_year = _timestamp((year - 1).cast("string"), mon, *cls_args)
-    classic_ts = F.when(this_year > F.col("collected_at") + F.expr("INTERVAL 1 DAY"),
-                        last_year).otherwise(this_year)
-    acc = F.col("_acc")
-    acc_local = _timestamp(F.get(acc, 2), month_number(F.get(acc, 1)), F.get(acc, 0),
-                           F.get(acc, 3), F.get(acc, 4), F.get(acc, 5))
-    acc_offset = ((_int(F.substring(F.get(acc, 7), 1, 2)) * 3600
-                   + _int(F.substring(F.get(acc, 7), 3, 2)) * 60)
-                  * F.when(F.get(acc, 6) == "-", -1).otherwise(1))
-    acc_ts = F.timestamp_seconds(F.unix_micros(acc_local) / F.lit(1_000_000) - acc_offset)
-    err_parts = F.regexp_extract_all(F.col("_err"), F.lit(r"[0-9]+"), 0)
-    err_ts = _timestamp(*[F.get(err_parts, i) for i in range(6)])
-    php_parts = F.regexp_extract_all(F.col("_php"), F.lit(r"[0-9]+|[A-Za-z]+"), 0)
-    php_ts = _timestamp(F.get(php_parts, 2), month_number(F.get(php_parts, 1)),
-                        F.get(php_parts, 0), F.get(php_parts, 3), F.get(php_parts, 4),
-                        F.get(php_parts, 5))
+        F.when(src == "web_access", F.regexp_extract(t, ACCESS_TIME, 1))
+        .when(src == "web_error", F.regexp_extract(t, ERROR_TIME, 0))
+        .when(src == "php", F.regexp_extract(t, PHP_TIME, 0)).alias("_web"),
+        F.when(src == "web_error", F.regexp_extract(t, ERROR_PID, 1)).alias("_errpid"),
+        # Where the parts of the time stand: "Nov 5 10:..." has no year before its hour.
+        F.when(syslog, 2).otherwise(3).alias("_hour_at"),
+        F.when(syslog, 1).when(src == "web_error", 2).otherwise(0).alias("_day_at"))
+
+    syslog, journal = F.col("_syslog"), F.col("_journal")
+
+    # Stage 2: the numbers and names of the time, and the text after a syslog time.
+    rfc, cls, web_time = F.col("_rfc"), F.col("_cls"), F.col("_web")
+    rest = F.when(rfc != "", _after_prefix(t, rfc)).when(cls != "", _after_prefix(t, cls))
+    parts = F.regexp_extract_all(F.coalesce(web_time, cls), F.lit(r"[0-9]+|[A-Za-z]+"), 0)
+    step2 = step1.select("*", parts.alias("_parts"), rest.alias("_rest"))
+
+    # Stage 3: the parts by meaning.
+    parts, hour_at, day_at = F.col("_parts"), F.col("_hour_at"), F.col("_day_at")
+    month = F.get(parts, hour_at - 2)
+    step3 = step2.select(
+        "*", F.when(syslog, F.year(utc_day("collected_at"))).otherwise(_int(F.get(parts, 2 - day_at))).alias("_year"),
+        F.coalesce(month_number(month), _int(month)).alias("_month"), _int(F.get(parts, day_at)).alias("_day"),
+        *[_int(F.get(parts, hour_at + i)).alias(c) for i, c in enumerate(("_hour", "_minute", "_second"))])
+
+    # Stage 4: the time as written, for classic lines in the year of their arrival.
+    fields = [*map(F.col, ("_month", "_day", "_hour", "_minute", "_second")), F.lit("UTC")]
+    step4 = step3.select("*", F.try_make_timestamp("_year", *fields).alias("_written"))
+
+    # Stage 5: the point in time.
+    written = F.col("_written")
+    zone = _int(F.substring(web_time, -5, 5))  # +0130 is 130
+    offset = F.try_divide(zone, F.lit(100)).cast("int") * 3600 + zone % 100 * 60
     j = F.col("_j")
-    ts = (F.when(src == "journal", F.timestamp_micros(j["__REALTIME_TIMESTAMP"].try_cast("bigint")))
-          .when(src == "web_access", F.when(F.size(acc) == 8, acc_ts))
-          .when(src == "web_error", err_ts)
-          .when(src == "php", php_ts)
-          .when(rfc.isNotNull(), F.try_to_timestamp(rfc))
-          .otherwise(classic_ts))
+    ts = (F.when(journal, F.timestamp_micros(j["__REALTIME_TIMESTAMP"].try_cast("bigint")))
+          .when(src == "web_access", F.timestamp_seconds(F.unix_micros(written) / F.lit(1_000_000) - offset))
+          .when(rfc != "", F.try_to_timestamp(rfc))
+          .when(syslog & (written > F.col("collected_at") + F.expr("INTERVAL 1 DAY")),
+                F.try_make_timestamp(F.col("_year") - 1, *fields))
+          .otherwise(written))
     # The guard on spark_partition_id() is always true but non-deterministic,
     # so Catalyst keeps later filters on ts, tag or message above this
     # projection instead of inlining the whole parse into them again.
     fenced_ts = F.when(F.spark_partition_id() >= 0, ts)
-    step2 = step1.select("*", fenced_ts.alias("_ts"), rest.alias("_rest"))
+    step5 = step4.select("*", fenced_ts.alias("_ts"))
 
-    # Stage 3: tag, pid, unit and message, null for unparsed lines.
+    # Stage 6: tag, pid, unit and message, null for unparsed lines.
     r = F.col("_rest")
     tag_head = F.regexp_extract(r, SYSLOG_TAG, 0)
-    step3 = step2.select("*", F.nullif(tag_head, F.lit("")).alias("_taghead"))
+    step6 = step5.select("*", F.nullif(tag_head, F.lit("")).alias("_taghead"))
     head = F.col("_taghead")
-    web = src.isin("web_access", "web_error", "php")
-    tag = (F.when(src == "journal", j["SYSLOG_IDENTIFIER"])
-           .when(src.isin("web_access", "web_error"), F.lit("nginx"))
+    tag = (F.when(journal, j["SYSLOG_IDENTIFIER"])
+           .when(syslog, F.regexp_extract(head, SYSLOG_TAG, 1))
            .when(src == "php", F.lit("php"))
-           .otherwise(F.regexp_extract(head, SYSLOG_TAG, 1)))
-    pid = (F.when(src == "journal", j["_PID"].try_cast("bigint"))
-           .when(src == "web_error", F.col("_errpid").try_cast("bigint"))
-           .when(web, F.lit(None).cast("bigint"))
-           .otherwise(F.nullif(F.regexp_extract(head, SYSLOG_TAG, 2), F.lit("")).try_cast("bigint")))
-    unit = F.when(src == "journal", j["_SYSTEMD_UNIT"])
-    message = (F.when(src == "journal", j["MESSAGE"])
-               .when(web, t)
-               .otherwise(F.substring(r, F.length(head) + 1, F.length(r))))
+           .otherwise(F.lit("nginx")))
+    pid = (F.when(journal, j["_PID"]).when(syslog, F.regexp_extract(head, SYSLOG_TAG, 2))
+           .otherwise(F.col("_errpid")).try_cast("bigint"))
+    unit = F.when(journal, j["_SYSTEMD_UNIT"])
+    message = (F.when(journal, j["MESSAGE"])
+               .when(syslog, F.substring(r, F.length(head) + 1, F.length(r)))
+               .otherwise(t))
     parsed = F.col("_ts").isNotNull()
     ok = F.col("_ts").isNotNull() & (head.isNotNull() | ~syslog)
     keep = [c for c in lines.columns]
-    return step3.select(
+    return step6.select(
         *keep, F.col("_ts").alias("ts"),
         F.when(ok, tag).alias("tag"), F.when(ok, pid).alias("pid"),
         F.when(parsed, unit).alias("unit"), F.when(ok, message).alias("message"),
