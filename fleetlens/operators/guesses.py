Find failed and accepted logins in one pass over the lines

Symptom: follow_login_after_failures read and parsed every landed line twice.
Evidence: login_events joined two filters of the same batch by a union, so its first stage read 3243024 rows for 1621512 lines.
Fix: login_events keeps failures and logins with one filter and tells them apart afterwards; a message that is both still gives two rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1663 -> 1074 s, shuffle 1.48 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.22 GB, longest task 47 -> 29 s, peak JVM execution memory of a task 508 -> 508 MB; at 6 GB of input CPU 6773 -> 4246 s, shuffle 8.49 -> 8.57 GB, spill 1.62 -> 1.59 GB, read 18.53 -> 14.32 GB, longest task 72 -> 44 s, peak JVM execution memory of a task 1745 -> 1745 MB; with hot keys, at 1 GB of input CPU 1622 -> 1258 s, shuffle 1.48 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.53 GB, longest task 44 -> 32 s, peak JVM execution memory of a task 508 -> 508 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.operators.logs import failed_passwords
+from fleetlens.operators.logs import failed_passwords, is_failed_password
 
 # An sshd message of an accepted login: user and address.
 LOGIN = r"^Accepted [^ \t]+ for ([^ \t]+) from ([^ \t]+) port"
@@ -13,14 +13,18 @@ LOGIN = r"^Accepted [^ \t]+ for ([^ \t]+) from ([^ \t]+) port"
 
 def login_events(entries: DataFrame) -> DataFrame:
     """Failed and accepted SSH passwords of ``entries``: their other columns, with ``address``,
-    ``user_name`` (null for a failure) and ``ts`` cut to the second."""
+    ``user_name`` (null for a failure) and ``ts`` cut to the second.
+
+    Both are found in one pass over ``entries``.  A message that is both gives two rows."""
     second = F.date_trunc("second", "ts").alias("ts")
-    failed = failed_passwords(entries).where("address is not null")
-    accepted = entries.where(F.col("parsed") & (F.col("tag") == "sshd") & F.regexp_like("message", F.lit(LOGIN)))
+    is_login = (F.col("tag") == "sshd") & F.regexp_like("message", F.lit(LOGIN))
+    is_failure = is_failed_password(F.col("tag"), F.col("message")) & F.col("address").isNotNull()
+    failure = F.struct("address", F.lit(None).cast("string").alias("user_name"))
+    login = F.struct(F.regexp_extract("message", LOGIN, 2).alias("address"),
+                     F.regexp_extract("message", LOGIN, 1).alias("user_name"))
     others = [c for c in entries.columns if c not in ("ts", "address", "user_name")]
-    return (failed.select(*others, second, "address", F.lit(None).cast("string").alias("user_name"))
-            .unionByName(accepted.select(*others, second, F.regexp_extract("message", LOGIN, 2).alias("address"),
-                                         F.regexp_extract("message", LOGIN, 1).alias("user_name"))))
+    return failed_passwords(entries, is_login).select(
+        *others, second, F.inline(F.array_compact(F.array(F.when(is_failure, failure), F.when(is_login, login)))))
 
 
 def guessed_logins(events: DataFrame, threshold: int = 5, seconds: int = 86400) -> DataFrame:

@@ -42,14 +42,16 @@ def is_failed_password(tag: Column, message: Column) -> Column:
     return (tag == "sshd") & message.contains(FAILED_PASSWORD)
 
 
-def failed_passwords(entries: DataFrame) -> DataFrame:
+def failed_passwords(entries: DataFrame, or_where: Column | None = None) -> DataFrame:
     """Parsed entries that are failed SSH passwords, with attacker and user.
 
     ``address`` is the token after the first `` from ``; ``user`` the token
-    after ``for `` or ``for invalid user ``.
+    after ``for `` or ``for invalid user ``.  Parsed entries that meet ``or_where``
+    are kept too, for callers that look for both in one pass.
     """
+    wanted = is_failed_password(F.col("tag"), F.col("message"))
     return (entries
-            .filter(F.col("parsed") & is_failed_password(F.col("tag"), F.col("message")))
+            .filter(F.col("parsed") & (wanted if or_where is None else wanted | or_where))
             .withColumn("address", F.nullif(
                 F.regexp_extract("message", r" from ([^ \t]+)", 1), F.lit("")))
             .withColumn("user", F.nullif(

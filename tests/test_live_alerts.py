@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import tempfile
 
+from fleetlens.operators.guesses import login_events
 from fleetlens.streaming import guesses, jobs, silence
 from test_units import LOG_LINES
 
@@ -83,3 +84,15 @@ def test_guessed_logins_are_corrected_by_late_failures(spark):
     assert settle([failed("b", 2, 7), failed("b", 3, 31)], [failed("d", 1, 8)]) == [("c", 5, 3, 6)]
     # Copies tell nothing new.
     assert settle([failed("b", 2, 7)], [login]) == [("c", 5, 3, 6)]
+
+
+def test_failures_and_logins_are_found_in_one_pass(spark):
+    login = "Accepted password for eve from 192.0.2.1 port 1 ssh2"
+    messages = ["Failed password for root from 192.0.2.2 port 1 ssh2", login,
+                f"{login}: Failed password for root from 192.0.2.3 port 1", "Failed password for root", None]
+    rows = [(i, BASE, "sshd", m, True) for i, m in enumerate(messages)]
+    rows += [(8, BASE, "other", login, True), (9, None, "sshd", login, False)]
+    found = login_events(spark.createDataFrame(rows, "seq int, ts timestamp, tag string, message string, parsed boolean"))
+    assert "Union" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.seq, r.address, r.user_name) for r in found.collect()} == {
+        (0, "192.0.2.2", None), (1, "192.0.2.1", "eve"), (2, "192.0.2.1", "eve"), (2, "192.0.2.1", None)}
