Shuffle only lines that may have copies for new_log_messages

Symptom: new_log_messages shuffled 216 MB for 0.07 GB of input.
Evidence: 164 MB of it were whole lines, moved only to drop the few copies among them.
Fix: the job drops copies in place, as the ingest job does: a pass over the keys tells which lines may repeat, by a filter of fixed size, and only those move.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1295 -> 780 s, shuffle 2.22 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.51 GB, longest task 42 -> 36 s, peak JVM execution memory of a task 436 -> 294 MB; at 6 GB of input CPU 6382 -> 2549 s, shuffle 14.16 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 9.07 GB, longest task 36 -> 38 s, peak JVM execution memory of a task 604 -> 671 MB; with hot keys, at 1 GB of input CPU 1279 -> 731 s, shuffle 2.22 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.51 GB, longest task 44 -> 32 s, peak JVM execution memory of a task 436 -> 294 MB.

@@ -30,7 +30,8 @@ from fleetlens.sources.logs import quarantine_summary as summarize_quarantine
 from fleetlens.tables import CAPTURES, FILE_STATS, LOG_LINES, read_table
 
 
-def entries(spark: SparkSession, root: str, lines_where=None, ingested: str | None = None) -> DataFrame:
+def entries(spark: SparkSession, root: str, lines_where=None, ingested: str | None = None,
+            in_place: bool | None = False) -> DataFrame:
     """Typed entries with arrival time and copy count.
 
     ``lines_where`` is a condition on the raw lines applied before the
@@ -38,6 +39,7 @@ def entries(spark: SparkSession, root: str, lines_where=None, ingested: str | No
     parser (its projection is fenced so each line is parsed once), so jobs
     that need only some sources or lines with a literal phrase say so
     here, and the condition reaches the Parquet scan where it can.
+    ``in_place`` is as in ``sources.logs.unique_lines_in_place``.
     """
     if ingested is not None:
         written = read_ingested(spark, ingested).withColumn("line", F.col("raw"))
@@ -46,7 +48,7 @@ def entries(spark: SparkSession, root: str, lines_where=None, ingested: str | No
     lines = read_table(spark, root, LOG_LINES)
     if lines_where is not None:
         lines = lines.filter(lines_where)
-    return ingest_entries(lines)
+    return ingest_entries(lines, in_place)
 
 
 def read_ingested(spark: SparkSession, ingested: str) -> DataFrame:
@@ -294,7 +296,9 @@ def mail_senders(spark: SparkSession, root: str, ingested: str | None = None) ->
 
 
 def new_log_messages(spark: SparkSession, root: str, ingested: str | None = None, **options) -> DataFrame:
-    return ops.new_log_messages(entries(spark, root, ingested=ingested), **options)
+    """Kinds of messages that are new in the fleet.  All lines count, so only those
+    that may have copies are shuffled whole."""
+    return ops.new_log_messages(entries(spark, root, ingested=ingested, in_place=None), **options)
 
 
 def log_templates(spark: SparkSession, root: str, ingested: str | None = None, **options) -> DataFrame:

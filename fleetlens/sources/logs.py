@@ -226,13 +226,14 @@ def is_readable(line: Column) -> Column:
     return line.isNotNull() & (line != "")
 
 
-def ingest_entries(log_lines: DataFrame) -> DataFrame:
+def ingest_entries(log_lines: DataFrame, in_place: bool | None = False) -> DataFrame:
     """Every distinct readable line as an entry, with arrival and copy count.
 
     Columns: the entry columns plus ``collected_at`` (earliest arrival) and
-    ``copies`` (how many times the collector received the line).
+    ``copies`` (how many times the collector received the line).  ``in_place`` is
+    as in :func:`unique_lines_in_place`; it pays where most lines are wanted.
     """
-    distinct = unique_lines(log_lines).filter(is_readable(F.col("line")))
+    distinct = unique_lines_in_place(log_lines, in_place).filter(is_readable(F.col("line")))
     return parse_lines(distinct).select(*ENTRY_COLUMNS, "collected_at", "copies")
 
 

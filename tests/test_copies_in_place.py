@@ -5,8 +5,10 @@ import os
 from pyspark.sql import functions as F
 
 from compare import normalized
+from fleetlens.operators import logs as log_ops
 from fleetlens.operators.joins import may_be_among
-from fleetlens.sources.logs import line_times, unique_lines, unique_lines_in_place
+from fleetlens.plans import logs
+from fleetlens.sources.logs import ingest_entries, line_times, unique_lines, unique_lines_in_place
 
 
 def _lines(spark):
@@ -33,3 +35,16 @@ def test_only_lines_with_a_repeated_key_are_shuffled(spark):
     found = may_be_among(keyed, keys)
     assert found.where("maybe").join(keys, "_key", "left_semi").count() == keyed.join(keys, "_key", "left_semi").count()
     assert found.where("maybe").count() < lines.count() // 5
+
+
+def test_new_messages_leave_lines_in_place(spark, tmp_path):
+    """A table in many files keeps its lines where they are read, but for possible copies."""
+    _lines(spark).repartition(8).write.parquet(f"{tmp_path}/log_lines.parquet")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")  # so that each file is read by its own task
+    try:
+        found = logs.new_log_messages(spark, str(tmp_path))
+        assert "getbit" in found._jdf.queryExecution().executedPlan().toString()
+        expected = log_ops.new_log_messages(ingest_entries(_lines(spark)))
+        assert normalized(found.collect()) == normalized(expected.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
